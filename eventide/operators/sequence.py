@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = "_blk"
+# Block label of a key that is kept whole.
+WHOLE = -(1 << 62)
 
 # A key with more rows than this is cut into blocks. The cut itself is bounded by the split expression
 # (for example a range of 2**20 arrival offsets, or one minute of event time).
@@ -45,6 +47,7 @@ def keyed_blocks(
     dedup_on: str | None = None,
     hot_rows: int | None = DEFAULT_HOT_ROWS,
     max_hot: int = DEFAULT_MAX_HOT,
+    cluster: bool = True,
 ) -> KeyedBlocks:
     """Assign blocks and cluster rows by (key, block).
 
@@ -55,9 +58,10 @@ def keyed_blocks(
 
     ``dedup_on`` names a column whose equal values are copies of one row (such as a redelivered
     ``seq``); copies fall into the same (key, block), so they are dropped after the one shuffle.
+    ``cluster=False`` only labels the blocks, for callers that copy rows across blocks first.
     """
     if hot_rows is None:
-        blk, cut = F.lit(0), False
+        blk, cut = F.lit(WHOLE), False
     elif hot_rows <= 0:
         blk, cut = split, True
     else:
@@ -73,10 +77,13 @@ def keyed_blocks(
         if len(heavy) > max_hot:
             blk, cut = split, True
         elif heavy:
-            blk, cut = F.when(F.col(key).isin([r[0] for r in heavy]), split).otherwise(F.lit(0)), True
+            blk, cut = F.when(F.col(key).isin([r[0] for r in heavy]), split).otherwise(F.lit(WHOLE)), True
         else:
-            blk, cut = F.lit(0), False
-    out = df.withColumn(BLOCK, blk.cast("long")).repartition(key, BLOCK)
+            blk, cut = F.lit(WHOLE), False
+    out = df.withColumn(BLOCK, blk.cast("long"))
+    if not cluster:
+        return KeyedBlocks(out, key, cut)
+    out = out.repartition(key, BLOCK)
     if dedup_on:
         out = out.dropDuplicates([key, BLOCK, dedup_on])
     return KeyedBlocks(out, key, cut)
@@ -94,15 +101,28 @@ RUN = (Window.unboundedPreceding, Window.currentRow)
 BEFORE = (Window.unboundedPreceding, -1)
 
 
-def running(kb: KeyedBlocks, order: list[Column], specs: list[tuple[str, str, Column]]) -> DataFrame:
+def running(
+    kb: KeyedBlocks, order: list[Column], specs: list[tuple[str, str, Column]], frame: str = "rows"
+) -> DataFrame:
     """Running aggregates per key along ``order``, one value per row, frame from the key's first row.
 
+    ``frame`` is ``rows`` (up to and including the current row), ``before`` (rows strictly before it)
+    or ``range`` (up to the current value of the single order column, so ties share a result; ties
+    must fall into one block, which holds for a split on that column).
+
     ``specs`` holds ``(name, kind, expr)`` with kind ``sum`` (nulls skipped, null while all null),
     ``count`` (non-null values), ``max``, ``min`` (nulls skipped) or ``first`` (the value on the key's
     first row). ``max`` and ``min`` accept structs, which compare field by field, so
     ``max(struct(vc, seq))`` is a running arg-max.
     """
-    w = _w(kb, order).rowsBetween(*RUN)
+    if frame == "rows":
+        w = _w(kb, order).rowsBetween(*RUN)
+    elif frame == "before":
+        w = _w(kb, order).rowsBetween(*BEFORE)
+    elif frame == "range":
+        w = _w(kb, order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    else:
+        raise ValueError(f"unknown frame {frame!r}")
     out = kb.df
     for name, kind, expr in specs:
         if kind == "sum":
@@ -159,7 +179,7 @@ def running(kb: KeyedBlocks, order: list[Column], specs: list[tuple[str, str, Co
         if kind == "sum":
             value = F.when(carry.isNull(), local).when(local.isNull(), carry).otherwise(carry + local)
         elif kind == "count":
-            value = F.coalesce(carry, F.lit(0)) + local
+            value = F.coalesce(carry, F.lit(0)) + F.coalesce(local, F.lit(0))
         elif kind == "max":
             value = F.when(carry.isNull(), local).when(local.isNull(), carry).otherwise(F.greatest(carry, local))
         elif kind == "min":
@@ -179,40 +199,40 @@ def neighbors(
     """
     w = _w(kb, order)
     s = F.struct(*[F.col(f) for f in fields])
-    out = kb.df.withColumn("_s", s)
+    out = kb.df.withColumn("_nb_s", s)
     shift = F.lead if direction == "next" else F.lag
     for i in range(1, k + 1):
-        out = out.withColumn(f"{prefix}{i}", shift("_s", i).over(w))
+        out = out.withColumn(f"{prefix}{i}", shift("_nb_s", i).over(w))
     if not kb.split:
-        return out.drop("_s")
+        return out.drop("_nb_s")
     whole = Window.partitionBy(kb.key, BLOCK)
-    out = out.withColumn("_rn", F.row_number().over(w)).withColumn("_cnt", F.count(F.lit(1)).over(whole))
+    out = out.withColumn("_nb_rn", F.row_number().over(w)).withColumn("_nb_cnt", F.count(F.lit(1)).over(whole))
     if direction == "next":
-        edge = out.where(F.col("_rn") <= k)
-        edge_sort = F.sort_array(F.collect_list(F.struct(F.col("_rn"), F.col("_s"))))
+        edge = out.where(F.col("_nb_rn") <= k)
+        edge_sort = F.sort_array(F.collect_list(F.struct(F.col("_nb_rn"), F.col("_nb_s"))))
         frame = _wb(kb).rowsBetween(1, k)
     else:
-        edge = out.where(F.col("_rn") > F.col("_cnt") - k)
-        edge_sort = F.sort_array(F.collect_list(F.struct(F.col("_rn"), F.col("_s"))), asc=False)
+        edge = out.where(F.col("_nb_rn") > F.col("_nb_cnt") - k)
+        edge_sort = F.sort_array(F.collect_list(F.struct(F.col("_nb_rn"), F.col("_nb_s"))), asc=False)
         frame = _wb(kb).rowsBetween(-k, -1)
-    heads = edge.groupBy(kb.key, BLOCK).agg(F.transform(edge_sort, lambda x: x["_s"]).alias("_h"))
-    gathered = F.collect_list("_h").over(frame)
+    heads = edge.groupBy(kb.key, BLOCK).agg(F.transform(edge_sort, lambda x: x["_nb_s"]).alias("_nb_h"))
+    gathered = F.collect_list("_nb_h").over(frame)
     if direction != "next":
         gathered = F.reverse(gathered)
-    heads = heads.select(kb.key, BLOCK, F.slice(F.flatten(gathered), 1, k).alias("_far"))
+    heads = heads.select(kb.key, BLOCK, F.slice(F.flatten(gathered), 1, k).alias("_nb_far"))
     out = out.join(heads, [kb.key, BLOCK], "left")
     for i in range(1, k + 1):
         if direction == "next":
-            inside = F.col("_rn") + i <= F.col("_cnt")
-            far_index = F.col("_rn") + i - F.col("_cnt")
+            inside = F.col("_nb_rn") + i <= F.col("_nb_cnt")
+            far_index = F.col("_nb_rn") + i - F.col("_nb_cnt")
         else:
-            inside = F.col("_rn") - i >= 1
-            far_index = F.lit(i + 1) - F.col("_rn")
+            inside = F.col("_nb_rn") - i >= 1
+            far_index = F.lit(i + 1) - F.col("_nb_rn")
         out = out.withColumn(
             f"{prefix}{i}",
-            F.when(inside, F.col(f"{prefix}{i}")).otherwise(F.try_element_at(F.col("_far"), far_index.cast("int"))),
+            F.when(inside, F.col(f"{prefix}{i}")).otherwise(F.try_element_at(F.col("_nb_far"), far_index.cast("int"))),
         )
-    return out.drop("_s", "_rn", "_cnt", "_far")
+    return out.drop("_nb_s", "_nb_rn", "_nb_cnt", "_nb_far")
 
 
 def next_where(

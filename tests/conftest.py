@@ -61,7 +61,7 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -71,14 +71,22 @@ def _norm_value(v):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
+    if isinstance(v, (int,)) and not isinstance(v, bool):
+        return int(v)
+    if hasattr(v, "dtype") and getattr(v, "ndim", 1) == 0 and v.dtype.kind in "iu":
+        return int(v)
+    if hasattr(v, "dtype") and getattr(v, "ndim", 1) == 0 and v.dtype.kind == "f":
+        return None if math.isnan(float(v)) else round(float(v), 6)
+    if hasattr(v, "dtype") and getattr(v, "ndim", 1) == 0 and v.dtype.kind == "M":
+        return pd.Timestamp(v).to_datetime64().astype("datetime64[us]")
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_datetime64()
+        return v.to_datetime64().astype("datetime64[us]")
     if hasattr(v, "isoformat") and hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return pd.Timestamp(v).tz_convert("UTC").tz_localize(None).to_datetime64()
+        return pd.Timestamp(v).tz_convert("UTC").tz_localize(None).to_datetime64().astype("datetime64[us]")
     if hasattr(v, "isoformat") and hasattr(v, "hour"):
-        return pd.Timestamp(v).to_datetime64()
+        return pd.Timestamp(v).to_datetime64().astype("datetime64[us]")
     if isinstance(v, dict):
         return tuple(sorted((k, _norm_value(x)) for k, x in v.items()))
     return v
