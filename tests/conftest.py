@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -87,6 +88,8 @@ def _norm_value(v):
         return pd.Timestamp(v).tz_convert("UTC").tz_localize(None).to_datetime64().astype("datetime64[us]")
     if hasattr(v, "isoformat") and hasattr(v, "hour"):
         return pd.Timestamp(v).to_datetime64().astype("datetime64[us]")
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v).to_datetime64().astype("datetime64[us]")
     if isinstance(v, dict):
         return tuple(sorted((k, _norm_value(x)) for k, x in v.items()))
     return v
