@@ -6,12 +6,11 @@ the grouped result. All of them are built on ``sequence.running`` so a heavy key
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.operators.sequence import BLOCK, DEFAULT_HOT_ROWS, KeyedBlocks, keyed_blocks, running
+from eventide.operators.sequence import BLOCK, DEFAULT_HOT_ROWS, KeyedBlocks, keyed_blocks, running, scan_groups
 
 # Arrival offsets per block when a heavy key is cut.
 DEFAULT_BLOCK_ROWS = 1 << 20
@@ -131,21 +130,20 @@ def top_n_per_key(df: DataFrame, n: int = 2, key="id", value="vc") -> DataFrame:
     )
 
 
-def _top_scan(k: int, value: str, prior: str | None):
-    """Ordered scan keeping the k largest values seen so far, for one (key, block) group at a time."""
+def _top_scan(k: int, value: str, keep: list[str]):
+    """Ordered scan keeping the k largest values seen so far, over one group's rows."""
 
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_o", kind="stable")
-        out = []
+    def scan(g: dict) -> dict:
+        out = {c: list(g[c]) for c in keep}
+        tops = []
         top: list[int] = []
-        for v in pdf[value].to_numpy():
+        for v in g[value]:
             top.append(int(v))
             top.sort(reverse=True)
             del top[k:]
-            out.append(list(top))
-        res = pdf.drop(columns=[value])
-        res["_top"] = out
-        return res
+            tops.append(list(top))
+        out["_top"] = tops
+        return out
 
     return scan
 
@@ -153,28 +151,27 @@ def _top_scan(k: int, value: str, prior: str | None):
 def top_n_running(df: DataFrame, n: int = 3, key="id", value="vc", seq="seq", **blocking) -> DataFrame:
     """After each row, the key's n largest values so far, descending, duplicates kept.
 
-    Each (key, block) is scanned in arrival order by a small Arrow-batched function holding n values.
-    For a key cut into blocks, the top-n of every earlier block is merged in: the block tops are
-    themselves scanned in block order, and the carry is merged into each row's list with built-ins.
+    Each (key, block) is scanned in arrival order inside sorted partition scans holding n values. For a
+    key cut into blocks, the top-n of every earlier block is merged in: the block tops are themselves
+    scanned in block order, and the carry is merged into each row's list with built-ins.
     """
     rows = df.where(F.col(value).isNotNull())
     kb = arrival_blocks(rows, key, seq, **blocking)
     base = kb.df.select(key, BLOCK, F.col(seq).alias("_o"), seq, value)
+    keep = [key, BLOCK, "_o", seq]
     schema = T.StructType(
-        [f for f in base.schema.fields if f.name != value] + [T.StructField("_top", T.ArrayType(T.IntegerType()))]
+        [base.schema[c] for c in keep] + [T.StructField("_top", T.ArrayType(T.IntegerType()))]
     )
-    local = base.groupBy(key, BLOCK).applyInPandas(_top_scan(n, value, None), schema)
+    local = scan_groups(base, [key, BLOCK], ["_o"], _top_scan(n, value, keep), schema, cluster=False)
     if not kb.split:
         return local.select(seq, key, F.col("_top").alias(f"top{n}"))
     # Top-n of each whole block, then a running top-n over the blocks before it.
     block_top = local.groupBy(key, BLOCK).agg(F.max_by("_top", "_o").alias("_bt"))
     exploded = block_top.select(key, BLOCK, F.explode("_bt").alias(value)).withColumn("_o", F.col(BLOCK))
-    carry_schema = T.StructType(
-        [exploded.schema[key], exploded.schema[BLOCK], T.StructField("_o", T.LongType()), T.StructField("_top", T.ArrayType(T.IntegerType()))]
-    )
+    ckeep = [key, BLOCK, "_o"]
+    carry_schema = T.StructType([exploded.schema[c] for c in ckeep] + [T.StructField("_top", T.ArrayType(T.IntegerType()))])
     carry = (
-        exploded.groupBy(key)
-        .applyInPandas(_top_scan(n, value, None), carry_schema)
+        scan_groups(exploded, [key], ["_o"], _top_scan(n, value, ckeep), carry_schema)
         .groupBy(key, BLOCK)
         .agg(F.max("_top").alias("_upto"))
     )

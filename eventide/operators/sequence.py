@@ -259,3 +259,68 @@ def next_where(
     summary = summary.select(kb.key, BLOCK, F.last(F.col("_e"), ignorenulls=True).over(wb)["v"].alias("_far"))
     out = out.join(summary, [kb.key, BLOCK], "left")
     return out.withColumn(name, F.coalesce(F.col(name), F.col("_far"))).drop("_far")
+
+
+def scan_groups(df: DataFrame, group_cols: list[str], order_cols: list[str], fn, schema, cluster: bool = True) -> DataFrame:
+    """Run ``fn`` over every group's rows in order, inside Arrow-batched scans of whole partitions.
+
+    Rows are clustered by ``group_cols`` (skipped with ``cluster=False`` when they already are) and
+    sorted within each partition, so a group arrives as one contiguous run that may span several Arrow
+    batches. ``fn`` receives a dict of NumPy arrays for one group and returns a dict of equal-length
+    lists holding the output columns of ``schema``. Many small groups cost no per-group DataFrame.
+    """
+    import numpy as np
+    import pandas as pd
+
+    if cluster:
+        df = df.repartition(*group_cols)
+    df = df.sortWithinPartitions(*group_cols, *order_cols)
+    names = [f.name for f in schema.fields]
+
+    def run(batches):
+        pending: list = []
+        acc: dict[str, list] = {c: [] for c in names}
+
+        def emit(parts):
+            whole = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+            res = fn({c: whole[c].to_numpy() for c in whole.columns})
+            for c in names:
+                acc[c].extend(res[c])
+
+        def flush():
+            out = pd.DataFrame({c: pd.Series(acc[c], dtype="object") for c in names})
+            for c in names:
+                acc[c] = []
+            return out
+
+        for pdf in batches:
+            n = len(pdf)
+            if n == 0:
+                continue
+            change = np.zeros(n, dtype=bool)
+            for c in group_cols:
+                a = pdf[c].to_numpy()
+                change[1:] |= a[1:] != a[:-1]
+            if pending:
+                prev = pending[-1]
+                for c in group_cols:
+                    if prev[c].iloc[-1] != pdf[c].iloc[0]:
+                        change[0] = True
+            else:
+                change[0] = True
+            bounds = list(np.flatnonzero(change)) + [n]
+            if bounds[0] != 0:
+                # The batch opens with the tail of the group carried over from the last batch.
+                pending.append(pdf.iloc[0 : bounds[0]])
+            for s, e in zip(bounds[:-1], bounds[1:]):
+                if pending:
+                    emit(pending)
+                pending = [pdf.iloc[s:e]]
+            if acc[names[0]]:
+                yield flush()
+        if pending:
+            emit(pending)
+        if acc[names[0]]:
+            yield flush()
+
+    return df.mapInPandas(run, schema)
