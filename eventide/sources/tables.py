@@ -32,12 +32,18 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def stream_path(base_dir: str, name: str) -> str:
+    """A glob naming exactly ``name.parquet``: a file stream accepts it whether the table is one file
+    or a folder of part files."""
+    return f"{base_dir.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet"
+
+
 def read_stream_table(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """The same table as an unbounded source over its folder of Parquet files."""
+    """The same table as an unbounded source; new files are picked up as they land."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(base_dir, name))
+    return reader.parquet(stream_path(base_dir, name))
 
 
 def distinct_deliveries(df: DataFrame, seq: str = "seq") -> DataFrame:
