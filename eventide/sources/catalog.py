@@ -6,10 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def register_table(spark: SparkSession, database: str, table: str, path: str, fmt: str = "parquet") -> str:
-    """Register existing files as a catalog table (no data is copied) and return its full name."""
+    """Register existing files as an external catalog table (no data is copied) and return its name.
+
+    An external table of that name is pointed at ``path``; dropping an external table's entry leaves
+    its files alone. A managed table of that name is never replaced.
+    """
+    name = f"{database}.{table}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{table} USING {fmt} LOCATION '{path}'")
-    return f"{database}.{table}"
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists as a managed table")
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
+    return name
 
 
 def read_catalog_table(spark: SparkSession, database: str, table: str) -> DataFrame:
