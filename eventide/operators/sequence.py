@@ -278,12 +278,15 @@ def scan_groups(df: DataFrame, group_cols: list[str], order_cols: list[str], fn,
     names = [f.name for f in schema.fields]
 
     def run(batches):
-        pending: list = []
+        pending: list[dict] = []
         acc: dict[str, list] = {c: [] for c in names}
 
         def emit(parts):
-            whole = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-            res = fn({c: whole[c].to_numpy() for c in whole.columns})
+            if len(parts) == 1:
+                group = parts[0]
+            else:
+                group = {c: np.concatenate([p[c] for p in parts]) for c in parts[0]}
+            res = fn(group)
             for c in names:
                 acc[c].extend(res[c])
 
@@ -297,25 +300,24 @@ def scan_groups(df: DataFrame, group_cols: list[str], order_cols: list[str], fn,
             n = len(pdf)
             if n == 0:
                 continue
+            cols = {c: pdf[c].to_numpy() for c in pdf.columns}
             change = np.zeros(n, dtype=bool)
             for c in group_cols:
-                a = pdf[c].to_numpy()
+                a = cols[c]
                 change[1:] |= a[1:] != a[:-1]
             if pending:
-                prev = pending[-1]
-                for c in group_cols:
-                    if prev[c].iloc[-1] != pdf[c].iloc[0]:
-                        change[0] = True
+                last = pending[-1]
+                change[0] = any(last[c][-1] != cols[c][0] for c in group_cols)
             else:
                 change[0] = True
             bounds = list(np.flatnonzero(change)) + [n]
             if bounds[0] != 0:
                 # The batch opens with the tail of the group carried over from the last batch.
-                pending.append(pdf.iloc[0 : bounds[0]])
+                pending.append({c: v[0 : bounds[0]] for c, v in cols.items()})
             for s, e in zip(bounds[:-1], bounds[1:]):
                 if pending:
                     emit(pending)
-                pending = [pdf.iloc[s:e]]
+                pending = [{c: v[s:e] for c, v in cols.items()}]
             if acc[names[0]]:
                 yield flush()
         if pending:
