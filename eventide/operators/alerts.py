@@ -32,7 +32,7 @@ def first_and_repeats(df: DataFrame, key="id", value="vc", seq="seq") -> DataFra
     The earliest offsets come from a grouped aggregate, and the labels from a join on
     (key, value, seq), a key no heavy sensor can skew.
     """
-    rows = df.where(F.col(value).isNotNull()).dropDuplicates([seq])
+    rows = df.where(F.col(value).isNotNull()).distinct()
     firsts = rows.groupBy(key, value).agg(F.min(seq).alias(seq)).withColumn("_first", F.lit(True))
     return rows.join(firsts, [key, value, seq], "left").select(
         seq, key, value, F.when(F.col("_first"), "first").otherwise("repeat").alias("status")
@@ -42,7 +42,7 @@ def first_and_repeats(df: DataFrame, key="id", value="vc", seq="seq") -> DataFra
 def event_timers(df: DataFrame, delay_ms: int = 5_000, key="id", ts="ts", seq="seq") -> DataFrame:
     """Event-time timers at ``ts + delay``; equal timers of a key fire once, with the rows that set them."""
     return (
-        df.dropDuplicates([seq])
+        df.distinct()
         .groupBy(key, (F.col(ts) + delay_ms).alias("timer_ts"))
         .agg(F.count(F.lit(1)).alias("readings"))
     )
@@ -50,7 +50,7 @@ def event_timers(df: DataFrame, delay_ms: int = 5_000, key="id", ts="ts", seq="s
 
 def processing_timers(df: DataFrame, delay_ms: int = 200, key="id", ts="ts", seq="seq") -> DataFrame:
     """Each row's key emitted ``delay`` after the row arrived, on the recorded arrival clock."""
-    return df.dropDuplicates([seq]).select(seq, key, (F.col(ts) + delay_ms).alias("fire_ts"))
+    return df.distinct().select(seq, key, (F.col(ts) + delay_ms).alias("fire_ts"))
 
 
 def _alarm_chain(delay_ms: int, key: str):
@@ -142,7 +142,7 @@ def modes_in_force(
     iv = iv.where(first_b <= last_b).withColumn("_bk", F.explode(F.sequence(first_b, last_b)))
     n = iv.count()
     side = F.broadcast(iv) if n <= max_broadcast_rows else iv
-    r = readings.dropDuplicates([seq]).withColumn("_bk", F.floor(F.col(ts) / bucket_ms))
+    r = readings.distinct().withColumn("_bk", F.floor(F.col(ts) / bucket_ms))
     cond = (r["_bk"] == side["_bk"]) & (r[ts] >= side["_from"]) & (r[ts] < side["_to"])
     tagged = r.join(side, cond, "left")
     mode = F.when(F.col("setting") == "1", "1").when(F.col("setting") == "2", "2").otherwise("default")

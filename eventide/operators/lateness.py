@@ -31,7 +31,7 @@ def prior_max(
     """
     rows = df.withColumn("_bk", F.floor(F.col(seq) / F.lit(bucket_rows))).repartition("_bk")
     if dedup:
-        rows = rows.dropDuplicates(["_bk", seq])
+        rows = rows.distinct()
     inside = Window.partitionBy("_bk").orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_lm", F.max(ts).over(inside))
     # One row per bucket: small enough for a single ordered pass, and joined back on the bucket.
@@ -109,7 +109,7 @@ def periodic_watermark(
     Batch ``b`` holds the arrivals with ``seq div tick_rows = b``. Its watermark is the largest time of
     all earlier batches minus ``d`` and 1 ms; ``behind`` counts the batch's rows at or before it.
     """
-    rows = readings.dropDuplicates([seq]).withColumn("batch", F.floor(F.col(seq) / tick_rows))
+    rows = readings.distinct().withColumn("batch", F.floor(F.col(seq) / tick_rows))
     batches = rows.groupBy("batch").agg(
         F.min(seq).alias("first_seq"), F.max(seq).alias("last_seq"), F.count(F.lit(1)).alias("rows"),
         F.max(ts).alias("max_ts"),

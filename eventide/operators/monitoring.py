@@ -115,7 +115,7 @@ def payment_audit(
     ``no_create`` with no create. Either event may arrive first. A grouped aggregate with partial
     aggregation, so no order's rows gather in one task.
     """
-    rows = orders.dropDuplicates([seq])
+    rows = orders.distinct()
     first_of = lambda kind, *extra: F.min(
         F.when(F.col("event_type") == kind, F.struct(F.col(ts).alias("ts"), F.col(seq).alias("seq"), *extra))
     )

@@ -252,7 +252,7 @@ def match_pattern(
         rows = rows.withColumn(BLOCK, F.col("_x.b")).withColumn("_home", F.col("_x.h")).drop("_x")
     else:
         rows = rows.withColumn("_home", F.lit(True))
-    rows = rows.repartition(key, BLOCK).dropDuplicates([key, BLOCK, "_home", "_seq"]).drop("_x")
+    rows = rows.repartition(key, BLOCK).drop("_x").distinct()
     steps = [
         dict(min=s.min_times, max=s.max_times, follows=s.follows, inner=s.inner, greedy=s.greedy, optional=s.optional)
         for s in pattern.steps

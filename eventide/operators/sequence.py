@@ -56,8 +56,9 @@ def keyed_blocks(
     ``hot_rows=0`` cuts every key. The heavy-key list is found by one aggregate and collected only up
     to ``max_hot`` entries; with more heavy keys than that, every key is cut.
 
-    ``dedup_on`` names a column whose equal values are copies of one row (such as a redelivered
-    ``seq``); copies fall into the same (key, block), so they are dropped after the one shuffle.
+    ``dedup_on`` names a column whose equal values mark identical copies of one row (such as a
+    redelivered ``seq``); copies fall into the same (key, block), so they are dropped after the one
+    shuffle.
     ``cluster=False`` only labels the blocks, for callers that copy rows across blocks first.
     """
     if hot_rows is None:
@@ -83,9 +84,12 @@ def keyed_blocks(
     out = df.withColumn(BLOCK, blk.cast("long"))
     if not cluster:
         return KeyedBlocks(out, key, cut)
-    out = out.repartition(key, BLOCK)
+    # A constant block label is folded away by the optimizer; partitioning on the key alone then keeps
+    # the later de-duplication and windows on this one shuffle.
+    out = out.repartition(key, BLOCK) if cut else out.repartition(key)
     if dedup_on:
-        out = out.dropDuplicates([key, BLOCK, dedup_on])
+        # Copies are whole-row duplicates; dropping them is a hash aggregate within this partitioning.
+        out = out.distinct()
     return KeyedBlocks(out, key, cut)
 
 

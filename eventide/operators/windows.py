@@ -182,7 +182,7 @@ def lookback_blocks(
         rows = rows.withColumn("_home", F.lit(True))
     rows = rows.repartition(key, BLOCK)
     if dedup_on:
-        rows = rows.dropDuplicates([key, BLOCK, "_home", dedup_on])
+        rows = rows.distinct()
     return rows
 
 

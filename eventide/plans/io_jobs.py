@@ -51,7 +51,7 @@ def sensor_latest_key_value(spark: SparkSession, base: str) -> DataFrame:
 
 def sensor_document_index(spark: SparkSession, base: str) -> DataFrame:
     """Every distinct reading as a JSON document with its ``seq`` as id (``sinks.stores.index_documents``)."""
-    r = readings(spark, base).dropDuplicates(["seq"])
+    r = readings(spark, base).distinct()
     return r.select(F.col("seq").cast("string").alias("doc_id"), messages.json_payload(["id", "ts", "vc"]).alias("document"))
 
 

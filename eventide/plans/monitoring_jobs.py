@@ -53,7 +53,7 @@ def login_fail_daily(spark: SparkSession, base: str) -> DataFrame:
     """Failed logins and close failure pairs per user and UTC day, for account review."""
     logins = _table(spark, base, "login_events")
     fails = (
-        logins.dropDuplicates(["seq"])
+        logins.distinct()
         .where(F.col("event_type") == "fail")
         .groupBy("user_id", M.utc_day(F.col("ts")).alias("day"))
         .agg(F.count(F.lit(1)).alias("fails"))

@@ -111,7 +111,7 @@ def top_n_running(spark: SparkSession, base: str) -> DataFrame:
 
 def top_n_per_key(spark: SparkSession, base: str) -> DataFrame:
     """The two highest levels per sensor with their rank."""
-    return R.top_n_per_key(readings(spark, base).dropDuplicates(["seq"]), n=2)
+    return R.top_n_per_key(readings(spark, base).distinct(), n=2)
 
 
 TOP_N_PER_KEY_SQL = f"""{_DISTINCT},

@@ -93,7 +93,7 @@ def split_id_lateral(spark: SparkSession, base: str) -> DataFrame:
     """Each reading paired with the pieces of its id, through a table function named ``SplitPieces``
     and called as ``splitpieces``."""
     name = udfs.register_split_pieces(spark, "SplitPieces")
-    r = readings(spark, base).dropDuplicates(["seq"])
+    r = readings(spark, base).distinct()
     return spark.sql(
         f"SELECT r.seq, r.id, p.pos, p.word FROM {{r}} r, LATERAL {name.lower()}(r.id) p", r=r
     )
@@ -109,7 +109,7 @@ SELECT seq, id, CAST(pos AS INTEGER) AS pos, ws[pos] AS word FROM e"""
 def udf_scalar_length(spark: SparkSession, base: str) -> DataFrame:
     """Id length in code points through a scalar function named ``IdLength``, called as ``idlength``."""
     name = udfs.register_id_length(spark, "IdLength")
-    r = readings(spark, base).dropDuplicates(["seq"])
+    r = readings(spark, base).distinct()
     return spark.sql(f"SELECT seq, id, {name.lower()}(id) AS id_length FROM {{r}}", r=r)
 
 
@@ -119,7 +119,7 @@ SELECT seq, id, CAST(length(id) AS INTEGER) AS id_length FROM r"""
 
 def udf_aggregate_mean(spark: SparkSession, base: str) -> DataFrame:
     """Mean level per sensor through a mergeable user aggregate (64-bit sum and count)."""
-    r = readings(spark, base).dropDuplicates(["seq"]).where(F.col("vc").isNotNull())
+    r = readings(spark, base).distinct().where(F.col("vc").isNotNull())
     return udfs.mean_of("vc").apply(r.groupBy("id"), "vc_mean")
 
 

@@ -23,7 +23,7 @@ def readings(spark: SparkSession, base: str) -> DataFrame:
 
 def timed_readings(spark: SparkSession, base: str) -> DataFrame:
     """Distinct deliveries with event time ``t`` from the epoch-millisecond field."""
-    return readings(spark, base).dropDuplicates(["seq"]).withColumn("t", F.timestamp_millis("ts"))
+    return readings(spark, base).distinct().withColumn("t", F.timestamp_millis("ts"))
 
 
 def feed_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -321,8 +321,8 @@ def event_time_column(spark: SparkSession, base: str) -> DataFrame:
     r = readings(spark, base)
     out = r.select("seq", "id", F.timestamp_millis("ts").alias("t"), "vc")
     if r.isStreaming:
-        return out.withWatermark("t", "2 seconds").dropDuplicates(["seq"])
-    return out.dropDuplicates(["seq"])
+        return out.withWatermark("t", "2 seconds").distinct()
+    return out.distinct()
 
 
 EVENT_TIME_COLUMN_SQL = f"""{_DISTINCT}
@@ -338,7 +338,7 @@ def event_time_computed(spark: SparkSession, base: str) -> DataFrame:
 
     The table is a SQL view over the readings; streams add a 5 s watermark on ``t``.
     """
-    readings(spark, base).dropDuplicates(["seq"]).createOrReplaceTempView("readings_raw")
+    readings(spark, base).distinct().createOrReplaceTempView("readings_raw")
     spark.sql(EVENT_TIME_DDL.format(name="readings_timed", source="readings_raw"))
     t = spark.table("readings_timed")
     return t.withWatermark("t", "5 seconds") if t.isStreaming else t

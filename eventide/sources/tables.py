@@ -46,13 +46,14 @@ def read_stream_table(spark: SparkSession, base_dir: str, name: str, max_files:
     return reader.parquet(stream_path(base_dir, name))
 
 
-def distinct_deliveries(df: DataFrame, seq: str = "seq") -> DataFrame:
-    """Keep one row per arrival offset.
+def distinct_deliveries(df: DataFrame) -> DataFrame:
+    """Keep one row per delivery.
 
-    Message transports redeliver: rows sharing ``seq`` are copies of one delivery and must count once.
-    The shuffle is on ``seq`` itself, which is spread evenly whatever the key skew.
+    Message transports redeliver: rows sharing ``seq`` are identical copies of one delivery and must
+    count once. Dropping whole-row duplicates is a hash aggregate on all columns (no sort), and its
+    shuffle spreads evenly whatever the key skew.
     """
-    return df.dropDuplicates([seq])
+    return df.distinct()
 
 
 def epoch_ms_to_ts(col) -> F.Column:
