@@ -110,7 +110,8 @@ def group_agg(df: DataFrame, key="id", value="vc", seq="seq") -> DataFrame:
     Partial aggregation before the shuffle keeps a heavy key cheap; on a stream the same expression
     runs in update mode (its de-duplication state then grows with the distinct offsets seen).
     """
-    return df.distinct().groupBy(key).agg(
+    rows = df.dropDuplicates([seq]) if df.isStreaming else df.distinct()
+    return rows.groupBy(key).agg(
         F.sum(F.col(value).cast("long")).alias("vc_sum"), F.count(F.lit(1)).alias("readings")
     )
 
