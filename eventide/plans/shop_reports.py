@@ -140,3 +140,58 @@ def filter_rows(spark: SparkSession, base: str, user: str = "v00000001") -> Data
 
 
 FILTER_ROWS_SQL = """SELECT "user", url, ts FROM page_visits WHERE "user" = 'v00000001'"""
+
+
+def marketing_funnel_by_channel(spark: SparkSession, base: str) -> DataFrame:
+    """Per channel: downloads, installs, updates and uninstalls, and installs per download.
+
+    One grouped aggregate with a conditional count per behaviour, so the channel skew is absorbed by
+    partial aggregation.
+    """
+    events = _table(spark, base, "marketing_events")
+    count_of = lambda b: F.count(F.when(F.col("behavior") == b, 1))
+    funnel = events.groupBy("channel").agg(
+        count_of("download").alias("downloads"),
+        count_of("install").alias("installs"),
+        count_of("update").alias("updates"),
+        count_of("uninstall").alias("uninstalls"),
+    )
+    rate = F.when(F.col("downloads") > 0, F.col("installs") / F.col("downloads"))
+    return funnel.withColumn("install_rate", rate)
+
+
+MARKETING_FUNNEL_BY_CHANNEL_SQL = """
+SELECT channel,
+       COUNT(*) FILTER (WHERE behavior = 'download') AS downloads,
+       COUNT(*) FILTER (WHERE behavior = 'install') AS installs,
+       COUNT(*) FILTER (WHERE behavior = 'update') AS updates,
+       COUNT(*) FILTER (WHERE behavior = 'uninstall') AS uninstalls,
+       CASE WHEN COUNT(*) FILTER (WHERE behavior = 'download') > 0
+            THEN COUNT(*) FILTER (WHERE behavior = 'install') / COUNT(*) FILTER (WHERE behavior = 'download') END AS install_rate
+FROM marketing_events GROUP BY channel"""
+
+
+def ad_top_cities(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
+    """The n cities with most ad clicks in each province (ties by city name); clicks without a city
+    are left out of the ranking.
+
+    The clicks are counted per (province, city) first; the ranking runs over that small table, and
+    ``rank <= n`` is planned as a window group limit.
+    """
+    from pyspark.sql import Window
+
+    counts = (
+        _table(spark, base, "ad_click_log")
+        .where(F.col("city").isNotNull())
+        .groupBy("province", "city")
+        .agg(F.count(F.lit(1)).alias("clicks"))
+    )
+    w = Window.partitionBy("province").orderBy(F.col("clicks").desc(), F.col("city"))
+    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.where(F.col("rank") <= n)
+
+
+AD_TOP_CITIES_SQL = """
+WITH c AS (SELECT province, city, COUNT(*) AS clicks FROM ad_click_log WHERE city IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY province ORDER BY clicks DESC, city) AS INTEGER) AS rank FROM c)
+SELECT province, city, clicks, rank FROM r WHERE rank <= 3"""

@@ -12,7 +12,7 @@ from conftest import assert_same_as_sql, duck, sf_dir
 REPORTS = [
     "page_view_count", "unique_visitors", "hourly_traffic_report", "user_views_per_window",
     "visit_counts_on_close", "marketing_by_channel", "marketing_by_behavior", "ad_clicks_by_province",
-    "union_all_users", "filter_rows",
+    "union_all_users", "filter_rows", "marketing_funnel_by_channel", "ad_top_cities",
 ]
 FEEDS = ["word_count_batch", "flat_map_words", "process_rows", "sensor_lines_to_table", "behavior_lines_to_table"]
 
