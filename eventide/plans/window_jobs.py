@@ -146,7 +146,7 @@ def table_slide_sum(spark: SparkSession, base: str) -> DataFrame:
 TABLE_SLIDE_SUM_SQL = _slide_sql(5_000, 3_000, "CAST(SUM(vc) AS BIGINT)", "vc_sum")
 
 
-def register_readings_view(spark: SparkSession, base: str, name: str = "readings") -> str:
+def register_readings_view(spark: SparkSession, base: str, name: str = "sensor_readings_timed") -> str:
     """Register distinct sensor deliveries with event time ``t`` as a temporary view."""
     timed_readings(spark, base).createOrReplaceTempView(name)
     return name

@@ -22,6 +22,9 @@ def register_table(spark: SparkSession, database: str, table: str, path: str, fm
 
 
 def read_catalog_table(spark: SparkSession, database: str, table: str) -> DataFrame:
-    """Make ``database`` current and read ``table`` by name."""
+    """Make ``database`` current and read ``table`` by its name in that database.
+
+    The name is qualified so that a temporary view of the same name cannot shadow the table.
+    """
     spark.catalog.setCurrentDatabase(database)
-    return spark.table(table)
+    return spark.table(f"{spark.catalog.currentDatabase()}.{table}")

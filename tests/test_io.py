@@ -207,3 +207,11 @@ def test_resumed_word_count_counts_each_line_once(spark):
 def test_resumable_job(spark):
     base = sf_dir("sf0.001")
     assert_same_as_sql(stream_jobs.word_count_resumable(spark, base), feed_jobs.WORD_COUNT_BATCH_SQL, base)
+
+
+def test_catalog_table_is_not_shadowed_by_a_view(spark):
+    base = sf_dir("sf0.001")
+    spark.range(3).createOrReplaceTempView("readings")
+    assert_same_as_sql(J.src_catalog_table(spark, base), "SELECT seq, id, ts, vc FROM sensor_readings", base)
+    spark.catalog.dropTempView("readings")
+    spark.catalog.setCurrentDatabase("default")
