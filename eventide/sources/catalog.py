@@ -24,7 +24,14 @@ def register_table(spark: SparkSession, database: str, table: str, path: str, fm
 def read_catalog_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     """Make ``database`` current and read ``table`` by its name in that database.
 
-    The name is qualified so that a temporary view of the same name cannot shadow the table.
+    The name is qualified so that a temporary view of the same name cannot shadow the table. The
+    session's previous database is restored once the table is resolved.
     """
+    previous = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(database)
-    return spark.table(f"{spark.catalog.currentDatabase()}.{table}")
+    try:
+        df = spark.table(f"{spark.catalog.currentDatabase()}.{table}")
+        df.schema
+    finally:
+        spark.catalog.setCurrentDatabase(previous)
+    return df
