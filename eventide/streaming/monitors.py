@@ -81,3 +81,23 @@ def audit_orders(
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
+
+
+def reconcile_streams(payments: DataFrame, receipts: DataFrame, key: str = "tx_id", seq: str = "seq") -> DataFrame:
+    """Match payment and receipt streams on ``tx_id`` with no time bound.
+
+    A stream-stream inner join keeps every row that has no partner yet in its state store until the
+    partner arrives, whichever side comes first. Redelivered copies are dropped per stream first. An
+    id that occurs once on each side gives the same pair as the batch reconciliation; rows still
+    waiting stay in state (the unmatched outputs need the batch job, which sees both sides whole).
+    """
+    pays = payments.dropDuplicates([seq]).select(
+        key, F.col(seq).alias("pay_seq"), "order_id", F.col("ts").alias("pay_ts")
+    )
+    recs = receipts.dropDuplicates([seq]).select(
+        F.col(key).alias("_rk"), F.col(seq).alias("receipt_seq"), "pay_channel", F.col("ts").alias("receipt_ts")
+    )
+    joined = pays.join(recs, F.col(key) == F.col("_rk"), "inner")
+    return joined.select(
+        key, F.lit("matched").alias("status"), "pay_seq", "order_id", "pay_ts", "receipt_seq", "pay_channel", "receipt_ts"
+    )

@@ -37,3 +37,33 @@ def test_streamed_audit_matches_batch_audit(spark):
     got = sorted(r for r in out if r[0] != -1)
     want = sorted(tuple(r) for r in M.payment_audit(orders).drop("_tx_id").collect())
     assert got == want
+
+
+def test_streamed_payments_meet_their_receipts(spark):
+    base = sf_dir("sf0.01")
+    orders = read_table(spark, base, "order_events")
+    receipts = read_table(spark, base, "receipts")
+    landing = tempfile.mkdtemp(prefix="eventide-pay-")
+    pays = M.paid_transactions(orders)
+    # Land both sides in several files so that partners arrive in different micro-batches.
+    for i in range(3):
+        pays.where(F.col("seq") % 3 == i).write.parquet(f"{landing}/pays/p{i}")
+        receipts.where(F.col("seq") % 3 == (i + 1) % 3).write.parquet(f"{landing}/receipts/r{i}")
+    p = spark.readStream.schema(SCHEMAS["order_events"]).option("maxFilesPerTrigger", 1).parquet(f"{landing}/pays/*")
+    r = spark.readStream.schema(SCHEMAS["receipts"]).option("maxFilesPerTrigger", 1).parquet(f"{landing}/receipts/*")
+    out = []
+    q = (
+        monitors.reconcile_streams(p, r)
+        .writeStream.outputMode("append")
+        .foreachBatch(lambda df, i: out.extend(tuple(x) for x in df.collect()))
+        .option("checkpointLocation", tempfile.mkdtemp(prefix="eventide-ck-"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    batch = M.reconcile(pays, receipts).where("status = 'matched'")
+    single = batch.groupBy("tx_id").count().where("count = 1").select("tx_id")
+    want = sorted(tuple(x) for x in batch.join(single, "tx_id").select(*batch.columns).collect())
+    got_ids = {x.tx_id for x in single.collect()}
+    got = sorted(x for x in out if x[0] in got_ids)
+    assert got == want and want
