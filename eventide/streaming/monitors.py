@@ -101,3 +101,56 @@ def reconcile_streams(payments: DataFrame, receipts: DataFrame, key: str = "tx_i
     return joined.select(
         key, F.lit("matched").alias("status"), "pay_seq", "order_id", "pay_ts", "receipt_seq", "pay_channel", "receipt_ts"
     )
+
+
+PAIR_SCHEMA = "user_id long, first_seq long, second_seq long, first_ts long, second_ts long"
+PAIR_STATE_SCHEMA = "pending array<struct<ts:long,seq:long,fail:boolean>>, last_ts long, last_seq long, last_fail boolean"
+
+
+def _pair_step(max_gap_s: int):
+    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        user = int(key[0])
+        pending, last = [], None
+        if state.exists:
+            stored, l_ts, l_seq, l_fail = state.get
+            pending = [(int(r["ts"]), int(r["seq"]), bool(r["fail"])) for r in (stored or [])]
+            last = (l_ts, l_seq, l_fail) if l_ts is not None else None
+        if not state.hasTimedOut:
+            for pdf in batches:
+                pending += [(int(t), int(s), k == "fail") for t, s, k in zip(pdf["ts"], pdf["seq"], pdf["event_type"])]
+        pending = sorted(set(pending))
+        watermark = state.getCurrentWatermarkMs()
+        # Rows the watermark has passed can no longer be preceded by a late row: release them in order.
+        ready = [r for r in pending if r[0] * 1000 < watermark]
+        pending = [r for r in pending if r[0] * 1000 >= watermark]
+        out = []
+        for row in ready:
+            if last is not None and last[2] and row[2] and row[0] - last[0] <= max_gap_s:
+                out.append({"user_id": user, "first_seq": last[1], "second_seq": row[1], "first_ts": last[0], "second_ts": row[0]})
+            last = row
+        if out:
+            yield pd.DataFrame(out)
+        stored = [{"ts": t, "seq": s, "fail": f} for t, s, f in pending]
+        lt, ls, lf = last if last is not None else (None, None, None)
+        state.update((stored, lt, ls, lf))
+        if pending:
+            state.setTimeoutTimestamp(max(pending[0][0] * 1000 + 1, watermark + 1))
+        else:
+            state.setTimeoutTimestamp(watermark + 24 * 3600 * 1000)
+
+    return step
+
+
+def fail_pair_alerts(logins: DataFrame, max_gap_s: int = 2, out_of_order_s: int = 3600) -> DataFrame:
+    """Failed-login pairs on a stream, emitted once the watermark shows that no earlier row can still
+    arrive between the two failures.
+
+    Rows wait in per-user state until the watermark (``out_of_order_s`` behind the latest time) passes
+    them, and are then compared in event order, so the alerts equal the batch ones for rows that are
+    at most ``out_of_order_s`` late.
+    """
+    events = logins.select("user_id", "event_type", "seq", "ts").withColumn("_t", F.timestamp_seconds("ts"))
+    events = events.withWatermark("_t", f"{out_of_order_s} seconds")
+    return events.groupBy("user_id").applyInPandasWithState(
+        _pair_step(max_gap_s), PAIR_SCHEMA, PAIR_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    )

@@ -67,3 +67,29 @@ def test_streamed_payments_meet_their_receipts(spark):
     got_ids = {x.tx_id for x in single.collect()}
     got = sorted(x for x in out if x[0] in got_ids)
     assert got == want and want
+
+
+def test_streamed_login_alerts_match_batch_pairs(spark):
+    base = sf_dir("sf0.01")
+    logins = read_table(spark, base, "login_events")
+    landing = tempfile.mkdtemp(prefix="eventide-logins-")
+    n = logins.agg(F.max("seq")).first()[0]
+    for i in range(3):  # arrival order, in three landings
+        logins.where((F.col("seq") > i * n // 3) & (F.col("seq") <= (i + 1) * n // 3)).write.parquet(f"{landing}/l{i}")
+    # A far-future event made up for the test moves the watermark past every waiting row.
+    spark.createDataFrame([(n + 1, -1, None, "success", 4_000_000_000)], SCHEMAS["login_events"]).write.parquet(f"{landing}/z")
+    stream = spark.readStream.schema(SCHEMAS["login_events"]).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*")
+    out = []
+    q = (
+        monitors.fail_pair_alerts(stream)
+        .writeStream.outputMode("append")
+        .foreachBatch(lambda df, i: out.extend(tuple(x) for x in df.collect()))
+        .option("checkpointLocation", tempfile.mkdtemp(prefix="eventide-ck-"))
+        .trigger(processingTime="1 second")
+        .start()
+    )
+    q.processAllAvailable()
+    q.processAllAvailable()
+    q.stop()
+    want = sorted(tuple(x) for x in M.fail_pairs(logins).collect())
+    assert sorted(out) == want and want
