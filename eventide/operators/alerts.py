@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.operators.running import arrival_blocks
-from eventide.operators.sequence import BLOCK, neighbors, next_where, running, scan_groups
+from eventide.operators.sequence import neighbors, next_where, running, scan_groups
 from eventide.operators.windows import event_blocks
 
 

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.sequence import BLOCK, DEFAULT_HOT_ROWS, KeyedBlocks, keyed_blocks, neighbors, next_where, running
+from eventide.operators.sequence import DEFAULT_HOT_ROWS, KeyedBlocks, keyed_blocks, neighbors, next_where, running
 from eventide.operators.windows import DEFAULT_BLOCK_MS
 
 

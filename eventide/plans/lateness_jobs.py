@@ -7,7 +7,6 @@ the whole table, which is fine for a single-process check.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventide.operators import lateness as LT
 from eventide.session import use_utc

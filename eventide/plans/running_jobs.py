@@ -8,7 +8,6 @@ view named after the table; tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventide.operators import running as R
 from eventide.session import use_utc

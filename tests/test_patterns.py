@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.operators import patterns as P
 from eventide.operators.pattern_matcher import begin, match_pattern
 from eventide.plans import monitoring_jobs as MJ
 from eventide.plans import pattern_jobs as J
