@@ -54,3 +54,19 @@ def filter_to_topic(messages: DataFrame, sensor: str, source_topic: str, sink_to
         raise ValueError("the sink topic must differ from the source topic")
     rows = decode(messages, "csv").where(F.col("id") == sensor)
     return rows.withColumn("value", csv_payload(["id", "ts", "vc"]))
+
+
+TOPIC_FILTER_SQL = """SELECT offset, id, ts, vc, concat_ws(',', id, CAST(ts AS STRING), COALESCE(CAST(vc AS STRING), '')) AS value
+FROM {source} WHERE id = :sensor"""
+
+
+def filter_to_topic_sql(
+    spark, messages: DataFrame, sensor: str, source_topic: str, sink_topic: str, view: str = "source_topic"
+) -> DataFrame:
+    """The topic filter as a SQL statement over a view of the decoded source topic: the ``SELECT``
+    part of ``INSERT INTO sink SELECT ... FROM source WHERE id = :sensor``. ``messages`` needs an
+    ``offset`` column; the result goes to the sink topic with ``sinks.messages.publish``."""
+    if source_topic == sink_topic:
+        raise ValueError("the sink topic must differ from the source topic")
+    decode(messages, "csv").createOrReplaceTempView(view)
+    return spark.sql(TOPIC_FILTER_SQL.format(source=view), args={"sensor": sensor})

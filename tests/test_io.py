@@ -215,3 +215,33 @@ def test_catalog_table_is_not_shadowed_by_a_view(spark):
     assert_same_as_sql(J.src_catalog_table(spark, base), "SELECT seq, id, ts, vc FROM sensor_readings", base)
     spark.catalog.dropTempView("readings")
     spark.catalog.setCurrentDatabase("default")
+
+
+def test_topic_filter_in_sql_matches_the_dataframe_form(spark):
+    msgs = spark.createDataFrame(
+        [(1, "ws_1,5,7"), (2, "ws_2,6,8"), (3, "ws_1,9,")], "offset long, value string"
+    )
+    out = topics.filter_to_topic_sql(spark, msgs, "ws_1", "in", "out").collect()
+    assert [(r.offset, r.value) for r in sorted(out)] == [(1, "ws_1,5,7"), (3, "ws_1,9,")]
+
+
+def test_lines_stream_from_a_landing_folder(spark):
+    from eventide.sources.lines import parse_sensor_lines, read_lines
+
+    landing = fresh("lines-in")
+    # Raw sensor lines made up for the test, in two landed files; one line is malformed.
+    with open(os.path.join(landing, "a.txt"), "w") as fh:
+        fh.write("ws_1,1000,5\nws_2,oops,7\n")
+    with open(os.path.join(landing, "b.txt"), "w") as fh:
+        fh.write("ws_1,2000,6,\n")
+    stream = read_lines(spark, landing, streaming=True, max_files=1)
+    valid, _ = parse_sensor_lines(stream, line="value")
+    out = []
+    q = (
+        valid.writeStream.foreachBatch(lambda df, i: out.extend(tuple(r) for r in df.collect()))
+        .option("checkpointLocation", fresh("lines-ck"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    assert sorted(out) == [("ws_1", 1000, 5), ("ws_1", 2000, 6)]
