@@ -26,7 +26,7 @@ def arrival_blocks(
 ) -> KeyedBlocks:
     """Cluster rows by key for a scan in arrival (``seq``) order, dropping redelivered copies."""
     split = F.floor(F.col(seq) / F.lit(block_rows))
-    return keyed_blocks(df, key, split, dedup_on=seq if dedup else None, hot_rows=hot_rows)
+    return keyed_blocks(df, key, split, dedup_on=seq if dedup else None, hot_rows=hot_rows, order=F.col(seq))
 
 
 def running_aggregates(

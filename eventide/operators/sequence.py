@@ -48,6 +48,7 @@ def keyed_blocks(
     hot_rows: int | None = DEFAULT_HOT_ROWS,
     max_hot: int = DEFAULT_MAX_HOT,
     cluster: bool = True,
+    order: Column | None = None,
 ) -> KeyedBlocks:
     """Assign blocks and cluster rows by (key, block).
 
@@ -60,25 +61,38 @@ def keyed_blocks(
     redelivered ``seq``); copies fall into the same (key, block), so they are dropped after the one
     shuffle.
     ``cluster=False`` only labels the blocks, for callers that copy rows across blocks first.
+
+    With ``order`` (the numeric value ``split`` is derived from), each listed heavy key gets its own
+    block span, ``(max - min + 1) * hot_rows / rows`` of that key, so its blocks hold about
+    ``hot_rows`` rows however thinly the key is spread over the table; ``split`` serves the other cases.
     """
     if hot_rows is None:
         blk, cut = F.lit(WHOLE), False
     elif hot_rows <= 0:
         blk, cut = split, True
     else:
+        stats = [F.count(F.lit(1)).alias("_n")]
+        if order is not None:
+            stats += [F.min(order).alias("_lo"), F.max(order).alias("_hi")]
         heavy = (
             df.where(F.col(key).isNotNull())
             .groupBy(key)
-            .agg(F.count(F.lit(1)).alias("_n"))
+            .agg(*stats)
             .where(F.col("_n") > hot_rows)
-            .select(key)
             .limit(max_hot + 1)
             .collect()
         )
         if len(heavy) > max_hot:
             blk, cut = split, True
+        elif heavy and order is not None:
+            spans = []
+            for r in heavy:
+                spans += [F.lit(r[key]), F.lit(max(1.0, (float(r["_hi"]) - float(r["_lo"]) + 1.0) * hot_rows / r["_n"]))]
+            span = F.element_at(F.create_map(*spans), F.col(key))
+            blk = F.when(span.isNotNull(), F.floor(order / span)).otherwise(F.lit(WHOLE))
+            cut = True
         elif heavy:
-            blk, cut = F.when(F.col(key).isin([r[0] for r in heavy]), split).otherwise(F.lit(WHOLE)), True
+            blk, cut = F.when(F.col(key).isin([r[key] for r in heavy]), split).otherwise(F.lit(WHOLE)), True
         else:
             blk, cut = F.lit(WHOLE), False
     out = df.withColumn(BLOCK, blk.cast("long"))

@@ -47,7 +47,7 @@ def event_blocks(
     block_ms: int = DEFAULT_BLOCK_MS,
 ) -> KeyedBlocks:
     """Cluster rows by key for a scan in event-time order; heavy keys are cut into time ranges."""
-    return keyed_blocks(df, key, F.floor(ts_ms / F.lit(block_ms)), dedup_on=dedup_on, hot_rows=hot_rows)
+    return keyed_blocks(df, key, F.floor(ts_ms / F.lit(block_ms)), dedup_on=dedup_on, hot_rows=hot_rows, order=ts_ms)
 
 
 def session_numbers(kb: KeyedBlocks, t_ms: Column, end_ms: Column, order: list[Column]) -> DataFrame:

@@ -78,3 +78,17 @@ def test_processing_time_is_within_the_run(spark):
     rows = J.processing_time_column(spark, sf_dir("sf0.001")).collect()
     after = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) + dt.timedelta(seconds=1)
     assert rows and all(before <= r.pt <= after for r in rows)
+
+
+def test_heavy_sensors_get_blocks_of_their_own_size(spark):
+    base = sf_dir("odd")
+    r = read_table(spark, base, "sensor_readings")
+    heavy = dict(hot_rows=300)
+    cum = W.over_cumulative(r, [("cum_vc", "sum", F.col("vc").cast("long"))], **heavy)
+    assert_same_as_sql(cum.select("seq", "id", "ts", "vc", "cum_vc"), J.OVER_UNBOUNDED_SQL, base)
+    rows = W.over_rows(r, 2, **heavy)
+    assert_same_as_sql(rows.select("seq", "id", "ts", "vc", "rows_vc"), J.OVER_ROWS_SQL, base)
+    kb = W.event_blocks(r, "id", F.col("ts"), dedup_on="seq", **heavy)
+    assert kb.split
+    sizes = kb.df.groupBy("id", "_blk").count().agg(F.max("count")).first()[0]
+    assert sizes < 3 * 300
