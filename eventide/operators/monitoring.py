@@ -15,7 +15,8 @@ from eventide.operators.windows import DEFAULT_BLOCK_MS
 
 
 def _seconds_blocks(df: DataFrame, key: str, ts: str, seq: str, hot_rows=DEFAULT_HOT_ROWS, block_ms=DEFAULT_BLOCK_MS):
-    return keyed_blocks(df, key, F.floor(F.col(ts) * 1000 / F.lit(block_ms)), dedup_on=seq, hot_rows=hot_rows)
+    ms = F.col(ts) * 1000
+    return keyed_blocks(df, key, F.floor(ms / F.lit(block_ms)), dedup_on=seq, hot_rows=hot_rows, order=ms)
 
 
 def fail_pairs(

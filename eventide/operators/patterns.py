@@ -45,8 +45,9 @@ def event_rows(
     hot_rows: int | None = DEFAULT_HOT_ROWS, block_ms: int = DEFAULT_BLOCK_MS,
 ) -> Rows:
     """Cluster rows by key for event-order matching, dropping redelivered copies (equal ``seq``)."""
-    split = F.floor(F.col(ts) * ts_to_ms / F.lit(block_ms))
-    return Rows(keyed_blocks(df, key, split, dedup_on=seq, hot_rows=hot_rows), key, ts, seq)
+    ms = F.col(ts) * ts_to_ms
+    split = F.floor(ms / F.lit(block_ms))
+    return Rows(keyed_blocks(df, key, split, dedup_on=seq, hot_rows=hot_rows, order=ms), key, ts, seq)
 
 
 def _matches(key: str, seqs: list[Column], first_ts: Column, last_ts: Column) -> list[Column]:

@@ -36,6 +36,13 @@ def test_monitors_cut_into_blocks(spark):
     assert_same_as_sql(rec, J.ORDER_RECEIPT_RECONCILE_SQL, base)
 
 
+def test_monitors_with_heavy_accounts(spark):
+    base = sf_dir("sf0.01")
+    logins = read_table(spark, base, "login_events")
+    assert_same_as_sql(M.fail_pairs(logins, hot_rows=50), J.LOGIN_FAIL_PAIRS_SQL, base)
+    assert_same_as_sql(M.fail_runs(logins, hot_rows=50), J.LOGIN_FAIL_RUNS_SQL, base)
+
+
 def test_every_payment_and_receipt_appears_once(spark):
     base = sf_dir("odd")
     rec = J.order_receipt_reconcile(spark, base)

@@ -40,6 +40,14 @@ def test_native_forms_with_keys_cut_into_blocks(spark, monkeypatch):
         assert_same_as_sql(getattr(J, name)(spark, base), getattr(J, name.upper() + "_SQL"), base)
 
 
+def test_native_forms_with_heavy_sensors(spark, monkeypatch):
+    base = sf_dir("sf0.01")
+    real = J.rows
+    monkeypatch.setattr(J, "rows", lambda s, b: real(s, b, hot_rows=400))
+    for name in ["pattern_times_range", "pattern_until", "pattern_followed_by", "pattern_group", "pattern_greedy"]:
+        assert_same_as_sql(getattr(J, name)(spark, base), getattr(J, name.upper() + "_SQL"), base)
+
+
 def _general(df, pattern, **kw):
     return match_pattern(df, pattern, "id", "ts", "seq", **kw).select("id", "seqs", "first_ts", "last_ts")
 
