@@ -148,3 +148,39 @@ rid AS (SELECT DISTINCT tx_id FROM receipts)
 SELECT CAST(to_timestamp(CASE WHEN outcome = 'no_create' THEN pay_ts ELSE create_ts END) AT TIME ZONE 'UTC' AS DATE) AS day,
        outcome, COUNT(*) AS orders, COUNT(rid.tx_id) AS with_receipt
 FROM a LEFT JOIN rid ON a.ptx <> '' AND a.ptx = rid.tx_id GROUP BY 1, 2"""
+
+
+def receipt_lag_by_channel(spark: SparkSession, base: str) -> DataFrame:
+    """Per payment channel: matched receipts, receipts that came before their payment, and the mean
+    and largest receipt lag (receipt time minus payment time, seconds), from the reconciliation."""
+    matched = order_receipt_reconcile(spark, base).where(F.col("status") == "matched")
+    lag = F.col("receipt_ts") - F.col("pay_ts")
+    return matched.groupBy("pay_channel").agg(
+        F.count(F.lit(1)).alias("receipts"),
+        F.count(F.when(lag < 0, 1)).alias("before_pay"),
+        F.avg(lag).alias("mean_lag_s"),
+        F.max(lag).alias("max_lag_s"),
+    )
+
+
+RECEIPT_LAG_BY_CHANNEL_SQL = f"""WITH m AS ({ORDER_RECEIPT_RECONCILE_SQL})
+SELECT pay_channel, COUNT(*) AS receipts, COUNT(*) FILTER (WHERE receipt_ts - pay_ts < 0) AS before_pay,
+       AVG(receipt_ts - pay_ts) AS mean_lag_s, MAX(receipt_ts - pay_ts) AS max_lag_s
+FROM m WHERE status = 'matched' GROUP BY pay_channel"""
+
+
+def login_fail_ip_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per source address: failed logins, distinct accounts tried, and the first and last failure
+    time; addresses that are missing are left out."""
+    fails = _table(spark, base, "login_events").distinct().where((F.col("event_type") == "fail") & F.col("ip").isNotNull())
+    return fails.groupBy("ip").agg(
+        F.count(F.lit(1)).alias("fails"),
+        F.count_distinct("user_id").alias("users"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
+
+
+LOGIN_FAIL_IP_REPORT_SQL = f"""{_LOGINS}
+SELECT ip, COUNT(*) AS fails, COUNT(DISTINCT user_id) AS users, MIN(ts) AS first_ts, MAX(ts) AS last_ts
+FROM l WHERE event_type = 'fail' AND ip IS NOT NULL GROUP BY ip"""

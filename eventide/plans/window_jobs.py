@@ -390,3 +390,24 @@ def window_session_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 
 WINDOW_SESSION_INGEST_SQL = _session_sql(5_000, "COUNT(*)", "lines", table="feed_lines", key="feed", t=_ingest_us())
+
+
+def sensor_daily_levels(spark: SparkSession, base: str) -> DataFrame:
+    """Per sensor and UTC day: readings, readings without a level, and the lowest, highest and mean
+    level."""
+    r = readings(spark, base).distinct()
+    day = F.date_from_unix_date(F.floor(F.col("ts") / 86_400_000).cast("int"))
+    return r.groupBy("id", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(F.col("vc").isNull(), 1)).alias("missing"),
+        F.min("vc").alias("min_vc"),
+        F.max("vc").alias("max_vc"),
+        F.avg("vc").alias("mean_vc"),
+    )
+
+
+SENSOR_DAILY_LEVELS_SQL = f"""{_DISTINCT}
+SELECT id, CAST(make_timestamp(CAST(floor(ts / 86400000) AS BIGINT) * 86400000000) AS DATE) AS day,
+       COUNT(*) AS readings, COUNT(*) FILTER (WHERE vc IS NULL) AS missing,
+       MIN(vc) AS min_vc, MAX(vc) AS max_vc, AVG(vc) AS mean_vc
+FROM r GROUP BY 1, 2"""

@@ -12,7 +12,7 @@ from conftest import assert_same_as_sql, sf_dir
 
 JOBS = [
     "login_fail_pairs", "login_fail_runs", "login_fail_daily", "order_timeout", "order_payment_audit",
-    "order_receipt_reconcile", "payment_daily_summary",
+    "order_receipt_reconcile", "payment_daily_summary", "receipt_lag_by_channel", "login_fail_ip_report",
 ]
 
 
