@@ -107,6 +107,18 @@ def keyed_blocks(
     return KeyedBlocks(out, key, cut)
 
 
+def _attach(out: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Left-join per-block summaries onto the rows with a null-safe condition.
+
+    A plain equality would let the optimizer add a not-null filter on the key below the summary's
+    side only. That would make the two sides' scans differ, so Spark could no longer reuse the one
+    shuffle of the rows for both.
+    """
+    s = summary.withColumnRenamed(key, "_sk").withColumnRenamed(BLOCK, "_sb")
+    cond = F.col(key).eqNullSafe(F.col("_sk")) & F.col(BLOCK).eqNullSafe(F.col("_sb"))
+    return out.join(s, cond, "left").drop("_sk", "_sb")
+
+
 def _w(kb: KeyedBlocks, order: list[Column]):
     return Window.partitionBy(kb.key, BLOCK).orderBy(*order)
 
@@ -191,7 +203,7 @@ def running(
             carry = F.first(t).over(wb)
         carries.append(carry.alias(f"_c_{name}"))
     summary = summary.select(kb.key, BLOCK, *carries)
-    out = out.join(summary, [kb.key, BLOCK], "left")
+    out = _attach(out, summary, kb.key)
     for name, kind, _ in specs:
         local, carry = F.col(f"_l_{name}"), F.col(f"_c_{name}")
         if kind == "sum":
@@ -238,7 +250,7 @@ def neighbors(
     if direction != "next":
         gathered = F.reverse(gathered)
     heads = heads.select(kb.key, BLOCK, F.slice(F.flatten(gathered), 1, k).alias("_nb_far"))
-    out = out.join(heads, [kb.key, BLOCK], "left")
+    out = _attach(out, heads, kb.key)
     for i in range(1, k + 1):
         if direction == "next":
             inside = F.col("_nb_rn") + i <= F.col("_nb_cnt")
@@ -275,7 +287,7 @@ def next_where(
     blk_order = F.col(BLOCK).desc() if direction == "next" else F.col(BLOCK)
     wb = Window.partitionBy(kb.key).orderBy(blk_order).rowsBetween(*BEFORE)
     summary = summary.select(kb.key, BLOCK, F.last(F.col("_e"), ignorenulls=True).over(wb)["v"].alias("_far"))
-    out = out.join(summary, [kb.key, BLOCK], "left")
+    out = _attach(out, summary, kb.key)
     return out.withColumn(name, F.coalesce(F.col(name), F.col("_far"))).drop("_far")
 
 

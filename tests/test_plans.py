@@ -43,3 +43,17 @@ def test_ordered_scans_shuffle_rows_once(spark, job):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1, plan
     assert "SinglePartition" not in plan, plan
+
+
+def test_heavy_keys_reuse_the_one_shuffle_of_the_rows(spark):
+    from eventide.operators.running import running_sum
+    from eventide.sources.tables import read_table
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = read_table(spark, sf_dir("sf0.01"), "sensor_readings")
+        plan = _plan(running_sum(df, hot_rows=2000))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(re.findall(r"Exchange hashpartitioning\(id#\d+, _blk#\d+L", plan)) == 1, plan
+    assert "ReusedExchange" in plan, plan
