@@ -55,5 +55,5 @@ def test_heavy_keys_reuse_the_one_shuffle_of_the_rows(spark):
         plan = _plan(running_sum(df, hot_rows=2000))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert len(re.findall(r"Exchange hashpartitioning\(id#\d+, _blk#\d+L", plan)) == 1, plan
+    assert len(re.findall(r"\+- Exchange hashpartitioning\(id#\d+, _blk#\d+L", plan)) == 1, plan
     assert "ReusedExchange" in plan, plan
