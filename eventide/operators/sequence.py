@@ -66,6 +66,8 @@ def keyed_blocks(
     block span, ``(max - min + 1) * hot_rows / rows`` of that key, so its blocks hold about
     ``hot_rows`` rows however thinly the key is spread over the table; ``split`` serves the other cases.
     """
+    if df.isStreaming:
+        raise ValueError("ordered scans run on bounded input; eventide.streaming holds the streaming forms")
     if hot_rows is None:
         blk, cut = F.lit(WHOLE), False
     elif hot_rows <= 0:
