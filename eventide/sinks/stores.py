@@ -149,3 +149,37 @@ def append_jdbc_once(
     have = existing.withColumn("_copy", F.row_number().over(w))
     fresh = numbered.join(have, [key, "_copy"], "left_anti").drop("_copy")
     append_jdbc(fresh, url, table, properties, batch_size)
+
+
+def start_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, every: str | None = None):
+    """Run ``write(batch, batch_id)`` for every micro-batch, with progress saved in ``checkpoint``.
+
+    ``foreachBatch`` is at-least-once: after a failure the last batch runs again, so ``write`` must be
+    idempotent (all writers in this module are).
+    """
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def start_jdbc_append(stream: DataFrame, url: str, table: str, properties: dict, key: str, checkpoint: str,
+                      batch_size: int = 1000, every: str | None = None):
+    """Append a stream to a relational table; a replayed batch adds no row twice."""
+    return start_batches(
+        stream, lambda b, _: append_jdbc_once(b, url, table, properties, key, batch_size), checkpoint, every
+    )
+
+
+def start_key_value_upserts(stream: DataFrame, client_factory: Callable, key: str, order: str, value: str,
+                            checkpoint: str, batch_size: int = 500, every: str | None = None):
+    """Keep the latest value per key of a stream in a key-value store, one upsert per key per batch.
+
+    Within a batch only the row with the largest ``order`` per key is written. Across batches a later
+    batch overwrites the key, so a stream whose ``order`` grows with arrival leaves each key's latest
+    row.
+    """
+
+    def write(batch: DataFrame, _: int) -> None:
+        upsert_key_values(latest_per_key(batch, key, order, value), client_factory, key, value, batch_size)
+
+    return start_batches(stream, write, checkpoint, every)

@@ -6,6 +6,7 @@ import json
 import os
 import sys
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,7 +76,8 @@ class FileStore:
 
     def set_many(self, pairs):
         for k, v in pairs:
-            self.fh.write(json.dumps([k, v]) + "\n")
+            self.fh.write(json.dumps([time.time_ns(), k, v]) + "\n")
+        self.fh.flush()
 
     bulk_index = set_many
 
@@ -84,12 +86,14 @@ class FileStore:
 
 
 def _read_store(folder):
-    state = {}
-    for name in sorted(os.listdir(folder)):
+    """Replay every write in time order; the last write of a key wins, as in the store."""
+    writes = []
+    for name in os.listdir(folder):
         with open(os.path.join(folder, name)) as fh:
-            for line in fh:
-                k, v = json.loads(line)
-                state[k] = v
+            writes += [json.loads(line) for line in fh]
+    state = {}
+    for _, k, v in sorted(writes, key=lambda w: w[0]):
+        state[k] = v
     return state
 
 
@@ -245,3 +249,29 @@ def test_lines_stream_from_a_landing_folder(spark):
     )
     q.awaitTermination()
     assert sorted(out) == [("ws_1", 1000, 5), ("ws_1", 2000, 6)]
+
+
+def test_streamed_jdbc_append_and_key_value_upserts(spark):
+    base = sf_dir("sf0.001")
+    landing = fresh("stream-sink")
+    rows = read_table(spark, base, "sensor_readings")
+    n = rows.agg(F.max("seq")).first()[0]
+    for i in range(3):
+        rows.where((F.col("seq") > i * n // 3) & (F.col("seq") <= (i + 1) * n // 3)).write.parquet(f"{landing}/p{i}")
+    from eventide.sources.tables import SCHEMAS
+
+    def stream():
+        return spark.readStream.schema(SCHEMAS["sensor_readings"]).option("maxFilesPerTrigger", 1).parquet(f"{landing}/p*")
+
+    url = f"jdbc:derby:{fresh('derby-stream')}/db;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    ck = fresh("jdbc-ck")
+    for _ in range(2):  # the second start resumes from saved progress
+        stores.start_jdbc_append(stream(), url, "readings", props, "seq", ck).awaitTermination()
+    back = spark.read.jdbc(url, "readings", properties=props)
+    assert_same_as_sql(back, "SELECT seq, id, ts, vc FROM sensor_readings", base)
+
+    folder = fresh("kv-stream")
+    with_value = stream().withColumn("value", F.to_json(F.struct("id", "ts", "vc")))
+    stores.start_key_value_upserts(with_value, lambda: FileStore(folder), "id", "seq", "value", fresh("kv-ck")).awaitTermination()
+    assert _read_store(folder) == {r.id: r.value for r in J.sensor_latest_key_value(spark, base).collect()}
