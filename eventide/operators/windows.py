@@ -83,7 +83,9 @@ def sessions(
     t_ms = F.unix_micros(F.col(t)).cast("long")
     gap = F.lit(gap_ms * 1000) if gap_ms is not None else (gap_expr_ms * 1000)
     base = df.withColumn("_t", t_ms).withColumn("_end", F.col("_t") + gap.cast("long"))
-    kb = keyed_blocks(base, key, F.floor(F.col("_t") / F.lit(block_ms * 1000)), dedup_on=dedup_on, hot_rows=hot_rows)
+    kb = keyed_blocks(
+        base, key, F.floor(F.col("_t") / F.lit(block_ms * 1000)), dedup_on=dedup_on, hot_rows=hot_rows, order=F.col("_t")
+    )
     order = [F.col("_t")] + ([F.col(tiebreak)] if tiebreak else [])
     numbered = session_numbers(kb, F.col("_t"), F.col("_end"), order)
     aggs = aggs or {"readings": F.count(F.lit(1))}

@@ -37,6 +37,13 @@ def test_sessions_cut_into_blocks(spark):
     assert_same_as_sql(out, J.WINDOW_SESSION_SQL, base)
 
 
+def test_sessions_of_heavy_sensors(spark):
+    base = sf_dir("sf0.01")
+    r = read_table(spark, base, "sensor_readings").withColumn("t", F.timestamp_millis("ts"))
+    out = W.sessions(r, "id", "t", gap_ms=2_000, dedup_on="seq", hot_rows=300, aggs={"vc_sum": F.sum(F.col("vc").cast("long"))})
+    assert_same_as_sql(out, J.SESSION_SUM_SQL, base)
+
+
 def test_dynamic_sessions_cut_into_blocks(spark):
     base = sf_dir("odd")
     r = read_table(spark, base, "sensor_readings").withColumn("t", F.timestamp_millis("ts"))
