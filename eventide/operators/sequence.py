@@ -89,7 +89,8 @@ def keyed_blocks(
         elif heavy and order is not None:
             spans = []
             for r in heavy:
-                spans += [F.lit(r[key]), F.lit(max(1.0, (float(r["_hi"]) - float(r["_lo"]) + 1.0) * hot_rows / r["_n"]))]
+                width = 1.0 if r["_lo"] is None else float(r["_hi"]) - float(r["_lo"]) + 1.0
+                spans += [F.lit(r[key]), F.lit(max(1.0, width * hot_rows / r["_n"]))]
             span = F.element_at(F.create_map(*spans), F.col(key))
             blk = F.when(span.isNotNull(), F.floor(order / span)).otherwise(F.lit(WHOLE))
             cut = True
