@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
@@ -29,19 +30,36 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def map_columns(df: DataFrame, columns: list[str], fn: Callable[..., dict], schema: str | StructType) -> DataFrame:
+def _as_array(values, kind: pa.DataType) -> pa.Array:
+    return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
+
+
+def map_columns(
+    df: DataFrame, columns: list[str], fn: Callable[..., dict], schema: str | StructType, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Apply ``fn`` to Arrow batches of some columns.
 
     ``fn`` receives one Arrow array per name in ``columns`` and returns a dict with one list or array
-    per field of ``schema``; the number of rows may differ from the input's.
+    per field of ``schema``. The number of rows may differ from the input's, unless ``keep`` names
+    columns to append unchanged.
     """
     if isinstance(schema, str):
         schema = _parse_datatype_string(schema)
+    df = df.select(*columns, *keep)
+    schema = StructType([*schema, *df.schema[len(columns) :]])
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = fn(*batch.columns)
-            yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in arrow], schema=arrow)
+            out = fn(*batch.columns[: len(columns)]) | dict(zip(keep, batch.columns[len(columns) :]))
+            yield pa.RecordBatch.from_arrays([_as_array(out[f.name], f.type) for f in arrow], schema=arrow)
+
+    return df.mapInArrow(run, schema)
+
+
+def with_carried(docs: DataFrame, id_col: str, text_col: str, carry: list[str] | None) -> DataFrame:
+    """``docs`` as ``(id, text)``, and ``carried`` with the columns named in ``carry``.
 
-    return df.select(*columns).mapInArrow(run, schema)
+    A struct keeps carried columns apart from an operator's own, whatever their names are."""
+    extra = [F.struct(*[F.col(f"`{c}`") for c in carry]).alias("carried")] if carry else []
+    return docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"), *extra)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import line_dedup, passage_dedup, simhash
+from eventide.llm import compression_quality, line_dedup, packing, passage_dedup, simhash
 from eventide.llm.common import read
 
 
@@ -29,3 +29,20 @@ def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document, the offsets of passages that occurred earlier and the text without them."""
     return passage_dedup.dedup_passages(read(spark, base_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's chance of being good text; a third of the ids never serves for training."""
+    docs = read(spark, base_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = read(spark, base_dir, "labels").where(~held_out).select("doc_id", "quality")
+    model = compression_quality.fit_quality(docs.join(labels, "doc_id"))
+    scored = compression_quality.score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each piece of every tokenised document lies in sequences of 2048 tokens."""
+    pieces = packing.token_pieces(read(spark, base_dir, "documents"))
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack(pieces, ["doc_id", "piece"])

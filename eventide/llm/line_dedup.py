@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import map_columns
+from eventide.llm.common import map_columns, with_carried
 from eventide.session import ensure_checkpoint_dir
 
 SPACE = " \t\n\v\f\r"
@@ -68,7 +68,12 @@ class LineRuns:
 
 
 def dedup_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 10, batches: int = 4
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    min_chars: int = 10,
+    batches: int = 4,
+    carry: list[str] | None = None,
 ) -> DataFrame:
     """Drop lines that an earlier document holds; the smallest id keeps all its copies.
 
@@ -77,7 +82,8 @@ def dedup_lines(
     ``batches`` ranges of ascending ids, each checked against the runs of the ranges before it.
 
     Returns ``(id_col, kept_text, n_lines, n_dropped)`` for every input row. Rows that share an id are
-    one document for the rule; rows with a null id keep all their lines and own none.
+    one document for the rule; rows with a null id keep all their lines and own none. Columns named in
+    ``carry`` are returned in a struct ``carried``.
     """
     spark = docs.sparkSession
 
@@ -117,7 +123,6 @@ def dedup_lines(
             dropped.append(n[-1] - len(parts))
         return {id_col: ids, "kept_text": kept, "n_lines": n, "n_dropped": dropped}
 
-    joined = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(repeated, "id", "left")
-    return map_columns(
-        joined, ["id", "text", "gone"], rebuild, f"`{id_col}` long, kept_text string, n_lines long, n_dropped long"
-    )
+    joined = with_carried(docs, id_col, text_col, carry).join(repeated, "id", "left")
+    schema = f"`{id_col}` long, kept_text string, n_lines long, n_dropped long"
+    return map_columns(joined, ["id", "text", "gone"], rebuild, schema, keep=("carried",) if carry else ())

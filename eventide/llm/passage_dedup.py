@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.common import map_columns, saved
+from eventide.llm.common import map_columns, saved, with_carried
 
 _PUNCTUATION = string.punctuation.encode()
 _WORD = re.compile(r"\S+")
@@ -62,7 +62,12 @@ def repeated_spans(text: str, repeated: set[int], min_unit_words: int, min_words
 
 
 def dedup_passages(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_unit_words: int = 4, min_words: int = 25
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    min_unit_words: int = 4,
+    min_words: int = 25,
+    carry: list[str] | None = None,
 ) -> DataFrame:
     """Remove passages that occurred earlier, in document id and then text order.
 
@@ -72,7 +77,8 @@ def dedup_passages(
 
     Returns ``(id_col, kept_text, removed)`` for every input row; ``removed`` lists the offsets
     ``(start, end)`` of the cut passages in the original text, in code points. A null text stays null,
-    rows with a null id are returned as they are, and of rows sharing an id the copies count as one.
+    rows with a null id are returned as they are, and rows that share an id are one document for the rule. Columns
+    named in ``carry`` are returned in a struct ``carried``.
     """
 
     def digests(ids, texts):
@@ -112,6 +118,6 @@ def dedup_passages(
             kept.append(text)
         return {id_col: ids, "kept_text": kept, "removed": removed}
 
-    joined = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(later, "id", "left")
+    joined = with_carried(docs, id_col, text_col, carry).join(later, "id", "left")
     schema = f"`{id_col}` long, kept_text string, removed array<struct<start:int,end:int>>"
-    return map_columns(joined, ["id", "text", "repeated"], cut, schema)
+    return map_columns(joined, ["id", "text", "repeated"], cut, schema, keep=("carried",) if carry else ())
