@@ -14,6 +14,7 @@ from eventide.llm.common import map_columns, with_carried
 
 BLOCK_BYTES = 2000
 LEVEL = 3
+SHORT_BYTES = 100
 
 
 def _blocks(text: str | None) -> list[bytes]:
@@ -38,12 +39,13 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=data, **options)
 
 
-def _gains(texts: list[list[bytes]], good: bytes, bad: bytes) -> np.ndarray:
-    """Bytes that the good dictionary saves over the bad one, per byte of text; 0 for an empty text."""
+def _features(texts: list[list[bytes]], good: bytes, bad: bytes) -> np.ndarray:
+    """Per text: the bytes that the good dictionary saves over the bad one, per byte of text; how short
+    the text is, since a short one says little either way; and a constant."""
     by_good, by_bad = _compressor(good), _compressor(bad)
-    return np.array(
-        [sum(len(by_bad.compress(b)) - len(by_good.compress(b)) for b in t) / max(1, sum(map(len, t))) for t in texts]
-    )
+    sizes = np.array([sum(map(len, t)) for t in texts], dtype=float)
+    saved = np.array([sum(len(by_bad.compress(b)) - len(by_good.compress(b)) for b in t) for t in texts], dtype=float)
+    return np.stack([saved / np.maximum(sizes, 1), SHORT_BYTES / (sizes + SHORT_BYTES), np.ones(len(texts))], axis=1)
 
 
 @dataclass(frozen=True)
@@ -52,28 +54,27 @@ class QualityModel:
 
     good: bytes
     bad: bytes
-    slope: float
-    offset: float
+    weights: tuple[float, ...]
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """The chance, 0 to 1, that each whole text is good."""
-        return _logistic(self.slope * _gains([_blocks(t) for t in texts], self.good, self.bad) + self.offset)
+        return _logistic(_features([_blocks(t) for t in texts], self.good, self.bad) @ np.array(self.weights))
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _calibrate(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the logistic curve of y over x: Newton's method with a weak pull to zero."""
-    scale = x.std() or 1.0
-    features = np.stack([x / scale, np.ones(len(x))], axis=1)
-    w = np.zeros(2)
+def _calibrate(features: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
+    """Weights of the logistic curve of y over the features: Newton's method with a weak pull to zero."""
+    scale = np.abs(features).mean(axis=0) + 1e-9
+    x = features / scale
+    w = np.zeros(x.shape[1])
     for _ in range(50):
-        p = _logistic(features @ w)
-        hessian = features.T @ (features * (p * (1 - p))[:, None]) + 0.1 * np.eye(2)
-        w += np.linalg.solve(hessian, features.T @ (y - p) - 0.1 * w)
-    return float(w[0] / scale), float(w[1])
+        p = _logistic(x @ w)
+        hessian = x.T @ (x * (p * (1 - p))[:, None]) + 0.1 * np.eye(len(w))
+        w += np.linalg.solve(hessian, x.T @ (y - p) - 0.1 * w)
+    return tuple((w / scale).tolist())
 
 
 def fit_quality(
@@ -110,14 +111,14 @@ def fit_quality(
     if not all(picked):
         n_bad, n_good = map(len, picked)
         share = (n_good + 1) / (n_good + n_bad + 2)
-        return QualityModel(b"", b"", 0.0, float(np.log(share / (1 - share))))
+        return QualityModel(b"", b"", (0.0, 0.0, float(np.log(share / (1 - share)))))
     bad, good = (
         _dictionary([bytes(b) for k, r in enumerate(rows) if k % 3 or len(rows) < 3 for b in r.blocks], dictionary_bytes)
         for rows in picked
     )
     rest = [r for rows in picked for k, r in enumerate(rows) if k % 3 == 0 or len(rows) < 3]
-    gains = _gains([[bytes(b) for b in r.blocks] for r in rest], good, bad)
-    return QualityModel(good, bad, *_calibrate(gains, np.array([r.good for r in rest], dtype=float)))
+    features = _features([[bytes(b) for b in r.blocks] for r in rest], good, bad)
+    return QualityModel(good, bad, _calibrate(features, np.array([r.good for r in rest], dtype=float)))
 
 
 def score_quality(
