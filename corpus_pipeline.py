@@ -29,8 +29,7 @@ def _others(docs: DataFrame) -> list[str]:
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that the compression classifier scores below a half."""
-    labels = read(spark, base_dir, "labels").select("doc_id", "quality")
-    model = compression_quality.fit_quality(docs.join(labels, "doc_id"))
+    model = compression_quality.fit_quality(docs, read(spark, base_dir, "labels"))
     scored = compression_quality.score_quality(docs, model, carry=docs.columns)
     return scored.where("score >= 0.5").select("carried.*")
 

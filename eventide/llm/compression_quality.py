@@ -78,7 +78,8 @@ def _calibrate(features: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
 
 
 def fit_quality(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "quality",
@@ -86,28 +87,30 @@ def fit_quality(
     blocks_per_row: int = 8,
     dictionary_bytes: int = 1 << 16,
 ) -> QualityModel:
-    """Fit the classifier on a bounded sample of labelled rows (label 1: good, 0: bad).
+    """Fit the classifier on a bounded sample of labelled documents (label 1: good, 0: bad).
 
-    At most ``sample_rows`` rows of each label, taken by a hash of the id, send up to
-    ``blocks_per_row`` random blocks of ``BLOCK_BYTES`` bytes each to the driver. Dictionaries are
-    trained on two thirds of the rows, and the score is calibrated on the others. Rows without text or
-    label are left out. If a label has no rows, every score is the share of good rows, or a half.
+    At most ``sample_rows`` labels of each kind are taken, by a hash of the id, and their documents
+    send up to ``blocks_per_row`` random blocks of ``BLOCK_BYTES`` bytes each to the driver.
+    Dictionaries are trained on two thirds of the documents, and the score is calibrated on the others.
+    Rows without text or label are left out. If a label has no documents, every score is the share of
+    good ones, or a half.
     """
 
-    def pick(ids, texts, labels):
+    def pick(ids, texts, goods):
         blocks = []
         for i, t in zip(ids.to_pylist(), texts):
             own = _blocks(t.as_py())
             blocks.append(random.Random(i).sample(own, min(len(own), blocks_per_row)))
-        return {"id": ids, "blocks": blocks, "good": labels}
-
-    rows = labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isin(0, 1))
-    rows = rows.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("good"))
-    order = F.xxhash64("id")
-    sampled = [rows.where(F.col("good") == g).orderBy(order, "id").limit(sample_rows) for g in (0, 1)]
-    picked = [
-        map_columns(s, ["id", "text", "good"], pick, "id long, blocks array<binary>, good int").collect() for s in sampled
-    ]
+        return {"id": ids, "blocks": blocks, "good": goods}
+
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("good")).where("id is not null")
+    chosen = [known.where(F.col("good") == g).orderBy(F.xxhash64("id"), "id").limit(sample_rows) for g in (0, 1)]
+    # Twice ``sample_rows`` ids at most, so the documents are scanned once and not shuffled.
+    sample = with_carried(docs, id_col, text_col, None).join(F.broadcast(chosen[0].union(chosen[1])), "id")
+    sample = sample.where("text is not null")
+    rows = map_columns(sample, ["id", "text", "good"], pick, "id long, blocks array<binary>, good int").collect()
+    rows.sort(key=lambda r: r.id)
+    picked = [[r for r in rows if r.good == g] for g in (0, 1)]
     if not all(picked):
         n_bad, n_good = map(len, picked)
         share = (n_good + 1) / (n_good + n_bad + 2)

@@ -35,8 +35,8 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's chance of being good text; a third of the ids never serves for training."""
     docs = read(spark, base_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    labels = read(spark, base_dir, "labels").where(~held_out).select("doc_id", "quality")
-    model = compression_quality.fit_quality(docs.join(labels, "doc_id"))
+    labels = read(spark, base_dir, "labels").where(~held_out)
+    model = compression_quality.fit_quality(docs, labels)
     scored = compression_quality.score_quality(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import os
+import unicodedata
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
+import regex
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -16,46 +20,46 @@ from tokenizers import Tokenizer
 
 from eventide.llm.common import map_columns, saved
 
-#: White space that every pre-tokenizer of the word vocabulary drops, so that the chunks between can be
-#: encoded on their own and remembered.
-_GAPS = str.maketrans("\n\t", "  ")
-_REMEMBERED = 500_000
 #: Slots are searched by length and rank in one number; 2**40 pieces of one length fit.
 _RANK_BITS = 40
 
 
-def chunk_encoder(tokenizer_json: str) -> Callable[[str | None], bytes]:
+def _byte_of_symbol() -> dict[str, int]:
+    """The bytes behind the symbols of a byte-level vocabulary: printable Latin-1 characters stand for
+    their own byte, and the other bytes, in order, have the symbols from U+0100 on."""
+    own = [b for b in range(256) if chr(b).isprintable() and b != ord(" ")]
+    rest = [b for b in range(256) if b not in own]
+    return {chr(b): b for b in own} | {chr(256 + n): b for n, b in enumerate(rest)}
+
+
+def word_encoder(tokenizer_json: str) -> Callable[[str | None], bytes]:
     """A function from a text to its token ids as little-endian unsigned 32-bit numbers.
 
-    For tokenizers that drop white space. Each new chunk between blanks is encoded once; chunks of
-    ASCII letters with closing punctuation skip the normalizer, which only lower-cases them.
+    It takes the file of a lower-casing byte-level BPE tokenizer whose last piece of a word has its own
+    entries (``</w>``), and gives the ids that the tokenizers library gives, several times faster: the
+    words are merged by rank with a line feed, which no word holds, as the mark of their end. Texts
+    that spell out a special token go through the library itself.
     """
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    model = tokenizer.model
-    known: dict[str, bytes] = {"": b""}
-    parts: dict[str, list[int]] = {"": []}
-
-    def part(word: str) -> list[int]:
-        if word not in parts:
-            parts[word] = [t.id for t in model.tokenize(word)]
-        return parts[word]
+    spec = json.loads(tokenizer_json)
+    special = [t["content"] for t in spec["added_tokens"]]
+    byte_of = _byte_of_symbol()
+    ranks = {}
+    for piece, rank in spec["model"]["vocab"].items():
+        if piece not in special:
+            stem = piece.removesuffix("</w>")
+            ranks[bytes(byte_of[c] for c in stem) + b"\n" * (stem != piece)] = rank
+    merges = tiktoken.Encoding("words", pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={})
+    words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
 
     def encode(text: str | None) -> bytes:
-        if len(known) > _REMEMBERED:
-            known.clear()
-            parts.clear()
-            known[""], parts[""] = b"", []
-        chunks = (text or "").translate(_GAPS).split(" ")
-        rest = []
-        for c in {c for c in chunks if c not in known}:
-            core = c.rstrip(".,;:!?")
-            if core.isascii() and (core.isalpha() or not core):
-                known[c] = np.array(part(core.lower()) + part(c[len(core) :]), dtype="<u4").tobytes()
-            else:
-                rest.append(c)
-        for c, e in zip(rest, tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            known[c] = np.array(e.ids, dtype="<u4").tobytes()
-        return b"".join([known[c] for c in chunks])
+        text = text or ""
+        if any(s in text for s in special):
+            ids = Tokenizer.from_str(tokenizer_json).encode(text, add_special_tokens=False).ids
+        else:
+            # A capital sigma's lower case depends on its place in Python, but not in the tokenizer.
+            plain = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
+            ids = merges.encode_ordinary("".join([w + "\n" for w in words.findall(plain)]))
+        return np.array(ids, dtype="<u4").tobytes()
 
     return encode
 
@@ -82,7 +86,7 @@ def token_pieces(
 
     def cut(ids, texts):
         if not encoder:
-            encoder.append(chunk_encoder(shared.value))
+            encoder.append(word_encoder(shared.value))
         out = {id_col: [], "piece": [], "start": [], "length": [], "ids": []}
         for i, t in zip(ids.to_pylist(), texts):
             data = encoder[0](t.as_py()) + end
