@@ -63,3 +63,11 @@ def with_carried(docs: DataFrame, id_col: str, text_col: str, carry: list[str] |
     A struct keeps carried columns apart from an operator's own, whatever their names are."""
     extra = [F.struct(*[F.col(f"`{c}`") for c in carry]).alias("carried")] if carry else []
     return docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"), *extra)
+
+
+def hashed_sample(docs: DataFrame, picked: DataFrame, rows: int, id_col: str, text_col: str) -> DataFrame:
+    """The documents of at most ``rows`` rows of ``picked``, taken by a hash of ``id``, as ``(id, text)``
+    next to the other columns of ``picked``. The chosen ids are few enough to broadcast, so the
+    documents are scanned once and not shuffled; null texts are left out."""
+    chosen = picked.where("id is not null").orderBy(F.xxhash64("id"), "id").limit(rows)
+    return with_carried(docs, id_col, text_col, None).join(F.broadcast(chosen), "id").where("text is not null")

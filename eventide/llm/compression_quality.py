@@ -10,7 +10,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.common import map_columns, with_carried
+from eventide.llm.common import hashed_sample, map_columns, with_carried
 
 BLOCK_BYTES = 2000
 LEVEL = 3
@@ -103,12 +103,11 @@ def fit_quality(
             blocks.append(random.Random(i).sample(own, min(len(own), blocks_per_row)))
         return {"id": ids, "blocks": blocks, "good": goods}
 
-    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("good")).where("id is not null")
-    chosen = [known.where(F.col("good") == g).orderBy(F.xxhash64("id"), "id").limit(sample_rows) for g in (0, 1)]
-    # Twice ``sample_rows`` ids at most, so the documents are scanned once and not shuffled.
-    sample = with_carried(docs, id_col, text_col, None).join(F.broadcast(chosen[0].union(chosen[1])), "id")
-    sample = sample.where("text is not null")
-    rows = map_columns(sample, ["id", "text", "good"], pick, "id long, blocks array<binary>, good int").collect()
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("good"))
+    rows = []
+    for good in (0, 1):
+        sample = hashed_sample(docs, known.where(F.col("good") == good), sample_rows, id_col, text_col)
+        rows += map_columns(sample, ["id", "text", "good"], pick, "id long, blocks array<binary>, good int").collect()
     rows.sort(key=lambda r: r.id)
     picked = [[r for r in rows if r.good == g] for g in (0, 1)]
     if not all(picked):

@@ -9,9 +9,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import compression_quality, line_dedup, packing, passage_dedup, simhash
+from eventide.llm import (
+    compression_quality,
+    embedding_dedup,
+    language_id,
+    line_dedup,
+    packing,
+    passage_dedup,
+    quality_rules,
+    simhash,
+    subwords,
+    url_filter,
+)
 from eventide.llm.common import read
 
+#: Hosts and paths that crawls may or may not take; the longest rule that fits a URL decides.
+URL_RULES = {
+    "com/": url_filter.ALLOW,
+    "example.com/en/": url_filter.BLOCK,
+    "www.example.com/en/": url_filter.ALLOW,
+    "net/es/": url_filter.BLOCK,
+    "net/fr/": url_filter.BLOCK,
+}
+
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's SimHash and the smallest document id of its near-duplicate group."""
@@ -46,3 +66,33 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     pieces = packing.token_pieces(read(spark, base_dir, "documents"))
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack(pieces, ["doc_id", "piece"])
+
+
+def quality_rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's text measures and whether the rules of its language and source keep it."""
+    return quality_rules.apply_quality_rules(read(spark, base_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's predicted language; a quarter of the ids never serves for training."""
+    docs = read(spark, base_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language_id.fit_languages(docs.where(~held_out))
+    found = language_id.identify_languages(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def page_url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each page's URL may be taken, and the listed rule that says so, if one does."""
+    return url_filter.judge_urls(read(spark, base_dir, "pages"), URL_RULES)
+
+
+def subword_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's subword ids, and whether they decode to its text."""
+    return subwords.encode_pieces(read(spark, base_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding's links and group; the smallest id of each group is kept."""
+    found = embedding_dedup.near_duplicate_vectors(read(spark, base_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
