@@ -36,7 +36,7 @@ def units(text: str) -> tuple[list[str], list[tuple[int, int]]]:
 def unit_digest(words: list[str]) -> bytes:
     """A digest of the words without case, spacing and ASCII punctuation."""
     plain = " ".join(words).lower().encode("utf-8", "surrogatepass").translate(None, _PUNCTUATION)
-    return xxhash.xxh3_128_digest(plain)
+    return xxhash.xxh3_128_digest(b" ".join(plain.split()))
 
 
 def repeated_spans(text: str, repeated: set[int], min_unit_words: int, min_words: int) -> list[tuple[int, int]]:
