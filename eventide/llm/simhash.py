@@ -102,4 +102,6 @@ def near_duplicates(
     distinct = prints.groupBy("fp").agg(F.min("id").alias("node"))
     groups = connected_components(linked_fingerprints(distinct, max_bits), "a", "b")
     labels = distinct.join(groups, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
+    # A saved table is shuffled for the join like the documents, so Spark can split a very common fingerprint.
+    labels = saved(labels, "labels")
     return prints.join(labels, "fp").select(F.col("id").alias(id_col), "fp", "component_id")
