@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.session import saved_table
+
 BLOCK = "_blk"
 # Block label of a key that is kept whole.
 WHOLE = -(1 << 62)
@@ -24,8 +26,11 @@ WHOLE = -(1 << 62)
 # A key with more rows than this is cut into blocks. The cut itself is bounded by the split expression
 # (for example a range of 2**20 arrival offsets, or one minute of event time).
 DEFAULT_HOT_ROWS = 1 << 20
-# At most this many heavy keys are listed in the plan; beyond it every key is cut.
-DEFAULT_MAX_HOT = 1000
+# The table of heavy keys is broadcast up to this many rows and joined by a shuffle beyond it.
+BROADCAST_KEYS = 1_000_000
+# A heavy key's block span follows from the range that holds this share of its rows, so that a few stray
+# order values do not widen it.
+INNER_SHARE = (0.01, 0.99)
 
 
 @dataclass(frozen=True)
@@ -46,7 +51,6 @@ def keyed_blocks(
     split: Column,
     dedup_on: str | None = None,
     hot_rows: int | None = DEFAULT_HOT_ROWS,
-    max_hot: int = DEFAULT_MAX_HOT,
     cluster: bool = True,
     order: Column | None = None,
 ) -> KeyedBlocks:
@@ -54,17 +58,17 @@ def keyed_blocks(
 
     ``split`` must be non-decreasing along the order the caller scans in, such as
     ``floor(seq / 2**20)`` or ``floor(ts / 60000)``. ``hot_rows=None`` keeps every key whole and
-    ``hot_rows=0`` cuts every key. The heavy-key list is found by one aggregate and collected only up
-    to ``max_hot`` entries; with more heavy keys than that, every key is cut.
+    ``hot_rows=0`` cuts every key. Otherwise one aggregate finds the keys with more rows than that, and
+    only those are cut, however many they are.
 
     ``dedup_on`` names a column whose equal values mark identical copies of one row (such as a
     redelivered ``seq``); copies fall into the same (key, block), so they are dropped after the one
     shuffle.
     ``cluster=False`` only labels the blocks, for callers that copy rows across blocks first.
 
-    With ``order`` (the numeric value ``split`` is derived from), each listed heavy key gets its own
-    block span, ``(max - min + 1) * hot_rows / rows`` of that key, so its blocks hold about
-    ``hot_rows`` rows however thinly the key is spread over the table; ``split`` serves the other cases.
+    With ``order`` (the numeric value ``split`` is derived from), each heavy key gets its own block span,
+    so that its blocks hold about ``hot_rows`` rows however thinly it is spread over the table. The span
+    comes from the range of the key's middle rows; stray values far outside it form small blocks.
     """
     if df.isStreaming:
         raise ValueError("ordered scans run on bounded input; eventide.streaming holds the streaming forms")
@@ -75,30 +79,22 @@ def keyed_blocks(
     else:
         stats = [F.count(F.lit(1)).alias("_n")]
         if order is not None:
-            stats += [F.min(order).alias("_lo"), F.max(order).alias("_hi")]
-        heavy = (
-            df.where(F.col(key).isNotNull())
-            .groupBy(key)
-            .agg(*stats)
-            .where(F.col("_n") > hot_rows)
-            .limit(max_hot + 1)
-            .collect()
-        )
-        if len(heavy) > max_hot:
-            blk, cut = split, True
-        elif heavy and order is not None:
-            spans = []
-            for r in heavy:
-                width = 1.0 if r["_lo"] is None else float(r["_hi"]) - float(r["_lo"]) + 1.0
-                spans += [F.lit(r[key]), F.lit(max(1.0, width * hot_rows / r["_n"]))]
-            span = F.element_at(F.create_map(*spans), F.col(key))
-            blk = F.when(span.isNotNull(), F.floor(order / span)).otherwise(F.lit(WHOLE))
-            cut = True
-        elif heavy:
-            blk, cut = F.when(F.col(key).isin([r[key] for r in heavy]), split).otherwise(F.lit(WHOLE)), True
-        else:
-            blk, cut = F.lit(WHOLE), False
-    out = df.withColumn(BLOCK, blk.cast("long"))
+            stats.append(F.percentile_approx(order, list(INNER_SHARE), F.lit(1000)).alias("_inner"))
+        heavy = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hot")).agg(*stats).where(F.col("_n") > hot_rows)
+        heavy = saved_table(heavy)
+        found = heavy.count()
+        cut = found > 0
+        blk = F.lit(WHOLE)
+        if cut:
+            if order is None:
+                own = split
+            else:
+                share = INNER_SHARE[1] - INNER_SHARE[0]
+                width = F.coalesce((F.col("_inner")[1] - F.col("_inner")[0]) / share, F.lit(0.0)) + 1
+                own = F.floor(order / F.greatest(F.lit(1.0), width * hot_rows / F.col("_n")))
+            df = df.join(F.broadcast(heavy) if found <= BROADCAST_KEYS else heavy, F.col(key) == F.col("_hot"), "left")
+            blk = F.when(F.col("_hot").isNotNull(), own).otherwise(blk)
+    out = df.withColumn(BLOCK, blk.cast("long")).drop("_hot", "_n", "_inner")
     if not cluster:
         return KeyedBlocks(out, key, cut)
     # A constant block label is folded away by the optimizer; partitioning on the key alone then keeps

@@ -136,8 +136,11 @@ def payment_daily_summary(spark: SparkSession, base: str) -> DataFrame:
     audit = M.payment_audit(_table(spark, base, "order_events"), limit_s=900)
     receipt_ids = _table(spark, base, "receipts").select(F.col("tx_id").alias("_rid")).distinct()
     day = M.utc_day(F.when(F.col("outcome") == "no_create", F.col("pay_ts")).otherwise(F.col("create_ts")))
-    matched = (F.col("_tx_id") == F.col("_rid")) & (F.col("_tx_id") != "")
-    joined = audit.join(receipt_ids, matched, "left")
+    # Orders without a payment would all share one join key; their order ids, which no receipt holds,
+    # spread them instead.
+    unpaid = F.coalesce(F.col("_tx_id"), F.lit("")) == ""
+    key = F.when(unpaid, F.concat(F.lit("order "), F.col("order_id").cast("string"))).otherwise(F.col("_tx_id"))
+    joined = audit.withColumn("_key", key).join(receipt_ids, F.col("_key") == F.col("_rid"), "left")
     return joined.groupBy(day.alias("day"), "outcome").agg(
         F.count(F.lit(1)).alias("orders"), F.count("_rid").alias("with_receipt")
     )

@@ -330,7 +330,7 @@ SELECT seq, id, make_timestamp(ts * 1000) AS t, vc FROM r"""
 
 
 EVENT_TIME_DDL = """CREATE OR REPLACE TEMPORARY VIEW {name} AS
-SELECT seq, id, vc, timestamp_seconds(ts div 1000) AS t FROM {source}"""
+SELECT seq, id, vc, timestamp_seconds(floor(ts / 1000)) AS t FROM {source}"""
 
 
 def event_time_computed(spark: SparkSession, base: str) -> DataFrame:
@@ -338,10 +338,11 @@ def event_time_computed(spark: SparkSession, base: str) -> DataFrame:
 
     The table is a SQL view over the readings; streams add a 5 s watermark on ``t``.
     """
-    readings(spark, base).distinct().createOrReplaceTempView("readings_raw")
+    readings(spark, base).createOrReplaceTempView("readings_raw")
     spark.sql(EVENT_TIME_DDL.format(name="readings_timed", source="readings_raw"))
     t = spark.table("readings_timed")
-    return t.withWatermark("t", "5 seconds") if t.isStreaming else t
+    # The watermark comes first: it bounds the state that a stream's de-duplication keeps.
+    return (t.withWatermark("t", "5 seconds") if t.isStreaming else t).distinct()
 
 
 EVENT_TIME_COMPUTED_SQL = f"""{_DISTINCT}

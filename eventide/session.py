@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -60,14 +61,16 @@ def use_utc(spark: SparkSession) -> None:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster that setting names a shared file system and is used as it is. Only when it is unset,
-    as in a local run, a fresh folder is created for this session.
+    On a cluster that setting must name a shared file system, which is used as it is. Only a local run
+    without it gets a fresh folder for its session.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir() or configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="eventide-ckpt-", dir=os.environ.get("TMPDIR", "/tmp"))
     spark.sparkContext.setCheckpointDir(local)
     try:
@@ -76,3 +79,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         # Some sessions refuse core settings at run time; the context's folder is what counts.
         pass
     return spark.sparkContext.getCheckpointDir() or local
+
+
+def saved_table(df: DataFrame) -> DataFrame:
+    """Write a small intermediate table under the shared checkpoint folder and read it back, so that it is
+    computed once and its size is known to the planner."""
+    path = f"{ensure_checkpoint_dir(df.sparkSession).rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A base-10 integer: digits with an optional leading minus, nothing else.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+# A base-10 integer: digits with an optional leading minus, nothing else, not even a line break.
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 SENSOR_SCHEMA = "id string, ts long, vc int"
 BEHAVIOR_SCHEMA = "user_id long, item_id long, category_id int, behavior string, ts long"

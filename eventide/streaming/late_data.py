@@ -25,10 +25,6 @@ def window_counts(readings: DataFrame, size_ms: int, bound_ms: int, lateness_ms:
 
 def _mark_before(spark, marks_dir: str, batch_id: int):
     """The high-water mark stored by the batches before ``batch_id`` (None before the first)."""
-    import os
-
-    if not os.path.isdir(marks_dir) and "://" not in marks_dir:
-        return None
     try:
         return spark.read.parquet(marks_dir).where(F.col("batch") < batch_id).agg(F.max("mark")).first()[0]
     except Exception as exc:
