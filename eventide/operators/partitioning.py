@@ -8,7 +8,7 @@ to exactly that partition, so no per-row Python is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -23,49 +23,31 @@ def at_random(df: DataFrame, partitions: int, seed: int = 42) -> DataFrame:
     return df.repartition(partitions, F.xxhash64(*[F.col(c) for c in df.columns], F.lit(seed)))
 
 
-def _placing_values(spark: SparkSession, partitions: int) -> Column:
-    """An array whose element p is an integer that hash partitioning sends to partition p.
+def _to_partition(df: DataFrame, target: Column, partitions: int) -> DataFrame:
+    """Send each row to the partition numbered ``target``.
 
-    Spark places a row in ``pmod(murmur3(value), n)``; the smallest such integer per partition is
-    found with Spark's own hash over a small range (a table of n rows).
+    Spark places a row in ``pmod(murmur3(value), n)``. The smallest value that lands in each partition is
+    found with Spark's own hash over a small range, and joined to the rows from a table of n rows.
     """
-    probe = spark.range(0, 64 * partitions + 64).select(
-        F.col("id"), F.pmod(F.hash(F.col("id")), F.lit(partitions)).alias("p")
-    )
-    firsts = probe.groupBy("p").agg(F.min("id").alias("v")).collect()
-    table = {r.p: r.v for r in firsts}
-    if len(table) < partitions:
-        raise RuntimeError("could not find a placing value for every partition")
-    # The probe hashed 64-bit values, so the placing values must stay 64-bit.
-    return F.array(*[F.lit(table[p]).cast("long") for p in range(partitions)])
-
-
-def _to_partition(df: DataFrame, target: Column, partitions: int) -> DataFrame:
-    spark = df.sparkSession
-    placing = _placing_values(spark, partitions)
-    return df.repartition(partitions, F.element_at(placing, (target + 1).cast("int"))).drop("_target")
+    probe = df.sparkSession.range(0, 64 * partitions + 64)
+    places = probe.groupBy(F.pmod(F.hash("id"), F.lit(partitions)).cast("long").alias("_target")).agg(F.min("id").alias("_place"))
+    placed = df.withColumn("_target", target.cast("long")).join(F.broadcast(places), "_target", "left")
+    return placed.repartition(partitions, "_place").drop("_target", "_place")
 
 
 def round_robin(df: DataFrame, partitions: int) -> DataFrame:
     """Rows dealt round-robin so partition sizes differ by at most one.
 
-    Each row's global position is its input partition's offset (a prefix over per-partition counts, a
-    table of one row per input partition) plus its place within the partition.
+    Each row's global position is its input partition's offset (a running sum over a table of one row per
+    input partition) plus its place within the partition.
     """
-    spark = df.sparkSession
     tagged = df.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    counts = sorted((r._pid, r.n) for r in tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, total = {}, 0
-    for pid, n in counts:
-        offsets[pid] = total
-        total += n
-    offset = F.element_at(
-        F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))]), F.col("_pid")
-    ) if offsets else F.lit(0)
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    position = offset + local
-    out = tagged.withColumn("_target", F.pmod(position, F.lit(partitions)))
-    return _to_partition(out, F.col("_target"), partitions).drop("_pid", "_mid")
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    position = F.col("_offset") + F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    out = tagged.join(F.broadcast(offsets), "_pid")
+    return _to_partition(out, F.pmod(position, F.lit(partitions)), partitions).drop("_pid", "_mid", "_offset")
 
 
 def rescale(df: DataFrame, partitions: int) -> DataFrame:
@@ -80,4 +62,4 @@ def rescale(df: DataFrame, partitions: int) -> DataFrame:
 def copies(df: DataFrame, partitions: int, copy: str = "copy") -> DataFrame:
     """Every one of ``partitions`` partitions receives a full copy of the rows, tagged ``copy``."""
     out = df.select(F.explode(F.sequence(F.lit(0), F.lit(partitions - 1))).alias(copy), *df.columns)
-    return _to_partition(out.withColumn("_target", F.col(copy)), F.col("_target"), partitions)
+    return _to_partition(out, F.col(copy), partitions)

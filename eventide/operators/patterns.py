@@ -54,6 +54,16 @@ def _matches(key: str, seqs: list[Column], first_ts: Column, last_ts: Column) ->
     return [F.col(key), F.array(*seqs).alias("seqs"), first_ts.alias("first_ts"), last_ts.alias("last_ts")]
 
 
+def _each_match(rows: DataFrame, key: str, found: list[tuple[Column, list[Column], Column, Column]]) -> DataFrame:
+    """One output row per candidate ``(condition, seqs, first_ts, last_ts)`` that holds on a row, so that
+    several lengths of a pattern share one pass over the rows."""
+    matches = [
+        F.when(ok, F.struct(F.array(*seqs).alias("seqs"), first.alias("first_ts"), last.alias("last_ts")))
+        for ok, seqs, first, last in found
+    ]
+    return rows.select(key, F.inline(F.filter(F.array(*matches), lambda m: m.isNotNull())))
+
+
 def _is(cond: Column) -> Column:
     return F.coalesce(cond, F.lit(False))
 
@@ -107,7 +117,7 @@ def run_of(r: Rows, cond: Column, lengths: list[int], within: int | None = None)
     k = max(lengths) - 1
     sub = r.only(cond)
     nb = neighbors(sub, r.order, [r.seq, r.ts], k=k, direction="next", prefix="_n") if k else sub.df
-    parts = []
+    found = []
     for n in lengths:
         last = F.col(f"_n{n - 1}") if n > 1 else None
         seqs = [F.col(r.seq)] + [F.col(f"_n{i}")[r.seq] for i in range(1, n)]
@@ -115,11 +125,8 @@ def run_of(r: Rows, cond: Column, lengths: list[int], within: int | None = None)
         ok = last.isNotNull() if last is not None else F.lit(True)
         if within is not None:
             ok = ok & (last_ts - F.col(r.ts) < within)
-        parts.append(nb.where(ok).select(*_matches(r.key, seqs, F.col(r.ts), last_ts)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        found.append((ok, seqs, F.col(r.ts), last_ts))
+    return _each_match(nb, r.key, found)
 
 
 def adjacent_run(r: Rows, cond: Column, n: int = 2) -> DataFrame:
@@ -223,7 +230,7 @@ def greedy_loop_then_next(r: Rows, loop: Column, end: Column, lo: int = 2, hi: i
     full = neighbors(r.kb.with_df(rows), r.order, [r.seq, r.ts, "_lp", "_en"], k=1, direction="next", prefix="_f")
     sub = r.kb.with_df(full.where("_lp"))
     nb = neighbors(sub, r.order, [r.seq, r.ts, "_f1"], k=hi - 1, direction="next", prefix="_n")
-    parts = []
+    found = []
     for n in range(lo, hi + 1):
         last = F.col(f"_n{n - 1}")
         after = last["_f1"]
@@ -231,11 +238,8 @@ def greedy_loop_then_next(r: Rows, loop: Column, end: Column, lo: int = 2, hi: i
         if n < hi:
             ok = ok & ~F.coalesce(after["_lp"], F.lit(False))
         seqs = [F.col(r.seq)] + [F.col(f"_n{i}")[r.seq] for i in range(1, n)] + [after[r.seq]]
-        parts.append(nb.where(ok).select(*_matches(r.key, seqs, F.col(r.ts), after[r.ts])))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        found.append((ok, seqs, F.col(r.ts), after[r.ts]))
+    return _each_match(nb, r.key, found)
 
 
 def optional_pair_then_any(r: Rows, loop: Column, end: Column, within: int) -> DataFrame:

@@ -8,9 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from eventide.operators.sequence import BLOCK, DEFAULT_HOT_ROWS, KeyedBlocks, keyed_blocks, running, scan_groups
+from eventide.operators.sequence import BLOCK, DEFAULT_HOT_ROWS, KeyedBlocks, keyed_blocks, running
 
 # Arrival offsets per block when a heavy key is cut.
 DEFAULT_BLOCK_ROWS = 1 << 20
@@ -131,55 +130,41 @@ def top_n_per_key(df: DataFrame, n: int = 2, key="id", value="vc") -> DataFrame:
     )
 
 
-def _top_scan(k: int, value: str, keep: list[str]):
-    """Ordered scan keeping the k largest values seen so far, over one group's rows."""
+def _with_running_top(df: DataFrame, group: list[str], order: list[str], value: str, n: int) -> DataFrame:
+    """Add ``_top``: the n largest of the group's values so far, descending, duplicates kept.
 
-    def scan(g: dict) -> dict:
-        out = {c: list(g[c]) for c in keep}
-        tops = []
-        top: list[int] = []
-        for v in g[value]:
-            top.append(int(v))
-            top.sort(reverse=True)
-            del top[k:]
-            tops.append(list(top))
-        out["_top"] = tops
-        return out
-
-    return scan
+    Place 1 is the running maximum of the values. Each further place is the running maximum of what the
+    place above it gives up: the smaller of its old value and the value that reached it.
+    """
+    w = Window.partitionBy(*group).orderBy(*order)
+    df = df.withColumn("_in0", F.col(value))
+    for i in range(n):
+        reached = F.col(f"_in{i}")
+        df = df.withColumn(f"_p{i}", F.max(reached).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        held = F.lag(f"_p{i}").over(w)
+        df = df.withColumn("_held", held)
+        given_up = F.when(F.col("_held").isNotNull() & reached.isNotNull(), F.least("_held", reached))
+        df = df.withColumn(f"_in{i + 1}", given_up)
+    top = F.filter(F.array(*[F.col(f"_p{i}") for i in range(n)]), lambda v: v.isNotNull())
+    return df.withColumn("_top", top).drop("_held", f"_in{n}", *[c for i in range(n) for c in (f"_p{i}", f"_in{i}")])
 
 
 def top_n_running(df: DataFrame, n: int = 3, key="id", value="vc", seq="seq", **blocking) -> DataFrame:
     """After each row, the key's n largest values so far, descending, duplicates kept.
 
-    Each (key, block) is scanned in arrival order inside sorted partition scans holding n values. For a
-    key cut into blocks, the top-n of every earlier block is merged in: the block tops are themselves
-    scanned in block order, and the carry is merged into each row's list with built-ins.
+    For a key cut into blocks, each row's list is merged with the n largest values of the key's earlier
+    blocks, which a second, much smaller pass over the blocks' own lists finds.
     """
-    rows = df.where(F.col(value).isNotNull())
-    kb = arrival_blocks(rows, key, seq, **blocking)
-    base = kb.df.select(key, BLOCK, F.col(seq).alias("_o"), seq, value)
-    keep = [key, BLOCK, "_o", seq]
-    schema = T.StructType(
-        [base.schema[c] for c in keep] + [T.StructField("_top", T.ArrayType(T.IntegerType()))]
-    )
-    local = scan_groups(base, [key, BLOCK], ["_o"], _top_scan(n, value, keep), schema, cluster=False)
+    kb = arrival_blocks(df.where(F.col(value).isNotNull()), key, seq, **blocking)
+    local = _with_running_top(kb.df.select(key, BLOCK, seq, value), [key, BLOCK], [seq], value, n)
     if not kb.split:
         return local.select(seq, key, F.col("_top").alias(f"top{n}"))
-    # Top-n of each whole block, then a running top-n over the blocks before it.
-    block_top = local.groupBy(key, BLOCK).agg(F.max_by("_top", "_o").alias("_bt"))
-    exploded = block_top.select(key, BLOCK, F.explode("_bt").alias(value)).withColumn("_o", F.col(BLOCK))
-    ckeep = [key, BLOCK, "_o"]
-    carry_schema = T.StructType([exploded.schema[c] for c in ckeep] + [T.StructField("_top", T.ArrayType(T.IntegerType()))])
-    carry = (
-        scan_groups(exploded, [key], ["_o"], _top_scan(n, value, ckeep), carry_schema)
-        .groupBy(key, BLOCK)
-        .agg(F.max("_top").alias("_upto"))
-    )
-    wb = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(-1, -1)
-    carry = carry.select(key, BLOCK, F.first("_upto").over(wb).alias("_carry"))
-    merged = local.join(carry, [key, BLOCK], "left").withColumn(
-        "_top",
-        F.slice(F.sort_array(F.concat(F.col("_top"), F.coalesce(F.col("_carry"), F.array().cast("array<int>"))), asc=False), 1, n),
+    block_top = local.groupBy(key, BLOCK).agg(F.max_by("_top", seq).alias("_bt"))
+    values = block_top.select(key, BLOCK, F.posexplode("_bt").alias("_pos", value))
+    upto = _with_running_top(values, [key], [BLOCK, "_pos"], value, n).groupBy(key, BLOCK).agg(
+        F.max_by("_top", "_pos").alias("_upto")
     )
-    return merged.select(seq, key, F.col("_top").alias(f"top{n}"))
+    carry = upto.select(key, BLOCK, F.lag("_upto").over(Window.partitionBy(key).orderBy(BLOCK)).alias("_carry"))
+    both = F.concat(F.col("_top"), F.coalesce(F.col("_carry"), F.array().cast("array<int>")))
+    top = F.slice(F.sort_array(both, asc=False), 1, n)
+    return local.join(carry, [key, BLOCK], "left").select(seq, key, top.alias(f"top{n}"))

@@ -4,8 +4,8 @@
 soon as both are known. An order that has only a create (or only a pay) when its event-time timer
 runs out is reported as unpaid (or as paid with no create). The timer runs ``decide_after_s`` after
 the event, judged by the watermark, so an idle order still gets its outcome once later events move
-the watermark on. After the outcome, a marker stays in state until a later timer, so replays and late
-copies do not report the order twice.
+the watermark on. The order stays in state for ``correct_for_s`` more: an event that arrives in that
+time and changes the outcome gives a new row, which replaces the order's earlier one.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 AUDIT_SCHEMA = "order_id long, outcome string, create_ts long, pay_ts long, delay_s long"
-STATE_SCHEMA = "create_ts long, create_seq long, pay_ts long, pay_seq long, done boolean"
+STATE_SCHEMA = "create_ts long, create_seq long, pay_ts long, pay_seq long, reported string"
 
 
 def _earlier(a, b):
@@ -29,53 +29,60 @@ def _earlier(a, b):
     return a if (a[0], a[1]) <= (b[0], b[1]) else b
 
 
-def _audit_step(limit_s: int, decide_after_s: int):
-    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        order_id = int(key[0])
+def _outcome(create_ts: int | None, pay_ts: int | None, limit_s: int) -> str:
+    if create_ts is None:
+        return "no_create"
+    if pay_ts is None:
+        return "unpaid"
+    return "paid" if pay_ts - create_ts <= limit_s else "paid_late"
 
-        def row(outcome, c, p):
-            delay = p - c if c is not None and p is not None else None
-            return pd.DataFrame([{"order_id": order_id, "outcome": outcome, "create_ts": c, "pay_ts": p, "delay_s": delay}])
 
-        if state.hasTimedOut:
-            c_ts, _, p_ts, _, done = state.get
-            state.remove()
-            if not done:
-                yield row("unpaid" if c_ts is not None else "no_create", c_ts, p_ts)
-            return
-        c, p, done = (None, None), (None, None), False
+def _audit_step(limit_s: int, decide_after_s: int, correct_for_s: int):
+    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        c, p, reported = (None, None), (None, None), None
         if state.exists:
-            c_ts, c_seq, p_ts, p_seq, done = state.get
+            c_ts, c_seq, p_ts, p_seq, reported = state.get
             c, p = (c_ts, c_seq), (p_ts, p_seq)
-        latest = None
-        for pdf in batches:
-            for ts, seq, kind in zip(pdf["ts"], pdf["seq"], pdf["event_type"]):
-                ts, seq = int(ts), int(seq)
-                latest = ts if latest is None else max(latest, ts)
-                if kind == "create":
-                    c = _earlier(c, (ts, seq))
-                elif kind == "pay":
-                    p = _earlier(p, (ts, seq))
-        if not done and c[0] is not None and p[0] is not None:
-            done = True
-            yield row("paid" if p[0] - c[0] <= limit_s else "paid_late", c[0], p[0])
-        state.update((c[0], c[1], p[0], p[1], done))
+        if state.hasTimedOut and reported is not None:
+            state.remove()
+            return
+        before = (c[0], p[0], reported)
+        if not state.hasTimedOut:
+            for pdf in batches:
+                for ts, seq, kind in zip(pdf["ts"], pdf["seq"], pdf["event_type"]):
+                    if kind == "create":
+                        c = _earlier(c, (int(ts), int(seq)))
+                    elif kind == "pay":
+                        p = _earlier(p, (int(ts), int(seq)))
+        if c[0] is None and p[0] is None:
+            return
+        outcome = _outcome(c[0], p[0], limit_s)
+        decided = state.hasTimedOut or reported is not None or (c[0] is not None and p[0] is not None)
+        if decided and (c[0], p[0], outcome) != before:
+            delay = p[0] - c[0] if c[0] is not None and p[0] is not None else None
+            yield pd.DataFrame(
+                [{"order_id": int(key[0]), "outcome": outcome, "create_ts": c[0], "pay_ts": p[0], "delay_s": delay}]
+            )
+        state.update((*c, *p, outcome if decided else None))
         anchor = c[0] if c[0] is not None else p[0]
-        deadline_ms = (anchor + decide_after_s) * 1000
-        watermark = state.getCurrentWatermarkMs()
-        state.setTimeoutTimestamp(max(deadline_ms, watermark + 1))
+        deadline = anchor + decide_after_s + (correct_for_s if decided else 0)
+        state.setTimeoutTimestamp(max(deadline * 1000, state.getCurrentWatermarkMs() + 1))
 
     return step
 
 
 def audit_orders(
-    orders: DataFrame, limit_s: int = 900, decide_after_s: int = 1200, out_of_order_s: int = 60
+    orders: DataFrame, limit_s: int = 900, decide_after_s: int = 1200, out_of_order_s: int = 60,
+    correct_for_s: int = 7 * 86400,
 ) -> DataFrame:
-    """One outcome per order on a stream: ``paid``, ``paid_late``, ``unpaid`` or ``no_create``."""
+    """The outcome of every order on a stream: ``paid``, ``paid_late``, ``unpaid`` or ``no_create``.
+
+    An order's latest row holds: one reported as unpaid and paid afterwards is reported again as
+    ``paid_late``, up to ``correct_for_s`` after the first decision was due."""
     events = orders.select("order_id", "event_type", "seq", "ts").withColumn("_t", F.timestamp_seconds("ts"))
     events = events.withWatermark("_t", f"{out_of_order_s} seconds")
     return events.groupBy("order_id").applyInPandasWithState(
-        _audit_step(limit_s, decide_after_s),
+        _audit_step(limit_s, decide_after_s, correct_for_s),
         AUDIT_SCHEMA,
         STATE_SCHEMA,
         "append",
@@ -83,71 +90,95 @@ def audit_orders(
     )
 
 
+MATCH_SCHEMA = (
+    "tx_id string, status string, pay_seq long, order_id long, pay_ts long, "
+    "receipt_seq long, pay_channel string, receipt_ts long"
+)
+_WAITING = "array<struct<seq:long,ts:long,order_id:long,pay_channel:string>>"
+
+
+def _match_step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Pair the oldest waiting payment with the oldest waiting receipt until one side runs out."""
+    waiting = [list(map(tuple, side or [])) for side in state.get] if state.exists else [[], []]
+    for pdf in batches:
+        for is_receipt, seq, ts, order, channel in zip(
+            pdf["is_receipt"], pdf["seq"], pdf["ts"], pdf["order_id"], pdf["pay_channel"]
+        ):
+            order = None if pd.isna(order) else int(order)
+            waiting[int(is_receipt)].append((int(seq), int(ts), order, None if pd.isna(channel) else channel))
+    pays, receipts = map(sorted, waiting)
+    n = min(len(pays), len(receipts))
+    if n:
+        rows = [(key[0], "matched", p[0], p[2], p[1], r[0], r[3], r[1]) for p, r in zip(pays[:n], receipts[:n])]
+        yield pd.DataFrame(rows, columns=[c.split()[0] for c in MATCH_SCHEMA.split(", ")])
+    if len(pays) == len(receipts):
+        if state.exists:
+            state.remove()
+    else:
+        names = ("seq", "ts", "order_id", "pay_channel")
+        state.update(tuple([dict(zip(names, w)) for w in side[n:]] for side in (pays, receipts)))
+
+
 def reconcile_streams(payments: DataFrame, receipts: DataFrame, key: str = "tx_id", seq: str = "seq") -> DataFrame:
     """Match payment and receipt streams on ``tx_id`` with no time bound.
 
-    A stream-stream inner join keeps every row that has no partner yet in its state store until the
-    partner arrives, whichever side comes first. Redelivered copies are dropped per stream first. An
-    id that occurs once on each side gives the same pair as the batch reconciliation; rows still
-    waiting stay in state (the unmatched outputs need the batch job, which sees both sides whole).
+    Each id keeps the rows that have no partner yet in state, whichever side comes first. The k-th payment
+    of an id pairs with its k-th receipt, in arrival order. Redelivered copies are dropped per stream
+    first. Rows still waiting stay in state; the batch job, which sees both sides whole, reports them.
     """
-    pays = payments.dropDuplicates([seq]).select(
-        key, F.col(seq).alias("pay_seq"), "order_id", F.col("ts").alias("pay_ts")
-    )
-    recs = receipts.dropDuplicates([seq]).select(
-        F.col(key).alias("_rk"), F.col(seq).alias("receipt_seq"), "pay_channel", F.col("ts").alias("receipt_ts")
+
+    def side(df: DataFrame, is_receipt: bool, order_id, pay_channel) -> DataFrame:
+        return df.where(F.col(key).isNotNull()).dropDuplicates([seq]).select(
+            F.col(key).alias("tx_id"), F.lit(is_receipt).alias("is_receipt"), F.col(seq).alias("seq"), "ts",
+            order_id.cast("long").alias("order_id"), pay_channel.cast("string").alias("pay_channel"),
+        )
+
+    both = side(payments, False, F.col("order_id"), F.lit(None)).union(
+        side(receipts, True, F.lit(None), F.col("pay_channel"))
     )
-    joined = pays.join(recs, F.col(key) == F.col("_rk"), "inner")
-    return joined.select(
-        key, F.lit("matched").alias("status"), "pay_seq", "order_id", "pay_ts", "receipt_seq", "pay_channel", "receipt_ts"
+    return both.groupBy("tx_id").applyInPandasWithState(
+        _match_step, MATCH_SCHEMA, f"pays {_WAITING}, receipts {_WAITING}", "append", GroupStateTimeout.NoTimeout
     )
 
 
 PAIR_SCHEMA = "user_id long, first_seq long, second_seq long, first_ts long, second_ts long"
-PAIR_STATE_SCHEMA = "pending array<struct<ts:long,seq:long,fail:boolean>>, last_ts long, last_seq long, last_fail boolean"
+PAIR_STATE_SCHEMA = "recent array<struct<ts:long,seq:long,fail:boolean>>"
 
 
 def _pair_step(max_gap_s: int):
     def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        user = int(key[0])
-        pending, last = [], None
-        if state.exists:
-            stored, l_ts, l_seq, l_fail = state.get
-            pending = [(int(r["ts"]), int(r["seq"]), bool(r["fail"])) for r in (stored or [])]
-            last = (l_ts, l_seq, l_fail) if l_ts is not None else None
+        recent = {(int(r["ts"]), int(r["seq"]), bool(r["fail"])) for r in state.get[0]} if state.exists else set()
+        new = set()
         if not state.hasTimedOut:
             for pdf in batches:
-                pending += [(int(t), int(s), k == "fail") for t, s, k in zip(pdf["ts"], pdf["seq"], pdf["event_type"])]
-        pending = sorted(set(pending))
+                new |= {(int(t), int(s), k == "fail") for t, s, k in zip(pdf["ts"], pdf["seq"], pdf["event_type"])}
+        new -= recent
+        rows = sorted(recent | new)
+        pairs = [
+            (int(key[0]), a[1], b[1], a[0], b[0])
+            for a, b in zip(rows, rows[1:])
+            if a[2] and b[2] and b[0] - a[0] <= max_gap_s and (a in new or b in new)
+        ]
+        if pairs:
+            yield pd.DataFrame(pairs, columns=["user_id", "first_seq", "second_seq", "first_ts", "second_ts"])
+        # No row older than the watermark arrives any more, so rows further back than the gap can go.
         watermark = state.getCurrentWatermarkMs()
-        # Rows the watermark has passed can no longer be preceded by a late row: release them in order.
-        ready = [r for r in pending if r[0] * 1000 < watermark]
-        pending = [r for r in pending if r[0] * 1000 >= watermark]
-        out = []
-        for row in ready:
-            if last is not None and last[2] and row[2] and row[0] - last[0] <= max_gap_s:
-                out.append({"user_id": user, "first_seq": last[1], "second_seq": row[1], "first_ts": last[0], "second_ts": row[0]})
-            last = row
-        if out:
-            yield pd.DataFrame(out)
-        stored = [{"ts": t, "seq": s, "fail": f} for t, s, f in pending]
-        lt, ls, lf = last if last is not None else (None, None, None)
-        state.update((stored, lt, ls, lf))
-        if pending:
-            state.setTimeoutTimestamp(max(pending[0][0] * 1000 + 1, watermark + 1))
-        else:
-            state.setTimeoutTimestamp(watermark + 24 * 3600 * 1000)
+        rows = [r for r in rows if (r[0] + max_gap_s + 1) * 1000 > watermark]
+        if rows:
+            state.update(([{"ts": t, "seq": s, "fail": f} for t, s, f in rows],))
+            state.setTimeoutTimestamp((rows[-1][0] + max_gap_s + 1) * 1000)
+        elif state.exists:
+            state.remove()
 
     return step
 
 
 def fail_pair_alerts(logins: DataFrame, max_gap_s: int = 2, out_of_order_s: int = 3600) -> DataFrame:
-    """Failed-login pairs on a stream, emitted once the watermark shows that no earlier row can still
-    arrive between the two failures.
+    """Failed-login pairs on a stream, each emitted in the micro-batch that brings its second failure.
 
-    Rows wait in per-user state until the watermark (``out_of_order_s`` behind the latest time) passes
-    them, and are then compared in event order, so the alerts equal the batch ones for rows that are
-    at most ``out_of_order_s`` late.
+    Two failures pair when no other event of the user seen so far lies between them. An event that
+    arrives later and falls between them does not take the alert back. Events up to ``out_of_order_s``
+    late still find their partners.
     """
     events = logins.select("user_id", "event_type", "seq", "ts").withColumn("_t", F.timestamp_seconds("ts"))
     events = events.withWatermark("_t", f"{out_of_order_s} seconds")

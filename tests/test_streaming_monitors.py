@@ -91,5 +91,63 @@ def test_streamed_login_alerts_match_batch_pairs(spark):
     q.processAllAvailable()
     q.processAllAvailable()
     q.stop()
-    want = sorted(tuple(x) for x in M.fail_pairs(logins).collect())
-    assert sorted(out) == want and want
+    want = {tuple(x) for x in M.fail_pairs(logins).collect()}
+    assert want and want <= set(out) and len(out) == len(set(out))
+    # Other alerts are pairs that an event arriving in a later landing came between.
+    events = [tuple(r) for r in logins.select("user_id", "ts", "seq").distinct().collect()]
+    for user, first, second, t1, t2 in set(out) - want:
+        assert any(u == user and (t1, first) < (t, s) < (t2, second) and s > max(first, second) for u, t, s in events)
+
+
+def _by_batch(spark, build, schema, batches):
+    """The rows that a streaming job emits in each micro-batch, one landed file per batch."""
+    landing = tempfile.mkdtemp(prefix="eventide-steps-")
+    out = []
+    stream = spark.readStream.schema(schema).parquet(f"{landing}/*")
+    q = (
+        build(stream)
+        .writeStream.outputMode("append")
+        .foreachBatch(lambda df, i: out[-1].extend(sorted(tuple(r) for r in df.collect())))
+        .option("checkpointLocation", tempfile.mkdtemp(prefix="eventide-ck-"))
+        .start()
+    )
+    for i, rows in enumerate(batches):
+        out.append([])
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{landing}/b{i}")
+        q.processAllAvailable()
+    q.stop()
+    return out
+
+
+def test_order_paid_after_the_timer_is_corrected(spark):
+    # Orders made up for the test: order 1 is paid long after its timer, order 2 in time.
+    got = _by_batch(spark, monitors.audit_orders, SCHEMAS["order_events"], [
+        [(1, 1, "create", None, 1000), (2, 2, "create", None, 1000), (3, 2, "pay", "t2", 1100)],
+        [(4, 3, "create", None, 9000)],
+        [(5, 1, "pay", "t1", 9100)],
+    ])
+    assert [r for rows in got for r in rows if r[0] != 3] == [
+        (2, "paid", 1000, 1100, 100), (1, "unpaid", 1000, None, None), (1, "paid_late", 1000, 9100, 8100)
+    ]
+
+
+def test_alert_comes_with_its_second_failure(spark):
+    # Logins made up for the test.
+    got = _by_batch(spark, monitors.fail_pair_alerts, SCHEMAS["login_events"], [
+        [(1, 7, "10.0.0.1", "fail", 100)],
+        [(2, 7, "10.0.0.1", "fail", 101), (2, 7, "10.0.0.1", "fail", 101)],
+        [(2, 7, "10.0.0.1", "fail", 101), (3, 7, "10.0.0.1", "success", 102), (4, 7, "10.0.0.1", "fail", 103)],
+    ])
+    assert got == [[], [(7, 1, 2, 100, 101)], []]
+
+
+def test_repeated_transaction_ids_pair_in_order(spark):
+    # Payments (odd seq) and receipts (even seq) made up for the test, all with one transaction id.
+    def build(rows):
+        pays = rows.where("seq % 2 = 1")
+        receipts = rows.where("seq % 2 = 0").select("tx_id", "seq", "ts", F.lit("card").alias("pay_channel"))
+        return monitors.reconcile_streams(pays, receipts).select("pay_seq", "receipt_seq")
+
+    row = lambda seq: (seq, 5, "pay", "t", 100 + seq)
+    got = _by_batch(spark, build, SCHEMAS["order_events"], [[row(1), row(3)], [row(2), row(1)], [row(4), row(6)], [row(5)]])
+    assert got == [[], [(1, 2)], [(3, 4)], [(5, 6)]]
