@@ -14,22 +14,33 @@ from eventide.llm.common import map_columns, saved, with_carried
 
 _PUNCTUATION = string.punctuation.encode()
 _WORD = re.compile(r"\S+")
+_UNIT_ENDS = ".,;:!?"
+LONGEST_UNIT = 16
 
 
 def units(text: str) -> tuple[list[str], list[tuple[int, int]]]:
     """The words of a text and the word range of each unit.
 
-    A unit ends at a line feed and before a capitalised word, so that a passage pasted into the middle
-    of a line still falls into the same units as elsewhere.
+    A unit ends at a line feed, after punctuation and before a capitalised word, so that a passage pasted
+    into the middle of a line still falls into the same units as elsewhere. Of several such places in a row,
+    as in a text all in capitals, only the first counts. Where none comes, a unit ends after
+    ``LONGEST_UNIT`` words, so that one word repeated without end falls into equal units.
     """
     words: list[str] = []
     ranges = []
     for line in text.split("\n"):
         base = len(words)
         words += line.split()
-        starts = [k for k in range(base + 1, len(words)) if words[k][0].isupper()]
+        start = base
+        in_row = True
+        for k in range(base + 1, len(words)):
+            breaks = words[k][0].isupper() or words[k - 1][-1] in _UNIT_ENDS
+            if breaks and not in_row or k - start == LONGEST_UNIT:
+                ranges.append((start, k))
+                start = k
+            in_row = breaks
         if len(words) > base:
-            ranges += zip([base, *starts], [*starts, len(words)])
+            ranges.append((start, len(words)))
     return words, ranges
 
 

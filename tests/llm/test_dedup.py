@@ -129,6 +129,21 @@ def test_repeated_passage_is_cut_with_its_offsets(spark):
     assert own[5] in got[3].kept_text and own[4][:-1] in got[3].kept_text
 
 
+def test_repeated_passage_is_cut_from_odd_text(spark):
+    r = random.Random(6)
+    words = lambda n: " ".join("".join(r.choice("abcdefgh") for _ in range(6)) for _ in range(n))
+    # Invented texts: clauses without capitals, shouted lines, and one word over and over.
+    clauses = ", ".join(words(9) for _ in range(6))
+    shouted = " ".join(words(12).upper() + "!" for _ in range(5))
+    docs = [(k, f"{words(20)} {p} {words(20)}") for k, p in enumerate([clauses, shouted, clauses, shouted])]
+    docs.append((4, "and " * 300))
+    got = {r.doc_id: r for r in passage_dedup.dedup_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got[0].kept_text == docs[0][1] and got[1].kept_text == docs[1][1]
+    assert 40 <= len(got[2].kept_text.split()) <= 60
+    assert got[3].kept_text.split()[:20] == docs[3][1].split()[:20] and len(got[3].kept_text.split()) < 100
+    assert len(got[4].kept_text.split()) < 50
+
+
 def test_vectors_link_as_in_all_pairs(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(30, 16))
