@@ -54,7 +54,7 @@ def repeated_spans(text: str, repeated: set[int], min_unit_words: int, min_words
     """Offsets of the passages made of repeated units.
 
     A passage starts and ends with a repeated unit, may hold units too short to be hashed in between,
-    and has ``min_words`` words or more.
+    and has ``min_words`` words or more in its repeated units.
     """
     runs: list[list[int]] = []
     joins = False
@@ -62,14 +62,15 @@ def repeated_spans(text: str, repeated: set[int], min_unit_words: int, min_words
         if k in repeated:
             if joins:
                 runs[-1][1] = end
+                runs[-1][2] += end - start
             else:
-                runs.append([start, end])
+                runs.append([start, end, end - start])
             joins = True
         elif end - start >= min_unit_words:
             joins = False
-    runs = [r for r in runs if r[1] - r[0] >= min_words]
+    runs = [r for r in runs if r[2] >= min_words]
     places = [m.span() for m in _WORD.finditer(text)] if runs else []
-    return [(places[a][0], places[b - 1][1]) for a, b in runs]
+    return [(places[a][0], places[b - 1][1]) for a, b, _ in runs]
 
 
 def dedup_passages(
