@@ -36,7 +36,14 @@ def running_aggregates(
 
 
 def running_sum(df: DataFrame, key="id", value="vc", seq="seq", out="running_vc", **blocking) -> DataFrame:
-    """Sum of ``value`` over the key's rows so far; nulls skipped, null while all are null."""
+    """Sum of ``value`` over the key's rows so far; nulls skipped, null while all are null.
+
+    On a stream in update mode, each micro-batch gives the new sum of every key that it changes, next to
+    the largest ``seq`` that the sum covers.
+    """
+    if df.isStreaming:
+        sums = df.dropDuplicates([seq]).groupBy(key).agg(F.max(seq).alias(seq), F.sum(F.col(value).cast("long")).alias(out))
+        return sums.select(seq, key, out)
     res = running_aggregates(df, [(out, "sum", F.col(value).cast("long"))], key, seq, **blocking)
     return res.select(seq, key, out)
 

@@ -98,7 +98,7 @@ def partition_rebalance(spark: SparkSession, base: str) -> DataFrame:
 
 def partition_rescale(spark: SparkSession, base: str) -> DataFrame:
     """Readings moved to a different partition count, merging neighbouring partitions."""
-    return PT.rescale(readings(spark, base).repartition(PARTITIONS * 2), PARTITIONS)
+    return PT.rescale(readings(spark, base), PARTITIONS)
 
 
 def partition_broadcast(spark: SparkSession, base: str) -> DataFrame:

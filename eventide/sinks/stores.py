@@ -151,13 +151,16 @@ def append_jdbc_once(
     append_jdbc(fresh, url, table, properties, batch_size)
 
 
-def start_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, every: str | None = None):
+def start_batches(
+    stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, every: str | None = None,
+    output_mode: str = "append",
+):
     """Run ``write(batch, batch_id)`` for every micro-batch, with progress saved in ``checkpoint``.
 
     ``foreachBatch`` is at-least-once: after a failure the last batch runs again, so ``write`` must be
     idempotent (all writers in this module are).
     """
-    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start()
 
@@ -172,14 +175,13 @@ def start_jdbc_append(stream: DataFrame, url: str, table: str, properties: dict,
 
 def start_key_value_upserts(stream: DataFrame, client_factory: Callable, key: str, order: str, value: str,
                             checkpoint: str, batch_size: int = 500, every: str | None = None):
-    """Keep the latest value per key of a stream in a key-value store, one upsert per key per batch.
+    """Keep the latest value per key of a stream in a key-value store, one upsert per changed key per batch.
 
-    Within a batch only the row with the largest ``order`` per key is written. Across batches a later
-    batch overwrites the key, so a stream whose ``order`` grows with arrival leaves each key's latest
-    row.
+    The row with the largest ``order`` of each key stays in the stream's state, so an older row that
+    arrives again in a later batch does not replace it.
     """
 
     def write(batch: DataFrame, _: int) -> None:
-        upsert_key_values(latest_per_key(batch, key, order, value), client_factory, key, value, batch_size)
+        upsert_key_values(batch, client_factory, key, value, batch_size)
 
-    return start_batches(stream, write, checkpoint, every)
+    return start_batches(latest_per_key(stream, key, order, value), write, checkpoint, every, "update")

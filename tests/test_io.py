@@ -273,5 +273,10 @@ def test_streamed_jdbc_append_and_key_value_upserts(spark):
 
     folder = fresh("kv-stream")
     with_value = stream().withColumn("value", F.to_json(F.struct("id", "ts", "vc")))
-    stores.start_key_value_upserts(with_value, lambda: FileStore(folder), "id", "seq", "value", fresh("kv-ck")).awaitTermination()
-    assert _read_store(folder) == {r.id: r.value for r in J.sensor_latest_key_value(spark, base).collect()}
+    kv_ck = fresh("kv-ck")
+    want = {r.id: r.value for r in J.sensor_latest_key_value(spark, base).collect()}
+    for k in range(2):
+        stores.start_key_value_upserts(with_value, lambda: FileStore(folder), "id", "seq", "value", kv_ck).awaitTermination()
+        assert _read_store(folder) == want
+        # The oldest rows arrive once more, after the newest ones.
+        rows.where(F.col("seq") < n // 10).write.parquet(f"{landing}/p{3 + k}")

@@ -72,4 +72,14 @@ def test_streaming_export_commits_files_with_progress(spark, monkeypatch):
 def test_ordered_scans_ask_for_bounded_input(spark):
     stream = read_stream_table(spark, sf_dir("sf0.001"), "sensor_readings")
     with pytest.raises(ValueError, match="bounded input"):
-        R.running_sum(stream)
+        R.running_count(stream)
+
+
+def test_streamed_sums_end_at_the_batch_sums(spark):
+    rows = read_table(spark, sf_dir("sf0.001"), "sensor_readings")
+    landing = tempfile.mkdtemp(prefix="eventide-sums-")
+    for i in range(3):
+        rows.where(f"seq % 3 = {i}").write.parquet(f"{landing}/p{i}")
+    stream = spark.readStream.schema(SCHEMAS["sensor_readings"]).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*")
+    last = {sensor: total for _, sensor, total in _run(R.running_sum(stream), "update")}
+    assert last == {r.id: r.vc_sum for r in R.group_agg(rows).collect()}
