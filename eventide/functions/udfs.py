@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators.sequence import KeyedBlocks, running
+
 ID_LENGTH_SQL = "CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING) RETURNS INT RETURN char_length(s)"
 
 # Cut at each '_', dropping trailing empty pieces and keeping the others.
@@ -54,6 +56,26 @@ class ColumnAggregate:
         return acc.withColumn(name, self.finish(fields)).drop(*[f"_acc_{k}" for k in self.parts])
 
 
+@dataclass(frozen=True)
+class TableAggregate:
+    """An aggregate with many result rows per key: one for each unbroken run of rows that belong together.
+
+    ``member`` says which rows belong to a run; any other row of the key ends it. ``fields`` maps the
+    result's column names to aggregate Columns over the run's rows. Runs are numbered by a running count of
+    the other rows and then grouped, so neither a key nor a run has to fit into one task.
+    """
+
+    member: Column
+    fields: dict[str, Column]
+
+    def apply(self, rows: KeyedBlocks, order: list[Column]) -> DataFrame:
+        """One row per run of each key, with the rows of a key taken in ``order``."""
+        member = F.coalesce(self.member, F.lit(False))
+        numbered = running(rows, order, [("_run", "sum", F.when(member, 0).otherwise(1).cast("long"))])
+        runs = numbered.where(member).groupBy(rows.key, "_run")
+        return runs.agg(*[c.alias(k) for k, c in self.fields.items()]).drop("_run")
+
+
 def mean_of(col: str) -> ColumnAggregate:
     """Mean from a 64-bit sum and a count of non-null values."""
     return ColumnAggregate(

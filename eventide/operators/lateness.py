@@ -76,6 +76,31 @@ def watermarked_counts(
     )
 
 
+def window_firings(
+    readings: DataFrame, size_ms: int, bound_ms: int, lateness_ms: int, key: str = "id", seq: str = "seq",
+    ts: str = "ts", **bucketing
+) -> DataFrame:
+    """Every result a window emits: its on-time rows when it closes, then one more per late accepted row.
+
+    Only the ``seq`` of late rows are listed, per key and window; on-time rows are counted.
+    """
+    judged = classify(prior_max(readings, seq, ts, **bucketing), ts, size_ms, bound_ms, lateness_ms)
+    windows = judged.where(F.col("_class") != DROPPED).groupBy(key, "_e").agg(
+        F.count(F.when(F.col("_class") == ON_TIME, 1)).alias("_n"),
+        F.array_sort(F.collect_list(F.when(F.col("_class") == LATE_ACCEPTED, F.col(seq)))).alias("_late"),
+    )
+    closing = F.when(F.col("_n") > 0, F.array(F.lit(None).cast("long"))).otherwise(F.array().cast("array<long>"))
+    fired = windows.select(key, "_e", "_n", F.posexplode(F.concat(closing, "_late")).alias("_k", "late_seq"))
+    return fired.select(
+        key,
+        F.timestamp_millis(F.col("_e") - size_ms).alias("window_start"),
+        F.timestamp_millis("_e").alias("window_end"),
+        (F.col("_k") + 1).cast("long").alias("firing"),
+        (F.greatest("_n", F.lit(1)) + F.col("_k")).alias("readings"),
+        "late_seq",
+    )
+
+
 def dropped_rows(
     readings: DataFrame, size_ms: int, bound_ms: int, lateness_ms: int, seq: str = "seq", ts: str = "ts", **bucketing
 ) -> DataFrame:

@@ -76,6 +76,30 @@ def fail_runs(
     )
 
 
+def success_after_failures(
+    logins: DataFrame, min_fails: int, within_s: int, key: str = "user_id", seq: str = "seq", ts: str = "ts", **blocking
+) -> DataFrame:
+    """Successful logins with at least ``min_fails`` failures directly before them, none of those more than
+    ``within_s`` earlier.
+
+    A running count of the other events gives the failures and the event that ends them one number; every
+    failure then meets that one event only.
+    """
+    kb = _seconds_blocks(logins, key, ts, seq, **blocking)
+    other = (~F.col("event_type").eqNullSafe("fail")).cast("long")
+    rows = running(kb, [F.col(ts), F.col(seq)], [("_run", "sum", other)], frame="before")
+    rows = rows.withColumn("_run", F.coalesce("_run", F.lit(0)))
+    ends = rows.where(F.col("event_type") == "success").select(
+        key, "_run", F.col(seq).alias("login_seq"), F.col(ts).alias("login_ts"), "ip"
+    )
+    fails = rows.where(F.col("event_type") == "fail").select(key, "_run", F.col(ts).alias("_fail_ts"))
+    close = fails.join(ends, [key, "_run"]).where(F.col("_fail_ts") >= F.col("login_ts") - within_s)
+    counted = close.groupBy(key, "login_seq", "login_ts", "ip").agg(
+        F.count(F.lit(1)).alias("fails"), F.min("_fail_ts").alias("first_fail_ts")
+    )
+    return counted.where(F.col("fails") >= min_fails)
+
+
 def _type_rank(event_type: Column) -> Column:
     # A create sorts before a pay at the same second.
     return F.when(event_type == "create", 0).when(event_type == "pay", 1).otherwise(2)

@@ -6,10 +6,13 @@ and behaviour feeds apart. The ``*_SQL`` constants state each result for DuckDB.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.session import use_utc
+from eventide.session import ensure_checkpoint_dir, use_utc
+from eventide.sinks import feed_tables
 from eventide.sources import lines as L
 from eventide.sources.tables import read_table
 
@@ -110,3 +113,29 @@ SELECT line_id, TRY_CAST(s[1] AS BIGINT) AS user_id, TRY_CAST(s[2] AS BIGINT) AS
        s[4] AS behavior, TRY_CAST(s[5] AS BIGINT) AS ts
 FROM p WHERE len(s) >= 5 AND {_INT.format(x='s[1]', t='BIGINT')} AND {_INT.format(x='s[2]', t='BIGINT')}
   AND {_INT.format(x='s[3]', t='INTEGER')} AND {_INT.format(x='s[5]', t='BIGINT')}"""
+
+
+def feed_daily_load(spark: SparkSession, base: str) -> DataFrame:
+    """Load every landed line into typed tables by day, and report the load per feed and day.
+
+    The tables go to a new folder under the shared checkpoint folder; ``sinks.feed_tables`` loads single
+    days into lasting ones.
+    """
+    use_utc(spark)
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/feeds-{uuid.uuid4().hex}"
+    feed_tables.load_lines(read_table(spark, base, "feed_lines"), path)
+    return feed_tables.daily_load(spark, path)
+
+
+_NUMBER = "COALESCE(" + _INT + ", FALSE)"
+
+FEED_DAILY_LOAD_SQL = f"""
+WITH p AS (SELECT feed, CAST(arrived_at AT TIME ZONE 'UTC' AS DATE) AS day, string_split(line, ',') AS s FROM feed_lines),
+o AS (SELECT feed, day, CASE feed
+        WHEN 'words' THEN TRUE
+        WHEN 'sensor' THEN {_NUMBER.format(x='s[2]', t='BIGINT')} AND {_NUMBER.format(x='s[3]', t='INTEGER')}
+        WHEN 'behavior' THEN {_NUMBER.format(x='s[1]', t='BIGINT')} AND {_NUMBER.format(x='s[2]', t='BIGINT')}
+          AND {_NUMBER.format(x='s[3]', t='INTEGER')} AND {_NUMBER.format(x='s[5]', t='BIGINT')}
+        ELSE FALSE END AS ok FROM p)
+SELECT feed, day, COUNT(*) AS lines, COUNT(*) FILTER (WHERE ok) AS loaded, COUNT(*) FILTER (WHERE NOT ok) AS rejected
+FROM o GROUP BY ALL"""

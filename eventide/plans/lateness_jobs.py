@@ -58,6 +58,21 @@ SELECT id, make_timestamp((e - 5000) * 1000) AS window_start, make_timestamp(e *
 FROM j WHERE cls <> 'dropped' GROUP BY id, e"""
 
 
+def window_firings(spark: SparkSession, base: str) -> DataFrame:
+    """Every result of the same windows: one on closing, then one for each reading accepted late."""
+    return LT.window_firings(readings(spark, base), 5_000, 2_000, 2_000)
+
+
+WINDOW_FIRINGS_SQL = _judged_sql(2000, 2000) + """,
+o AS (SELECT id, e, COUNT(*) AS n FROM j WHERE cls = 'on_time' GROUP BY ALL),
+f AS (SELECT id, e, n AS readings, 1 AS firing, NULL AS late_seq FROM o
+      UNION ALL
+      SELECT j.id, j.e, COALESCE(n, 0) + ROW_NUMBER() OVER w, (n IS NOT NULL)::INT + ROW_NUMBER() OVER w, seq
+      FROM j LEFT JOIN o ON j.id = o.id AND j.e = o.e WHERE cls = 'late_accepted' WINDOW w AS (PARTITION BY j.id, j.e ORDER BY seq))
+SELECT id, make_timestamp((e - 5000) * 1000) AS window_start, make_timestamp(e * 1000) AS window_end, firing, readings, late_seq
+FROM f"""
+
+
 def late_rows_output(spark: SparkSession, base: str) -> DataFrame:
     """Readings that arrive after their window's allowed lateness (2 s bound, 2 s lateness)."""
     return LT.dropped_rows(readings(spark, base), 5_000, 2_000, 2_000)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions import udfs
 from eventide.operators import alerts as A
+from eventide.operators.windows import event_blocks
 from eventide.session import use_utc
 from eventide.sources.tables import read_table
 
@@ -159,6 +160,75 @@ def rising_level_alarm(spark: SparkSession, base: str) -> DataFrame:
     return A.rising_alarms(readings(spark, base), 5_000)
 
 
+RISING_LEVEL_ALARM_SQL = f"""{_R.replace("WITH", "WITH RECURSIVE")},
+p AS (SELECT *, ROW_NUMBER() OVER w AS n, vc > COALESCE(LAG(vc) OVER w, -1) AS up FROM r
+      WHERE vc IS NOT NULL WINDOW w AS (PARTITION BY id ORDER BY ts, seq)),
+g AS (SELECT *, SUM(CASE WHEN up THEN 0 ELSE 1 END) OVER (PARTITION BY id ORDER BY n) AS run FROM p),
+s AS (SELECT *, MIN(n) OVER (PARTITION BY id, run ORDER BY ts RANGE BETWEEN 5000 FOLLOWING AND UNBOUNDED FOLLOWING) AS after,
+             MIN(n) OVER (PARTITION BY id, run) AS first FROM g WHERE up),
+t AS (SELECT id, run, n, seq, ts, after FROM s WHERE n = first
+      UNION ALL SELECT s.id, s.run, s.n, s.seq, s.ts, s.after FROM t JOIN s ON s.id = t.id AND s.n = t.after),
+c AS (SELECT id, run - 1 AS run, ts AS stop FROM g WHERE NOT up)
+SELECT t.id, t.seq AS started_seq, t.ts + 5000 AS alarm_ts FROM t LEFT JOIN c ON c.id = t.id AND c.run = t.run
+WHERE stop IS NULL OR stop >= t.ts + 5000"""
+
+
+def rising_level_alarm_sql(spark: SparkSession, base: str) -> DataFrame:
+    """The alarm's rules as one Spark SQL statement, apart from the alarm job's code, to check that job.
+
+    Levels rise strictly within a run and lie between 0 and 99, so a run is a short array. The fold over it
+    keeps the timers started so far: a row starts one unless the last still runs. The plain windows put each
+    sensor into one task; ``rising_level_alarm`` is the job for sensors with very many readings.
+    """
+    return spark.sql(RISING_LEVEL_RULES, readings=readings(spark, base))
+
+
+RISING_LEVEL_RULES = """
+WITH r AS (SELECT DISTINCT seq, id, ts, vc FROM {readings} WHERE vc IS NOT NULL),
+p AS (SELECT *, vc > coalesce(lag(vc) OVER (PARTITION BY id ORDER BY ts, seq), -1) AS rising FROM r),
+g AS (SELECT *, sum(if(rising, 0, 1)) OVER (PARTITION BY id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS run FROM p),
+runs AS (SELECT id, run, min(ts) AS began, array_sort(collect_list(struct(ts, seq)) FILTER (WHERE rising)) AS ups
+         FROM g GROUP BY id, run),
+ended AS (SELECT *, lead(began) OVER (PARTITION BY id ORDER BY run) AS cancelled FROM runs),
+timers AS (SELECT id, cancelled, explode(aggregate(ups, cast(array() AS array<struct<ts: bigint, seq: bigint>>),
+             (timers, x) -> if(coalesce(x.ts < try_element_at(timers, -1).ts + 5000, false), timers, array_append(timers, x)))) AS timer
+           FROM ended WHERE size(ups) > 0)
+SELECT id, timer.seq AS started_seq, timer.ts + 5000 AS alarm_ts FROM timers
+WHERE cancelled IS NULL OR cancelled >= timer.ts + 5000"""
+
+
+def high_water_episodes(spark: SparkSession, base: str, level: int = 50) -> DataFrame:
+    """Every stretch of successive readings at ``level`` or above, per sensor, with its length and peak."""
+    rows = readings(spark, base).where(F.col("vc").isNotNull())
+    episodes = udfs.TableAggregate(
+        member=F.col("vc") >= level,
+        fields={
+            "first": F.min(F.struct("ts", "seq")),
+            "end_ts": F.max("ts"),
+            "readings": F.count(F.lit(1)),
+            "top": F.max(F.struct("vc", (-F.col("ts")).alias("before"))),
+        },
+    )
+    found = episodes.apply(event_blocks(rows, "id", F.col("ts"), dedup_on="seq"), [F.col("ts"), F.col("seq")])
+    return found.select(
+        "id",
+        F.col("first.seq").alias("start_seq"),
+        F.col("first.ts").alias("start_ts"),
+        "end_ts",
+        "readings",
+        F.col("top.vc").alias("peak"),
+        (-F.col("top.before")).alias("peak_ts"),
+    )
+
+
+HIGH_WATER_EPISODES_SQL = f"""{_R},
+n AS (SELECT *, SUM(CASE WHEN vc >= 50 THEN 0 ELSE 1 END) OVER (PARTITION BY id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS run
+      FROM r WHERE vc IS NOT NULL)
+SELECT id, arg_min(seq, (ts, seq)) AS start_seq, MIN(ts) AS start_ts, MAX(ts) AS end_ts, COUNT(*) AS readings,
+       MAX(vc) AS peak, arg_min(ts, (-vc, ts)) AS peak_ts
+FROM n WHERE vc >= 50 GROUP BY id, run"""
+
+
 def timer_event_time(spark: SparkSession, base: str) -> DataFrame:
     """Per sensor, event-time timers 5 s after each reading; equal timers fire once."""
     return A.event_timers(readings(spark, base), 5_000)
