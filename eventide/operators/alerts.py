@@ -39,8 +39,20 @@ def first_and_repeats(df: DataFrame, key="id", value="vc", seq="seq") -> DataFra
     )
 
 
-def event_timers(df: DataFrame, delay_ms: int = 5_000, key="id", ts="ts", seq="seq") -> DataFrame:
-    """Event-time timers at ``ts + delay``; equal timers of a key fire once, with the rows that set them."""
+def event_timers(
+    df: DataFrame, delay_ms: int = 5_000, key="id", ts="ts", seq="seq", out_of_order_ms: int = 2_000
+) -> DataFrame:
+    """Event-time timers at ``ts + delay``; equal timers of a key fire once, with the rows that set them.
+
+    On a stream in append mode, a timer fires when the watermark reaches it. The watermark trails the latest
+    ``ts`` by ``out_of_order_ms``; rows whose timer it has already passed set none.
+    """
+    if df.isStreaming:
+        # The watermarked column runs ahead of the clock by the delay, which the bound takes back.
+        timer = F.timestamp_millis(F.col(ts) + delay_ms).alias("_timer")
+        rows = df.select(key, seq, timer).withWatermark("_timer", f"{delay_ms + out_of_order_ms} milliseconds")
+        fired = rows.dropDuplicates([seq, "_timer"]).groupBy(key, "_timer").agg(F.count(F.lit(1)).alias("readings"))
+        return fired.select(key, F.unix_millis("_timer").alias("timer_ts"), "readings")
     return (
         df.distinct()
         .groupBy(key, (F.col(ts) + delay_ms).alias("timer_ts"))

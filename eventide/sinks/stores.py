@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -124,10 +124,12 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict, batch_siz
 
 
 def append_jdbc_once(
-    df: DataFrame, url: str, table: str, properties: dict, key: str, batch_size: int = 1000
+    df: DataFrame, url: str, table: str, properties: dict, key: str, batch_size: int = 1000, among: Column | None = None
 ) -> None:
     """Append rows so that a rerun after a stop adds no row twice and loses none.
 
+    ``among`` limits the table's rows to those that an earlier run of the same append can have written.
+
     Copies of a row (equal ``key``) are numbered, the table's rows are numbered the same way, and only
     rows whose (key, copy number) the table lacks are appended. Copies of one key are few, so the
     numbering windows stay small.
@@ -146,6 +148,8 @@ def append_jdbc_once(
             raise
         append_jdbc(df, url, table, properties, batch_size)
         return
+    if among is not None:
+        existing = spark.read.jdbc(url, table, properties=properties).where(among).select(key)
     have = existing.withColumn("_copy", F.row_number().over(w))
     fresh = numbered.join(have, [key, "_copy"], "left_anti").drop("_copy")
     append_jdbc(fresh, url, table, properties, batch_size)
@@ -167,10 +171,18 @@ def start_batches(
 
 def start_jdbc_append(stream: DataFrame, url: str, table: str, properties: dict, key: str, checkpoint: str,
                       batch_size: int = 1000, every: str | None = None):
-    """Append a stream to a relational table; a replayed batch adds no row twice."""
-    return start_batches(
-        stream, lambda b, _: append_jdbc_once(b, url, table, properties, key, batch_size), checkpoint, every
-    )
+    """Append a stream to a relational table; a replayed batch adds no row twice.
+
+    The table has a column ``batch_id`` besides the stream's. A batch is compared only with the rows under
+    its own number, which the database filters, so a copy that arrives in a later batch is a row of its own.
+    Batch numbers belong to ``checkpoint``: a stream with a new one needs a table of its own.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        append_jdbc_once(rows, url, table, properties, key, batch_size, F.col("batch_id") == batch_id)
+
+    return start_batches(stream, write, checkpoint, every)
 
 
 def start_key_value_upserts(stream: DataFrame, client_factory: Callable, key: str, order: str, value: str,

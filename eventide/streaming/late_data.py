@@ -3,16 +3,20 @@
 Spark's watermark moves once per micro-batch: every row of a batch is judged against the largest event
 time of the batches before it. ``window_counts`` uses Spark's own watermark with the bound plus the
 allowed lateness, in update mode, so a window is emitted again whenever an accepted late row changes
-it. ``start_late_output`` routes the rows that arrive past their window's allowed lateness. Each batch
+it. ``window_firings`` emits a window when it closes and again for each late row. ``start_late_output`` routes the rows that arrive past their window's allowed lateness. Each batch
 reads the high-water mark stored by earlier batches, writes its dropped rows and its own mark under
 its batch id, and overwrites both when it is replayed, so a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 
 def window_counts(readings: DataFrame, size_ms: int, bound_ms: int, lateness_ms: int) -> DataFrame:
@@ -23,6 +27,70 @@ def window_counts(readings: DataFrame, size_ms: int, bound_ms: int, lateness_ms:
     return counts.select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "readings")
 
 
+FIRING_SCHEMA = "id string, window_start timestamp, window_end timestamp, firing long, readings long, late_seq long"
+_FIRING_STATE = "closed boolean, firing long, readings long, seqs array<long>"
+
+
+def _firing_step(size_ms: int, bound_ms: int, lateness_ms: int):
+    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        name, start = key[0], int(key[1])
+        end = start + size_ms
+        closed, firing, readings, seqs = state.get if state.exists else (False, 0, 0, [])
+        seen = set(seqs)
+        # The largest event time of the batches before this one.
+        watermark = state.getCurrentWatermarkMs()
+        mark = watermark + size_ms + bound_ms + lateness_ms if watermark > 0 else None
+        past_end = mark is not None and mark >= end + bound_ms
+        out = []
+
+        def fire(late_seq):
+            nonlocal firing
+            firing += 1
+            span = [pd.Timestamp(ms, unit="ms") for ms in (start, end)]
+            out.append((name, *span, firing, readings, late_seq))
+
+        if past_end and not closed:
+            closed = True
+            if readings:
+                fire(None)
+        new = set() if state.hasTimedOut else {int(s) for pdf in batches for s in pdf["seq"]} - seen
+        if not past_end:
+            readings += len(new)
+        elif mark < end + bound_ms + lateness_ms:
+            for seq in sorted(new):
+                readings += 1
+                fire(seq)
+        if out:
+            columns = [c.split()[0] for c in FIRING_SCHEMA.split(", ")]
+            yield pd.DataFrame(out, columns=columns).astype({"late_seq": "Int64"})
+        if mark is not None and mark >= end + bound_ms + lateness_ms:
+            if state.exists:
+                state.remove()
+            return
+        state.update((closed, firing, readings, sorted(seen | new)))
+        # Timers run on the watermark, which trails the largest event time by the whole delay.
+        state.setTimeoutTimestamp(max(start if closed else start - lateness_ms - 1, watermark + 1))
+
+    return step
+
+
+def window_firings(readings: DataFrame, size_ms: int, bound_ms: int, lateness_ms: int) -> DataFrame:
+    """Every result a window emits on a stream: one when the clock passes its end by ``bound_ms``, then one
+    for each reading that arrives within ``lateness_ms`` more.
+
+    The clock is the largest event time of earlier micro-batches. Copies of a delivery count once.
+    ``start_late_output`` writes the readings that come later still.
+    """
+    start = (F.floor(F.col("ts") / size_ms) * size_ms).alias("start")
+    # The longer delay keeps Spark from dropping late rows of windows that still accept them.
+    rows = readings.select("id", "seq", start, F.timestamp_millis("ts").alias("t")).withWatermark(
+        "t", f"{size_ms + bound_ms + lateness_ms} milliseconds"
+    )
+    return rows.groupBy("id", "start").applyInPandasWithState(
+        _firing_step(size_ms, bound_ms, lateness_ms), FIRING_SCHEMA, _FIRING_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )
+
+
 def _mark_before(spark, marks_dir: str, batch_id: int):
     """The high-water mark stored by the batches before ``batch_id`` (None before the first)."""
     try:

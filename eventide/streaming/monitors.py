@@ -90,6 +90,54 @@ def audit_orders(
     )
 
 
+TIMEOUT_SCHEMA = "order_id long, create_seq long, status string, create_ts long, pay_ts long"
+_RANKS = {"create": 0, "pay": 1}
+
+
+def _timeout_step(limit_s: int):
+    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        events = {(r["ts"], r["rank"], r["seq"]) for r in state.get[0]} if state.exists else set()
+        if not state.hasTimedOut:
+            for pdf in batches:
+                events |= {(int(t), _RANKS.get(k, 2), int(s)) for t, k, s in zip(pdf["ts"], pdf["event_type"], pdf["seq"])}
+        rows = sorted(events)
+        watermark = state.getCurrentWatermarkMs()
+        out = []
+        while rows:
+            ts, rank, seq = rows[0]
+            # Nothing can come between an event and the next one, or its time limit, once the watermark is past.
+            settled = min(ts + limit_s, rows[1][0] if len(rows) > 1 else ts + limit_s) if rank == 0 else ts
+            if settled * 1000 >= watermark:
+                break
+            if rank == 0:
+                paid = len(rows) > 1 and rows[1][1] == 1 and rows[1][0] - ts < limit_s
+                out.append((int(key[0]), seq, "paid" if paid else "timeout", ts, rows[1][0] if paid else None))
+            rows.pop(0)
+        if out:
+            yield pd.DataFrame(out, columns=[c.split()[0] for c in TIMEOUT_SCHEMA.split(", ")]).astype({"pay_ts": "Int64"})
+        if rows:
+            state.update(([{"ts": t, "rank": r, "seq": s} for t, r, s in rows],))
+            state.setTimeoutTimestamp(max(settled * 1000, watermark + 1))
+        elif state.exists:
+            state.remove()
+
+    return step
+
+
+def order_timeouts(orders: DataFrame, limit_s: int = 900, out_of_order_s: int = 60) -> DataFrame:
+    """Per create event on a stream: ``paid`` or ``timeout``, as in the batch job of the same name.
+
+    A create is reported once the watermark has passed the order's next event or the time limit, whichever
+    comes first. ``operators.monitoring.split_by_status`` gives the two outputs.
+    """
+    events = orders.select("order_id", "event_type", "seq", "ts").withColumn("_t", F.timestamp_seconds("ts"))
+    events = events.withWatermark("_t", f"{out_of_order_s} seconds")
+    return events.groupBy("order_id").applyInPandasWithState(
+        _timeout_step(limit_s), TIMEOUT_SCHEMA, "events array<struct<ts:long,rank:long,seq:long>>", "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
+
+
 MATCH_SCHEMA = (
     "tx_id string, status string, pay_seq long, order_id long, pay_ts long, "
     "receipt_seq long, pay_channel string, receipt_ts long"

@@ -268,7 +268,7 @@ def test_streamed_jdbc_append_and_key_value_upserts(spark):
     ck = fresh("jdbc-ck")
     for _ in range(2):  # the second start resumes from saved progress
         stores.start_jdbc_append(stream(), url, "readings", props, "seq", ck).awaitTermination()
-    back = spark.read.jdbc(url, "readings", properties=props)
+    back = spark.read.jdbc(url, "readings", properties=props).drop("batch_id")
     assert_same_as_sql(back, "SELECT seq, id, ts, vc FROM sensor_readings", base)
 
     folder = fresh("kv-stream")
@@ -280,3 +280,20 @@ def test_streamed_jdbc_append_and_key_value_upserts(spark):
         assert _read_store(folder) == want
         # The oldest rows arrive once more, after the newest ones.
         rows.where(F.col("seq") < n // 10).write.parquet(f"{landing}/p{3 + k}")
+
+
+def test_jdbc_stream_keeps_copies_of_later_batches(spark):
+    # Readings made up for the test; the second batch delivers the first row again.
+    landing = fresh("copies")
+    batches = [[(1, "ws_a", 1_000, 5), (2, "ws_a", 2_000, 6)], [(1, "ws_a", 1_000, 5), (3, "ws_b", 3_000, 7)]]
+    from eventide.sources.tables import SCHEMAS
+
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, SCHEMAS["sensor_readings"]).coalesce(1).write.parquet(f"{landing}/p{i}")
+    url = f"jdbc:derby:{fresh('derby-copies')}/db;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    # Without saved progress, the second run replays both batches under the same numbers.
+    for _ in range(2):
+        stream = spark.readStream.schema(SCHEMAS["sensor_readings"]).option("maxFilesPerTrigger", 1).parquet(f"{landing}/p*")
+        stores.start_jdbc_append(stream, url, "readings", props, "seq", fresh("copies-ck")).awaitTermination()
+        assert sorted(r.seq for r in spark.read.jdbc(url, "readings", properties=props).collect()) == [1, 1, 2, 3]
