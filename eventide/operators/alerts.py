@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from eventide.operators.running import arrival_blocks
 from eventide.operators.sequence import neighbors, next_where, running, scan_groups
 from eventide.operators.windows import event_blocks
+from eventide.session import saved_table
 
 
 def level_jumps(df: DataFrame, threshold: int = 10, key="id", value="vc", seq="seq", ts="ts", **blocking) -> DataFrame:
@@ -136,26 +137,20 @@ def control_intervals(control: DataFrame, ts="ts", seq="seq") -> DataFrame:
     ).where(F.col("_from") < F.col("_to"))
 
 
-def modes_in_force(
-    readings: DataFrame, control: DataFrame, bucket_ms: int = 86_400_000, max_broadcast_rows: int = 1_000_000,
-    ts="ts", seq="seq",
-) -> DataFrame:
+def modes_in_force(readings: DataFrame, control: DataFrame, bucket_ms: int = 60_000, ts="ts", seq="seq") -> DataFrame:
     """Tag each reading with the control mode in force at its time: ``1``, ``2`` or ``default``.
 
-    The setting in force is the latest control row at or before the reading. Intervals are spread over
-    time buckets and joined on the bucket with a range condition; the interval table is broadcast to
-    every task when its measured size allows, and shuffled like any join beyond that.
+    The setting in force is the latest control row at or before the reading. Intervals are spread over the
+    minutes of the readings' time range and joined on the minute with a range condition. They are saved
+    first, so that Spark knows their size: it broadcasts a small table and shuffles a large one by minute.
     """
-    iv = control_intervals(control)
-    # Open intervals stop at the last bucket that holds a reading (one scalar aggregate).
-    top = readings.agg(F.max(F.floor(F.col(ts) / bucket_ms)).alias("_top")).first()["_top"]
-    first_b = F.floor(F.col("_from") / bucket_ms)
-    last_b = F.least(F.floor((F.col("_to") - 1) / bucket_ms), F.lit(top if top is not None else 0))
-    iv = iv.where(first_b <= last_b).withColumn("_bk", F.explode(F.sequence(first_b, last_b)))
-    n = iv.count()
-    side = F.broadcast(iv) if n <= max_broadcast_rows else iv
-    r = readings.distinct().withColumn("_bk", F.floor(F.col(ts) / bucket_ms))
-    cond = (r["_bk"] == side["_bk"]) & (r[ts] >= side["_from"]) & (r[ts] < side["_to"])
-    tagged = r.join(side, cond, "left")
+    minute = F.floor(F.col(ts) / bucket_ms)
+    low, high = readings.agg(F.min(minute), F.max(minute)).first()
+    first = F.greatest(F.floor(F.col("_from") / bucket_ms), F.lit(low or 0))
+    last = F.least(F.floor((F.col("_to") - 1) / bucket_ms), F.lit(high or 0))
+    spread = control_intervals(control, ts, seq).where(first <= last)
+    intervals = saved_table(spread.withColumn("_minute", F.explode(F.sequence(first, last))))
+    rows = readings.distinct()
+    within = (minute == F.col("_minute")) & (F.col(ts) >= F.col("_from")) & (F.col(ts) < F.col("_to"))
     mode = F.when(F.col("setting") == "1", "1").when(F.col("setting") == "2", "2").otherwise("default")
-    return tagged.select(*[r[c] for c in readings.columns], mode.alias("mode"))
+    return rows.join(intervals, within, "left").select(*readings.columns, mode.alias("mode"))

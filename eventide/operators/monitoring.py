@@ -132,35 +132,29 @@ def split_by_status(df: DataFrame, status: str = "status", main: str = "paid") -
 
 
 def payment_audit(
-    orders: DataFrame, limit_s: int = 900, key: str = "order_id", seq: str = "seq", ts: str = "ts"
+    orders: DataFrame, limit_s: int = 900, key: str = "order_id", seq: str = "seq", ts: str = "ts", with_tx: bool = False
 ) -> DataFrame:
-    """One outcome per order from its earliest create and earliest pay (by ``ts``, then ``seq``).
+    """One outcome per order from its earliest create and earliest pay.
 
     ``paid`` within ``limit_s`` inclusive, ``paid_late`` beyond it, ``unpaid`` with no pay and
-    ``no_create`` with no create. Either event may arrive first. A grouped aggregate with partial
-    aggregation, so no order's rows gather in one task.
+    ``no_create`` with no create. Either event may arrive first. Two minima per order are all that is
+    aggregated, and redelivered rows do not change them. ``with_tx`` adds ``_tx_id``, the transaction of the
+    earliest pay (by ``ts``, then ``seq``).
     """
-    rows = orders.distinct()
-    first_of = lambda kind, *extra: F.min(
-        F.when(F.col("event_type") == kind, F.struct(F.col(ts).alias("ts"), F.col(seq).alias("seq"), *extra))
-    )
-    agg = rows.groupBy(key).agg(
-        first_of("create").alias("_c"), first_of("pay", F.col("tx_id").alias("tx_id")).alias("_p")
-    )
-    create_ts, pay_ts = F.col("_c.ts"), F.col("_p.ts")
+    of = lambda kind, value: F.when(F.col("event_type") == kind, value)
+    parts = [F.min(of("create", F.col(ts))).alias("create_ts"), F.min(of("pay", F.col(ts))).alias("pay_ts")]
+    if with_tx:
+        parts.append(F.min_by("tx_id", of("pay", F.struct(ts, seq))).alias("_tx_id"))
+    delay = F.col("pay_ts") - F.col("create_ts")
     outcome = (
-        F.when(F.col("_c").isNull(), "no_create")
-        .when(F.col("_p").isNull(), "unpaid")
-        .when(pay_ts - create_ts <= limit_s, "paid")
+        F.when(F.col("create_ts").isNull(), "no_create")
+        .when(F.col("pay_ts").isNull(), "unpaid")
+        .when(delay <= limit_s, "paid")
         .otherwise("paid_late")
     )
-    return agg.select(
-        key,
-        outcome.alias("outcome"),
-        create_ts.alias("create_ts"),
-        pay_ts.alias("pay_ts"),
-        (pay_ts - create_ts).alias("delay_s"),
-        F.col("_p.tx_id").alias("_tx_id"),
+    known = orders.where(F.col("event_type").isin("create", "pay")).groupBy(key).agg(*parts)
+    return known.select(
+        key, outcome.alias("outcome"), "create_ts", "pay_ts", delay.alias("delay_s"), *(["_tx_id"] if with_tx else [])
     )
 
 

@@ -97,7 +97,7 @@ FROM n WHERE event_type = 'create'"""
 
 def order_payment_audit(spark: SparkSession, base: str) -> DataFrame:
     """One outcome per order: paid in time, paid late, unpaid, or paid with no create."""
-    return M.payment_audit(_table(spark, base, "order_events"), limit_s=900).drop("_tx_id")
+    return M.payment_audit(_table(spark, base, "order_events"), limit_s=900)
 
 
 _AUDIT = f"""{_ORDERS},
@@ -133,7 +133,7 @@ FROM p FULL OUTER JOIN r ON p.tx_id = r.tx_id AND p.k = r.k"""
 
 def payment_daily_summary(spark: SparkSession, base: str) -> DataFrame:
     """Orders per creation day and audit outcome, and how many of their payments have a receipt."""
-    audit = M.payment_audit(_table(spark, base, "order_events"), limit_s=900)
+    audit = M.payment_audit(_table(spark, base, "order_events"), limit_s=900, with_tx=True)
     receipt_ids = _table(spark, base, "receipts").select(F.col("tx_id").alias("_rid")).distinct()
     day = M.utc_day(F.when(F.col("outcome") == "no_create", F.col("pay_ts")).otherwise(F.col("create_ts")))
     # Orders without a payment would all share one join key; their order ids, which no receipt holds,

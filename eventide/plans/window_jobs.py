@@ -299,10 +299,17 @@ FROM local l LEFT JOIN carry c ON l.id = c.id AND l.{BLOCK} = c.{BLOCK}
 """
 
 
+# Without a heavy sensor the named window is all that is needed.
+OVER_NAMED_WHOLE_SPARK_SQL = """
+SELECT seq, id, ts, vc, COUNT(vc) OVER w AS cnt_vc, CAST(SUM(vc) OVER w AS BIGINT) AS sum_vc
+FROM {blocked}
+WINDOW w AS (PARTITION BY id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+
 def over_named(spark: SparkSession, base: str, **blocking) -> DataFrame:
     """Count and sum of levels per sensor on one shared, named event-time window in SQL."""
     kb = W.event_blocks(readings(spark, base), "id", F.col("ts"), dedup_on="seq", **blocking)
-    return spark.sql(OVER_NAMED_SPARK_SQL, blocked=kb.df)
+    return spark.sql(OVER_NAMED_SPARK_SQL if kb.split else OVER_NAMED_WHOLE_SPARK_SQL, blocked=kb.df)
 
 
 OVER_NAMED_SQL = f"""{_DISTINCT}

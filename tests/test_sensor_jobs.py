@@ -83,6 +83,11 @@ def test_level_jumps_cut_into_blocks(spark):
 
 def test_control_modes_without_broadcast(spark):
     base = sf_dir("sf0.01")
-    got = A.modes_in_force(read_table(spark, base, "sensor_readings"), read_table(spark, base, "control_updates"),
-                           bucket_ms=3_600_000, max_broadcast_rows=0)
-    assert_same_as_sql(got, J.SENSOR_CONTROL_MODES_SQL, base)
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        got = A.modes_in_force(read_table(spark, base, "sensor_readings"), read_table(spark, base, "control_updates"))
+        assert_same_as_sql(got, J.SENSOR_CONTROL_MODES_SQL, base)
+    finally:
+        spark.conf.set(setting, before)

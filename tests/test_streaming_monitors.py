@@ -35,7 +35,7 @@ def test_streamed_audit_matches_batch_audit(spark):
     q.processAllAvailable()
     q.stop()
     got = sorted(r for r in out if r[0] != -1)
-    want = sorted(tuple(r) for r in M.payment_audit(orders).drop("_tx_id").collect())
+    want = sorted(tuple(r) for r in M.payment_audit(orders).collect())
     assert got == want
 
 
