@@ -44,6 +44,23 @@ def _group_labels(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
         label = new
 
 
+def plan_passes(rows: int, block_rows: int, threshold: float, recall: float) -> tuple[int, int]:
+    """The number of passes, and how many first signs of a key make two vectors meet.
+
+    Two vectors at an angle get equal signs from a random projection with probability 1 - angle / pi, whatever
+    the other rows are. There are enough passes for a pair at ``threshold`` to meet in one of them with
+    probability ``recall`` or more. Where that takes as many passes as there are blocks, one pass compares
+    every block with every other instead.
+    """
+    blocks = max(1, rows / block_rows)
+    bits = min(KEY_BITS - 1, 2 + math.ceil(math.log2(blocks)))
+    meet = (1 - math.acos(min(1.0, max(-1.0, threshold))) / math.pi) ** bits
+    if meet >= recall:
+        return 1, bits
+    passes = math.log(1 - recall) / math.log1p(-meet) if meet else math.inf
+    return (1, 0) if passes >= blocks else (math.ceil(passes), bits)
+
+
 def _compare(cell: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Compare the vectors of two blocks of one pass, or of one block with itself.
 
@@ -59,9 +76,9 @@ def _compare(cell: pd.DataFrame, threshold: float) -> pd.DataFrame:
     a, b = first[a], second[b]
     if left == right:
         a, b = a[a < b], b[a < b]
-    met = (np.abs(blocks[a, :turn] - blocks[b, :turn]) <= 1) | (prefixes[a, :turn] == prefixes[b, :turn])
-    new = ~met.any(axis=1)
-    a, b = a[new], b[new]
+    for t in range(turn):
+        new = (np.abs(blocks[a, t] - blocks[b, t]) > 1) & (prefixes[a, t] != prefixes[b, t])
+        a, b = a[new], b[new]
     copies = cell["copies"].to_numpy()
     partners = np.bincount(a, copies[b], len(cell)) + np.bincount(b, copies[a], len(cell))
     linked = np.flatnonzero(partners)
@@ -75,7 +92,7 @@ def near_duplicate_vectors(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     threshold: float = 0.9,
-    passes: int = 8,
+    recall: float = 0.99,
     block_rows: int = 512,
     seed: int = 11,
 ) -> DataFrame:
@@ -85,7 +102,9 @@ def near_duplicate_vectors(
     projections and cut into blocks of ``block_rows``. A vector meets those of its own and the
     neighbouring blocks, and however many more share the first signs of its key; their number grows
     with the table, so that only a dense group exceeds a block. Every link found is verified in double
-    precision. Close vectors miss each other only if every pass parts them.
+    precision. Close vectors miss each other only if every pass parts them; the number of passes grows with
+    the table, so that a pair at ``threshold`` is found with probability ``recall`` or more at every size, and
+    closer pairs more surely.
 
     ``n_links`` counts the vectors linked directly, copies included, and ``component_id`` is the smallest
     id reachable. Unusable vectors (null, zero, or with a null or non-finite number) and rows with a null
@@ -104,14 +123,16 @@ def near_duplicate_vectors(
     )
     distinct = saved(distinct, "distinct-vectors")
     rows = distinct.count()
-    prefix_bits = min(KEY_BITS - 1, 2 + math.ceil(math.log2(max(1, rows / block_rows))))
+    passes, prefix_bits = plan_passes(rows, block_rows, threshold, recall)
 
     def keys(nodes, data):
         x = np.frombuffer(b"".join(data.to_pylist()), dtype=np.float64).reshape(len(data), -1)
-        planes = np.random.default_rng(seed).normal(size=(x.shape[1], passes * KEY_BITS))
-        signs = (x @ planes > 0).reshape(len(x) * passes, KEY_BITS)
-        key = np.packbits(signs, axis=1).view(">u4").ravel().astype(np.int64)
-        return {"node": np.repeat(nodes.to_numpy(), passes), "turn": np.tile(np.arange(passes), len(x)), "key": key}
+        rng = np.random.default_rng(seed)
+        key = np.empty((len(x), passes), dtype=np.int64)
+        for t in range(passes):
+            signs = x @ rng.normal(size=(x.shape[1], KEY_BITS)) > 0
+            key[:, t] = np.packbits(signs, axis=1).view(">u4").ravel()
+        return {"node": np.repeat(nodes.to_numpy(), passes), "turn": np.tile(np.arange(passes), len(x)), "key": key.ravel()}
 
     ordered = map_columns(distinct, ["node", "vector"], keys, "node long, turn int, key long")
     # Ties are broken by a hash, so that a dense group is cut into ranges like any other rows.
@@ -154,6 +175,7 @@ def near_duplicate_vectors(
         F.col("turns.prefix").alias("prefixes"),
         F.explode("turns").alias("t"),
     )
+    until = lambda name: F.slice(name, 1, F.col("t.turn") + 1).alias(name)
     block = F.col("t.block")
     pairs = F.concat(
         F.transform(F.sequence(block, F.greatest(block + 1, "t.to")), lambda j: F.struct(block.alias("left"), j.alias("right"))),
@@ -162,7 +184,7 @@ def near_duplicate_vectors(
             lambda i: F.struct(i.alias("left"), block.alias("right")),
         ),
     )
-    cells = met.select("node", "copies", "vector", "blocks", "prefixes", F.col("t.turn").alias("turn"), F.inline(pairs))
+    cells = met.select("node", "copies", "vector", until("blocks"), until("prefixes"), F.col("t.turn").alias("turn"), F.inline(pairs))
     found = cells.groupBy("turn", "left", "right").applyInPandas(
         lambda cell: _compare(cell, threshold), "node long, partners long, other long"
     )

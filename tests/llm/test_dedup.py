@@ -160,3 +160,26 @@ def test_vectors_link_as_in_all_pairs(spark):
     assert {i: got[i] for i in ids} == {i: (int(near[k].sum()) - 1, ids[label[k]]) for k, i in enumerate(ids)}
     assert all(got[i] == (0, i) for i in range(200, 205)) and got[None] == (0, None)
     assert embedding_dedup.near_duplicate_vectors(frame.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("threshold", [0.7, 0.9])
+def test_pairs_at_the_threshold_are_found_among_many_blocks(spark, threshold):
+    rng = np.random.default_rng(4)
+    pairs, dims, cosine = 200, 96, threshold + 0.001
+    a, b = (rng.normal(size=(pairs, dims)) for _ in range(2))
+    a /= np.linalg.norm(a, axis=1)[:, None]
+    b -= (a * b).sum(axis=1)[:, None] * a
+    b /= np.linalg.norm(b, axis=1)[:, None]
+    x = np.concatenate([a, cosine * a + np.sqrt(1 - cosine**2) * b])
+    frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = embedding_dedup.near_duplicate_vectors(frame, threshold=threshold, block_rows=16)
+    got = {r.vec_id: r.component_id for r in found.collect()}
+    assert sum(got[k + pairs] == k for k in range(pairs)) >= 0.985 * pairs
+
+
+@pytest.mark.parametrize("rows", [10**3, 10**5, 10**7, 10**9])
+def test_passes_keep_the_recall_at_every_size(rows):
+    passes, bits = embedding_dedup.plan_passes(rows, 512, 0.9, 0.99)
+    meet = (1 - np.arccos(0.9) / np.pi) ** bits
+    assert 1 - (1 - meet) ** passes >= 0.99
+    assert embedding_dedup.plan_passes(rows, 512, -1.0, 0.99) == (1, 0)
