@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import re
 import string
+import zlib
+from bisect import bisect_left
+from collections.abc import Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -13,34 +17,86 @@ from pyspark.sql import functions as F
 from eventide.llm.common import map_columns, saved, with_carried
 
 _PUNCTUATION = string.punctuation.encode()
-_WORD = re.compile(r"\S+")
-_UNIT_ENDS = ".,;:!?"
+#: Characters of scripts without blanks between words. One of Chinese and Japanese counts as half a word, and
+#: one of Thai, Lao, Tibetan, Burmese and Khmer as a quarter.
+_HALF = "\u3001-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff01-\uffef\U00020000-\U0003ffff"
+_QUARTER = "\u0e00-\u109f\u1780-\u17ff"
+_WORD = re.compile(rf"[{_HALF}{_QUARTER}]|[^\s{_HALF}{_QUARTER}]+")
+_UNSPACED = re.compile(f"[{_HALF}{_QUARTER}]")
+_IS_HALF = re.compile(f"[{_HALF}]")
+#: Sentence and clause marks of Latin, Greek, Armenian, Arabic, Indian, Burmese, Ethiopic, Khmer and East Asian texts.
+_UNIT_ENDS = frozenset(".,;:!?…·։،؛؟۔।॥၊။።፣፤፥፧។、。，．：；！？｡､")
 LONGEST_UNIT = 16
 
 
-def units(text: str) -> tuple[list[str], list[tuple[int, int]]]:
-    """The words of a text and the word range of each unit.
-
-    A unit ends at a line feed, after punctuation and before a capitalised word, so that a passage pasted
-    into the middle of a line still falls into the same units as elsewhere. Of several such places in a row,
-    as in a text all in capitals, only the first counts. Where none comes, a unit ends after
-    ``LONGEST_UNIT`` words, so that one word repeated without end falls into equal units.
+def _word_size(word: str) -> float:
+    if not _UNSPACED.match(word):
+        return 1.0
+    return 0.5 if _IS_HALF.match(word) else 0.25
+
+
+def _peaks(places: Sequence[int], ranks: list[int], at: Sequence[float], start: int, end: int, least: int) -> list[int]:
+    """The places with a higher rank than all others nearer than ``least`` words; none that near to an end."""
+    inside = [(at[k], k, r) for k, r in zip(places, ranks) if at[k] - at[start] >= least and at[end] - at[k] >= least]
+    found = []
+    for i, (x, k, rank) in enumerate(inside):
+        j = i - 1
+        while j >= 0 and x - inside[j][0] < least and inside[j][2] < rank:
+            j -= 1
+        if j >= 0 and x - inside[j][0] < least:
+            continue
+        j = i + 1
+        while j < len(inside) and inside[j][0] - x < least and inside[j][2] < rank:
+            j += 1
+        if j == len(inside) or inside[j][0] - x >= least:
+            found.append(k)
+    return found
+
+
+def units(text: str, least: int = 4) -> tuple[list[str], list[tuple[int, int, float]]]:
+    """The words of a text, and the word range and length in words of each unit.
+
+    Units follow each other without gaps and have ``least`` words or more, unless the whole text is shorter.
+    They end at line feeds, after punctuation or else before capitalised words; of several such places nearer
+    than ``least`` words, a hash of the words beside them chooses. Where none comes for ``LONGEST_UNIT`` words,
+    the hash chooses among all words. So ends depend on nearby words only, and a passage falls into the same
+    units wherever it is pasted. One word repeated without end leaves no choice and is cut into equal units.
     """
+    unspaced = not text.isascii() and _UNSPACED.search(text)
     words: list[str] = []
-    ranges = []
+    places: list[int] = []
+    ranks: list[int] = []
+
+    def beside(k: int) -> int:
+        return zlib.crc32(f"{words[k - 1]} {words[k]}".encode("utf-8", "surrogatepass"))
+
     for line in text.split("\n"):
         base = len(words)
-        words += line.split()
-        start = base
-        in_row = True
-        for k in range(base + 1, len(words)):
-            breaks = words[k][0].isupper() or words[k - 1][-1] in _UNIT_ENDS
-            if breaks and not in_row or k - start == LONGEST_UNIT:
-                ranges.append((start, k))
-                start = k
-            in_row = breaks
-        if len(words) > base:
-            ranges.append((start, len(words)))
+        words += _WORD.findall(line) if unspaced else line.split()
+        for k in range(max(1, base), len(words)):
+            if k == base or words[k - 1][-1] in _UNIT_ENDS:
+                places.append(k)
+                ranks.append(beside(k) + (1 << 32))
+            elif words[k][0].isupper():
+                places.append(k)
+                ranks.append(beside(k))
+    if not words:
+        return words, []
+    at = [0.0, *accumulate(map(_word_size, words))] if unspaced else range(len(words) + 1)
+    ranges = []
+    start = 0
+    for end in [*_peaks(places, ranks, at, 0, len(words), least), len(words)]:
+        inner = []
+        if at[end] - at[start] > LONGEST_UNIT:
+            every = range(start + 1, end)
+            inner = _peaks(every, [beside(k) for k in every], at, start, end, least)
+        for stop in [*inner, end]:
+            while at[stop] - at[start] >= LONGEST_UNIT + least:
+                cut = bisect_left(at, at[start] + LONGEST_UNIT, start)
+                ranges.append((start, cut, at[cut] - at[start]))
+                start = cut
+            ranges.append((start, stop, at[stop] - at[start]))
+            start = stop
     return words, ranges
 
 
@@ -51,23 +107,15 @@ def unit_digest(words: list[str]) -> bytes:
 
 
 def repeated_spans(text: str, repeated: set[int], min_unit_words: int, min_words: int) -> list[tuple[int, int]]:
-    """Offsets of the passages made of repeated units.
-
-    A passage starts and ends with a repeated unit, may hold units too short to be hashed in between,
-    and has ``min_words`` words or more in its repeated units.
-    """
-    runs: list[list[int]] = []
-    joins = False
-    for k, (start, end) in enumerate(units(text)[1]):
+    """Offsets of the passages of ``min_words`` words or more that are made of repeated units."""
+    runs: list[list[float]] = []
+    for k, (start, end, size) in enumerate(units(text, min_unit_words)[1]):
         if k in repeated:
-            if joins:
+            if k - 1 in repeated:
                 runs[-1][1] = end
-                runs[-1][2] += end - start
+                runs[-1][2] += size
             else:
-                runs.append([start, end, end - start])
-            joins = True
-        elif end - start >= min_unit_words:
-            joins = False
+                runs.append([start, end, size])
     runs = [r for r in runs if r[2] >= min_words]
     places = [m.span() for m in _WORD.finditer(text)] if runs else []
     return [(places[a][0], places[b - 1][1]) for a, b, _ in runs]
@@ -83,8 +131,8 @@ def dedup_passages(
 ) -> DataFrame:
     """Remove passages that occurred earlier, in document id and then text order.
 
-    Units of ``min_unit_words`` words or more are hashed without case, punctuation and spacing. The
-    first occurrence of each digest stays; later ones are cut out where they form a passage of
+    Each text is cut into units of ``min_unit_words`` words or more, which are hashed without case,
+    punctuation and spacing. The first occurrence of each digest stays; later ones are cut out where they form a passage of
     ``min_words`` words or more.
 
     Returns ``(id_col, kept_text, removed)`` for every input row; ``removed`` lists the offsets
@@ -98,11 +146,10 @@ def dedup_passages(
         for i, t in zip(ids.to_pylist(), texts):
             if i is None or not t.is_valid:
                 continue
-            words, ranges = units(t.as_py())
-            long = [(k, a, b) for k, (a, b) in enumerate(ranges) if b - a >= min_unit_words]
-            out["id"] += [i] * len(long)
-            out["unit"] += [k for k, _, _ in long]
-            out["digest"] += [unit_digest(words[a:b]) for _, a, b in long]
+            words, ranges = units(t.as_py(), min_unit_words)
+            out["id"] += [i] * len(ranges)
+            out["unit"] += range(len(ranges))
+            out["digest"] += [unit_digest(words[a:b]) for a, b, _ in ranges]
         return out
 
     found = saved(map_columns(docs, [id_col, text_col], digests, "id long, unit int, digest binary"), "units")

@@ -144,6 +144,38 @@ def test_repeated_passage_is_cut_from_odd_text(spark):
     assert len(got[4].kept_text.split()) < 50
 
 
+def _invented(kind, r, n):
+    """``n`` words of invented text in the manner of ``kind``."""
+    word = lambda letters, k: "".join(r.choice(letters) for _ in range(k))
+    if kind == "chinese":
+        return "".join(chr(r.randrange(0x4E00, 0x9FA5)) for _ in range(2 * n))
+    if kind == "hindi":
+        return " ".join(word("कखगघचछजझटठडढतथदध", 5) for _ in range(n))
+    words = [word("abcdefgh", 6) for _ in range(n)]
+    if kind == "nouns":
+        return " ".join(w.capitalize() if r.random() < 0.35 else w for w in words)
+    if kind == "list":
+        return "".join(w + r.choice(" \n\n") for w in words).strip()
+    return " ".join(words)
+
+
+@pytest.mark.parametrize("kind", ["nouns", "list", "lower", "hindi", "chinese"])
+def test_pasted_passages_fall_into_the_same_units(kind):
+    r = random.Random(8)
+    for _ in range(50):
+        passage = _invented(kind, r, 60)
+        gap = "" if kind == "chinese" else " "
+        first, second = (gap.join([_invented(kind, r, r.randrange(5, 40)), passage, _invented(kind, r, 20)]) for _ in range(2))
+        words, ranges = passage_dedup.units(first)
+        assert [a for a, _, _ in ranges] + [len(words)] == [0] + [b for _, b, _ in ranges]
+        assert all(4 <= size < 20.5 for *_, size in ranges)
+        known = {passage_dedup.unit_digest(words[a:b]) for a, b, _ in ranges}
+        words, ranges = passage_dedup.units(second)
+        repeated = {k for k, (a, b, _) in enumerate(ranges) if passage_dedup.unit_digest(words[a:b]) in known}
+        spans = passage_dedup.repeated_spans(second, repeated, 4, 25)
+        assert len(spans) == 1 and second[slice(*spans[0])] in passage
+
+
 def test_vectors_link_as_in_all_pairs(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(30, 16))
