@@ -6,6 +6,8 @@ of long texts.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,9 @@ from eventide.llm import (
     simhash,
     subwords,
     url_filter,
+    vector_codes,
 )
-from eventide.llm.common import read
+from eventide.llm.common import read, saved
 
 #: Hosts and paths that crawls may or may not take; the longest rule that fits a URL decides.
 URL_RULES = {
@@ -96,3 +99,14 @@ def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every embedding's links and group; the smallest id of each group is kept."""
     found = embedding_dedup.near_duplicate_vectors(read(spark, base_dir, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def vector_code_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding's code, its error, and the summed error of its label."""
+    coded, books = vector_codes.compress_vectors(read(spark, base_dir, "embeddings"))
+    coded = saved(coded, "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    hexed = F.lower(F.array_join(F.transform("code", lambda c: F.lpad(F.hex(c), 2, "0")), ""))
+    joined = coded.join(by_label, F.col("label").eqNullSafe(F.col("of")))
+    return joined.select("vec_id", hexed.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
