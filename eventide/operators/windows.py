@@ -79,7 +79,18 @@ def sessions(
 
     The gap is fixed (``gap_ms``) or set by each row (``gap_expr_ms``). Returns ``key, window_start,
     window_end`` and the aggregates.
+
+    On a stream ``t`` must carry a watermark. Spark's state then merges sessions that a late row joins, and in
+    append mode each session is emitted once, when it can't grow any more. ``tiebreak`` and the block sizes
+    concern tables only.
     """
+    if df.isStreaming:
+        rows = df.dropDuplicatesWithinWatermark([dedup_on]) if dedup_on else df
+        gap = F.lit(gap_ms) if gap_expr_ms is None else gap_expr_ms
+        window = F.session_window(t, F.concat(gap.cast("string"), F.lit(" milliseconds"))).alias("_w")
+        aggs = aggs or {"readings": F.count(F.lit(1))}
+        found = rows.groupBy(key, window).agg(*[c.alias(n) for n, c in aggs.items()])
+        return found.select(key, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), *aggs)
     t_ms = F.unix_micros(F.col(t)).cast("long")
     gap = F.lit(gap_ms * 1000) if gap_ms is not None else (gap_expr_ms * 1000)
     base = df.withColumn("_t", t_ms).withColumn("_end", F.col("_t") + gap.cast("long"))

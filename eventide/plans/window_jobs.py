@@ -200,6 +200,18 @@ def session_sum(spark: SparkSession, base: str) -> DataFrame:
 SESSION_SUM_SQL = _session_sql(2_000, "CAST(SUM(vc) AS BIGINT)", "vc_sum")
 
 
+def sql_session_sum(spark: SparkSession, base: str) -> DataFrame:
+    """Level sum per sensor per session with a 2 s gap, in one SQL statement over a registered view.
+
+    Readings exactly one gap apart share a session, as in ``session_sum``, whose blocks also suit a sensor
+    with a large share of all readings."""
+    view = register_readings_view(spark, base)
+    return spark.sql(
+        f"""SELECT id, session_window.start AS window_start, session_window.end AS window_end, CAST(SUM(vc) AS BIGINT) AS vc_sum
+            FROM {view} GROUP BY id, session_window(t, '2 seconds')"""
+    )
+
+
 def window_session_dynamic(spark: SparkSession, base: str) -> DataFrame:
     """Sessions on the recorded clock where each reading sets its own gap from its level.
 

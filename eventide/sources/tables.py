@@ -20,6 +20,8 @@ SCHEMAS: dict[str, str] = {
     "marketing_events": "user_id long, behavior string, channel string, ts long",
     "page_visits": "user string, url string, ts long",
     "control_updates": "seq long, ts long, setting string",
+    "level_limits": "seq long, id string, ts long, max_level int",
+    "flow_readings": "seq long, id string, ts long, flow int",
 }
 
 
