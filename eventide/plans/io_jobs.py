@@ -14,6 +14,7 @@ from eventide.operators import partitioning as PT
 from eventide.session import use_utc
 from eventide.sinks import files, messages, stores
 from eventide.sources import catalog
+from eventide.sources.replay import ReadingLog, read_offsets
 from eventide.sources.tables import read_table, table_path
 
 DEFAULT_SENSOR = "ws_0000001"
@@ -71,6 +72,14 @@ def sensor_custom_sink(spark: SparkSession, base: str) -> DataFrame:
 SENSOR_CUSTOM_SINK_SQL = SENSOR_JDBC_APPEND_SQL
 
 
+def src_user_defined(spark: SparkSession, base: str, first: int | None = None, end: int | None = None) -> DataFrame:
+    """Stored readings through a source written in Python, from offset ``first`` to before ``end``."""
+    return read_offsets(spark, ReadingLog, table_path(base, "sensor_readings"), first, end)
+
+
+SRC_USER_DEFINED_SQL = "SELECT seq, id, ts, vc FROM sensor_readings"
+
+
 def src_catalog_table(spark: SparkSession, base: str, database: str = "sensors", table: str = "readings") -> DataFrame:
     """The readings registered as a catalog table in a named database, then read by name."""
     use_utc(spark)

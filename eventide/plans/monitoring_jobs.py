@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.accumulators import UserFold
 from eventide.operators import monitoring as M
+from eventide.operators.windows import event_blocks
 from eventide.session import use_utc
 from eventide.sources.tables import read_table
 
@@ -187,3 +189,51 @@ def login_fail_ip_report(spark: SparkSession, base: str) -> DataFrame:
 LOGIN_FAIL_IP_REPORT_SQL = f"""{_LOGINS}
 SELECT ip, COUNT(*) AS fails, COUNT(DISTINCT user_id) AS users, MIN(ts) AS first_ts, MAX(ts) AS last_ts
 FROM l WHERE event_type = 'fail' AND ip IS NOT NULL GROUP BY ip"""
+
+
+#: A sign-in limit in seconds: what an attempt costs, and the most credit that an account can save up.
+ATTEMPT_COST, MOST_CREDIT = 60, 180
+
+
+def login_limit_refusals(spark: SparkSession, base: str, **blocking) -> DataFrame:
+    """Sign-in attempts that a limit per account would have refused, with the seconds still missing.
+
+    An account gains a second of credit each second, up to ``MOST_CREDIT``, and each attempt costs
+    ``ATTEMPT_COST``. What some attempts do to the credit is an addition between two bounds. Two of these in a
+    row make another, so the fold's results merge and a busy account can be cut into blocks.
+    """
+
+    def then(a: tuple, b: tuple) -> tuple:
+        (add, low, high), (more, least, most) = a, b
+        return add + more, min(most, max(least, low + more)), min(most, max(least, high + more))
+
+    def credit(before: tuple | None, ts: int) -> int:
+        """What an attempt at ``ts`` finds after the attempts in ``before``, which began with full credit."""
+        if before is None:
+            return MOST_CREDIT
+        _, last, (add, low, high) = before
+        return min(MOST_CREDIT, min(high, max(low, MOST_CREDIT + add)) + ts - last)
+
+    def refuse(before: tuple | None, seq: int, ts: int, event_type: str):
+        if (found := credit(before, ts)) < ATTEMPT_COST:
+            yield seq, ts, event_type, ATTEMPT_COST - found
+
+    limit = UserFold(
+        lift=lambda seq, ts, event_type: (ts, ts, (-ATTEMPT_COST, 0, MOST_CREDIT - ATTEMPT_COST)),
+        merge=lambda a, b: (a[0], b[1], then(then(a[2], (b[0] - a[1], 0, MOST_CREDIT)), b[2])),
+        emit=refuse,
+        output="seq long, ts long, event_type string, wait_s long",
+    )
+    logins = read_table(spark, base, "login_events").select("seq", "user_id", "event_type", "ts")
+    rows = event_blocks(logins, "user_id", F.col("ts") * 1000, "seq", **blocking)
+    return limit.apply(rows, ["ts", "seq"], ["seq", "ts", "event_type"]).select("seq", "user_id", "ts", "event_type", "wait_s")
+
+
+LOGIN_LIMIT_REFUSALS_SQL = """
+WITH RECURSIVE n AS MATERIALIZED (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY ts, seq) AS rn
+  FROM (SELECT DISTINCT seq, user_id, ts, event_type FROM login_events)),
+f AS (SELECT *, CAST(180 AS BIGINT) AS found FROM n WHERE rn = 1
+      UNION ALL
+      SELECT n.*, LEAST(180, GREATEST(0, f.found - 60) + n.ts - f.ts) FROM f JOIN n ON n.user_id = f.user_id AND n.rn = f.rn + 1)
+SELECT seq, user_id, ts, event_type, 60 - found AS wait_s FROM f WHERE found < 60"""

@@ -5,10 +5,13 @@ The ``*_SQL`` constants state each result for DuckDB over views named after the
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import udfs
+from eventide.functions.accumulators import UserAggregate
 from eventide.operators import alerts as A
 from eventide.operators.windows import event_blocks
 from eventide.session import use_utc
@@ -259,3 +262,63 @@ m AS (SELECT r.seq, r.id, r.ts, r.vc, arg_max_null(c.setting, (c.ts, c.seq)) AS
       FROM r LEFT JOIN c ON c.ts <= r.ts GROUP BY 1, 2, 3, 4)
 SELECT seq, id, ts, vc, CASE WHEN n > 0 AND setting = '1' THEN '1' WHEN n > 0 AND setting = '2' THEN '2' ELSE 'default' END AS mode
 FROM m"""
+
+
+DAY_MS = 86_400_000
+
+
+def _volumes_by_day(start: np.ndarray, end: np.ndarray, flow: np.ndarray) -> dict[int, tuple[int, int, int]]:
+    """Per day the milliseconds covered, the flow summed over them, and the largest flow."""
+    held = end > start
+    start, end, flow = start[held], end[held], flow[held]
+    first, days = start // DAY_MS, (end - 1) // DAY_MS - start // DAY_MS + 1
+    part = np.repeat(np.arange(len(start)), days)
+    day = first[part] + np.arange(len(part)) - np.repeat(np.cumsum(days) - days, days)
+    ms = np.minimum(end[part], (day + 1) * DAY_MS) - np.maximum(start[part], day * DAY_MS)
+    names, place = np.unique(day, return_inverse=True)
+    sums, peak = np.zeros((2, len(names)), dtype=np.int64), np.full(len(names), np.iinfo(np.int64).min)
+    np.add.at(sums[0], place, ms)
+    np.add.at(sums[1], place, ms * flow[part])
+    np.maximum.at(peak, place, flow[part])
+    return {int(d): (int(m), int(v), int(p)) for d, m, v, p in zip(names, *sums, peak)}
+
+
+def _join_volumes(a: tuple, b: tuple) -> tuple:
+    """Accumulators hold the first time, the last time and flow, and the volumes by day. The last flow of the
+    earlier one lasts until the later one begins."""
+    between = _volumes_by_day(*(np.array([x], dtype=np.int64) for x in (a[1], b[0], a[2])))
+    days = dict(a[3])
+    for day, (ms, volume, peak) in [*between.items(), *b[3].items()]:
+        before = days.get(day, (0, 0, peak))
+        days[day] = before[0] + ms, before[1] + volume, max(before[2], peak)
+    return a[0], b[1], b[2], days
+
+
+def flow_volume_daily(spark: SparkSession, base: str, **blocking) -> DataFrame:
+    """Per flow meter and UTC day: the time covered by readings, the litres that passed, and the peak flow.
+
+    A reading's flow lasts until the meter's next one. The aggregate's accumulators join in time order, so a
+    meter with most of the readings is spread over tasks."""
+
+    def build(rows: pd.DataFrame) -> tuple:
+        ts, flow = rows["ts"].to_numpy(dtype=np.int64), rows["flow"].to_numpy(dtype=np.int64)
+        return int(ts[0]), int(ts[-1]), int(flow[-1]), _volumes_by_day(ts[:-1], ts[1:], flow[:-1])
+
+    volumes = UserAggregate(
+        build, _join_volumes, lambda a: [(d, ms, v / 1000, peak) for d, (ms, v, peak) in a[3].items()],
+        "epoch_day long, covered_ms long, volume_l double, peak_flow int",
+    )
+    rows = event_blocks(read_table(spark, base, "flow_readings").where("flow is not null"), "id", F.col("ts"), "seq", **blocking)
+    found = volumes.apply(rows, ["ts", "seq"], ["ts", "flow"])
+    day = F.date_from_unix_date(F.col("epoch_day").cast("int")).alias("day")
+    return found.select("id", day, "covered_ms", "volume_l", "peak_flow")
+
+
+FLOW_VOLUME_DAILY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM flow_readings WHERE flow IS NOT NULL),
+n AS (SELECT *, LEAD(ts) OVER (PARTITION BY id ORDER BY ts, seq) AS until FROM r),
+d AS (SELECT *, unnest(range(ts // 86400000, (until - 1) // 86400000 + 1)) AS d FROM n WHERE until > ts),
+m AS (SELECT id, d, flow, LEAST(until, (d + 1) * 86400000) - GREATEST(ts, d * 86400000) AS ms FROM d)
+SELECT id, DATE '1970-01-01' + CAST(d AS INTEGER) AS day, CAST(SUM(ms) AS BIGINT) AS covered_ms,
+       CAST(SUM(ms * flow) AS DOUBLE) / 1000 AS volume_l, MAX(flow) AS peak_flow
+FROM m GROUP BY id, d"""

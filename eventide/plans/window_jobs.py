@@ -212,6 +212,9 @@ def sql_session_sum(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+SQL_SESSION_SUM_SQL = SESSION_SUM_SQL
+
+
 def window_session_dynamic(spark: SparkSession, base: str) -> DataFrame:
     """Sessions on the recorded clock where each reading sets its own gap from its level.
 

@@ -16,7 +16,7 @@ JOBS = [
     "table_tumble_sum", "table_slide_sum", "sql_tumble_sum", "sql_hop_sum", "window_session", "session_sum",
     "window_session_dynamic", "window_count_tumble", "window_count_slide", "over_unbounded", "over_range",
     "over_rows", "over_named", "event_time_column", "event_time_computed", "window_tumble_ingest",
-    "window_slide_ingest", "window_session_ingest", "sensor_daily_levels",
+    "window_slide_ingest", "window_session_ingest", "sensor_daily_levels", "sql_session_sum",
 ]
 
 
