@@ -51,12 +51,20 @@ def round_robin(df: DataFrame, partitions: int) -> DataFrame:
 
 
 def rescale(df: DataFrame, partitions: int) -> DataFrame:
-    """Change the partition count: shrinking merges neighbouring partitions without a shuffle;
-    growing has to redistribute, round-robin."""
+    """Change the partition count, moving rows only between neighbouring partitions.
+
+    Shrinking merges neighbours without a shuffle. Growing deals each partition's rows in turn to a group of
+    new partitions that it shares with no other, so sizes within a group differ by at most one."""
     current = df.rdd.getNumPartitions()
     if partitions <= current:
         return df.coalesce(partitions)
-    return df.repartition(partitions)
+    if not current:
+        return df.repartition(partitions)
+    own, place = F.spark_partition_id().cast("long"), F.monotonically_increasing_id()
+    placed = df.withColumn("_own", own).withColumn("_at", place.bitwiseAND(F.lit((1 << 33) - 1)))
+    first = lambda p: F.floor(p * partitions / F.lit(current))
+    target = first(F.col("_own")) + F.pmod(F.col("_at"), first(F.col("_own") + 1) - first(F.col("_own")))
+    return _to_partition(placed, target, partitions).drop("_own", "_at")
 
 
 def copies(df: DataFrame, partitions: int, copy: str = "copy") -> DataFrame:

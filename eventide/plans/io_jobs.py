@@ -7,11 +7,13 @@ reading, with the destination (folder, topic, store client, database address) as
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import partitioning as PT
-from eventide.session import use_utc
+from eventide.session import ensure_checkpoint_dir, use_utc
 from eventide.sinks import files, messages, stores
 from eventide.sources import catalog
 from eventide.sources.replay import ReadingLog, read_offsets
@@ -65,8 +67,11 @@ SENSOR_JDBC_APPEND_SQL = "SELECT seq, id, ts, vc FROM sensor_readings"
 
 
 def sensor_custom_sink(spark: SparkSession, base: str) -> DataFrame:
-    """The rows a user sink receives (``sinks.stores.deliver``): every reading."""
-    return readings(spark, base).select("seq", "id", "ts", "vc")
+    """Every reading sent through a sink written in Python, as the sink's folder holds them afterwards."""
+    rows = readings(spark, base).select("seq", "id", "ts", "vc")
+    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/sink-{uuid.uuid4().hex}"
+    stores.deliver(rows, lambda: stores.FolderSink(folder))
+    return spark.read.schema(rows.schema).json(folder)
 
 
 SENSOR_CUSTOM_SINK_SQL = SENSOR_JDBC_APPEND_SQL

@@ -136,13 +136,15 @@ FROM p FULL OUTER JOIN r ON p.tx_id = r.tx_id AND p.k = r.k"""
 def payment_daily_summary(spark: SparkSession, base: str) -> DataFrame:
     """Orders per creation day and audit outcome, and how many of their payments have a receipt."""
     audit = M.payment_audit(_table(spark, base, "order_events"), limit_s=900, with_tx=True)
-    receipt_ids = _table(spark, base, "receipts").select(F.col("tx_id").alias("_rid")).distinct()
+    receipt_ids = _table(spark, base, "receipts").select(F.col("tx_id").alias("_rid"), F.lit(0).cast("long").alias("_part")).distinct()
     day = M.utc_day(F.when(F.col("outcome") == "no_create", F.col("pay_ts")).otherwise(F.col("create_ts")))
-    # Orders without a payment would all share one join key; their order ids, which no receipt holds,
-    # spread them instead.
+    # Orders without a payment would all share one join key; their order ids spread them instead. A second
+    # column keeps them apart from receipts, which all have 0 there.
     unpaid = F.coalesce(F.col("_tx_id"), F.lit("")) == ""
-    key = F.when(unpaid, F.concat(F.lit("order "), F.col("order_id").cast("string"))).otherwise(F.col("_tx_id"))
-    joined = audit.withColumn("_key", key).join(receipt_ids, F.col("_key") == F.col("_rid"), "left")
+    keyed = audit.withColumn("_key", F.when(~unpaid, F.col("_tx_id")).otherwise("")).withColumn(
+        "_spread", F.when(unpaid, F.xxhash64("order_id").bitwiseOR(F.lit(1))).otherwise(0)
+    )
+    joined = keyed.join(receipt_ids, (F.col("_key") == F.col("_rid")) & (F.col("_spread") == F.col("_part")), "left")
     return joined.groupBy(day.alias("day"), "outcome").agg(
         F.count(F.lit(1)).alias("orders"), F.count("_rid").alias("with_receipt")
     )

@@ -9,9 +9,12 @@ run would.
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable, Iterable
 from typing import Protocol
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,6 +59,32 @@ def deliver(df: DataFrame, sink_factory: Callable[[], Sink], epoch_id: int = 0)
     return None
 
 
+class FolderSink:
+    """A sink that writes each task's rows as lines of JSON into one file of a shared folder.
+
+    The file gets its final name only after the last row, so a task that fails leaves nothing to be read,
+    and one that runs again replaces what it wrote before."""
+
+    def __init__(self, folder: str):
+        self.folder, self.file = folder, None
+
+    def open(self, partition_id: int, epoch_id: int) -> bool:
+        self.files, root = FileSystem.from_uri(self.folder if "://" in self.folder else "file://" + self.folder.removeprefix("file:"))
+        self.files.create_dir(root)
+        self.target, self.temporary = (f"{root}/{prefix}{epoch_id}-{partition_id}" for prefix in ("part-", f"_open-{uuid.uuid4().hex}-"))
+        self.file = self.files.open_output_stream(self.temporary)
+        return True
+
+    def process(self, row) -> None:
+        self.file.write(json.dumps(row.asDict()).encode() + b"\n")
+
+    def close(self, error: BaseException | None) -> None:
+        if self.file:
+            self.file.close()
+            if error is None:
+                self.files.move(self.temporary, self.target)
+
+
 class _StreamSink:
     """Adapter giving ``writeStream.foreach`` a fresh user sink per task."""
 

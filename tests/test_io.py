@@ -297,3 +297,21 @@ def test_jdbc_stream_keeps_copies_of_later_batches(spark):
         stream = spark.readStream.schema(SCHEMAS["sensor_readings"]).option("maxFilesPerTrigger", 1).parquet(f"{landing}/p*")
         stores.start_jdbc_append(stream, url, "readings", props, "seq", fresh("copies-ck")).awaitTermination()
         assert sorted(r.seq for r in spark.read.jdbc(url, "readings", properties=props).collect()) == [1, 1, 2, 3]
+
+
+def test_growing_keeps_rows_in_their_own_group_of_partitions(spark):
+    rows = spark.range(0, 1000, 1, 3).withColumn("old", F.spark_partition_id())
+    for n in (4, 7, 9):
+        placed = PT.rescale(rows, n).withColumn("new", F.spark_partition_id())
+        found = placed.groupBy("new", "old").count().collect()
+        assert sorted(x.new for x in found) == list(range(n))
+        for old in range(3):
+            sizes = [x["count"] for x in found if x.old == old]
+            assert sum(sizes) in (333, 334) and max(sizes) - min(sizes) <= 1
+
+
+def test_failed_task_leaves_no_file(tmp_path):
+    sink = stores.FolderSink(str(tmp_path))
+    sink.open(3, 0)
+    sink.close(ValueError("made up for the test"))
+    assert not [f for f in tmp_path.iterdir() if not f.name.startswith("_")]
