@@ -57,17 +57,30 @@ def map_columns(
     return df.mapInArrow(run, schema)
 
 
-def with_carried(docs: DataFrame, id_col: str, text_col: str, carry: list[str] | None) -> DataFrame:
-    """``docs`` as ``(id, text)``, and ``carried`` with the columns named in ``carry``.
+def with_carried(docs: DataFrame, id_col: str, text_col: str, carry: list[str] | None, also: tuple[str, ...] = ()) -> DataFrame:
+    """``docs`` as ``(id, text)``, the columns in ``also``, and ``carried`` with the columns named in ``carry``.
 
     A struct keeps carried columns apart from an operator's own, whatever their names are."""
     extra = [F.struct(*[F.col(f"`{c}`") for c in carry]).alias("carried")] if carry else []
-    return docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"), *extra)
+    return docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"), *also, *extra)
 
 
 def hashed_sample(docs: DataFrame, picked: DataFrame, rows: int, id_col: str, text_col: str) -> DataFrame:
-    """The documents of at most ``rows`` rows of ``picked``, taken by a hash of ``id``, as ``(id, text)``
-    next to the other columns of ``picked``. The chosen ids are few enough to broadcast, so the
-    documents are scanned once and not shuffled; null texts are left out."""
-    chosen = picked.where("id is not null").orderBy(F.xxhash64("id"), "id").limit(rows)
+    """The documents of at most ``rows`` ids of ``picked``, taken by a hash of ``id``, as ``(id, text)``
+    next to the other columns of ``picked``. Ids that ``picked`` holds more than once are left out, since it is
+    open which document their columns belong to; if ``docs`` holds an id more than once, all its texts come.
+    The chosen ids are few enough to broadcast, so the documents are scanned once and not shuffled; null texts
+    are left out."""
+    others = [F.first(c).alias(c) for c in picked.columns if c != "id"]
+    single = picked.where("id is not null").groupBy("id").agg(*others, F.count("*").alias("_n")).where("_n = 1").drop("_n")
+    chosen = single.orderBy(F.xxhash64("id"), "id").limit(rows)
     return with_carried(docs, id_col, text_col, None).join(F.broadcast(chosen), "id").where("text is not null")
+
+
+def shared_id_key(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` with the column ``_key``, which tells the texts that share an id apart: 0 for an id that occurs
+    once, and otherwise 31 bits of the text's hash."""
+    ids = docs.select(F.col(f"`{id_col}`").alias("_shared"))
+    shared = saved(ids.where("_shared is not null").groupBy("_shared").count().where("count > 1").select("_shared"), "shared-ids")
+    key = F.when(F.col("_shared").isNull(), 0).otherwise(F.shiftrightunsigned(F.xxhash64(F.col(f"`{text_col}`")), 33))
+    return docs.join(shared, F.col(f"`{id_col}`") == F.col("_shared"), "left").withColumn("_key", key).drop("_shared")

@@ -107,7 +107,8 @@ def fit_quality(
     rows = []
     for good in (0, 1):
         sample = hashed_sample(docs, known.where(F.col("good") == good), sample_rows, id_col, text_col)
-        rows += map_columns(sample, ["id", "text", "good"], pick, "id long, blocks array<binary>, good int").collect()
+        picked = map_columns(sample, ["id", "text", "good"], pick, "id long, blocks array<binary>, good int")
+        rows += picked.orderBy("id").limit(sample_rows).collect()
     rows.sort(key=lambda r: r.id)
     picked = [[r for r in rows if r.good == g] for g in (0, 1)]
     if not all(picked):

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import random
-import re
 from dataclasses import dataclass
 
 import numpy as np
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +17,7 @@ NGRAMS = (2, 3, 4)
 CHUNK_BYTES = 1000
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 #: ASCII letters are lower-cased and other ASCII bytes become blanks, which mark the ends of words.
 _FOLD = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in bytes(range(256)).lower())
 
@@ -131,7 +131,7 @@ def fit_languages(
 
     known = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang")).where("lang is not null")
     sample = hashed_sample(docs, known, sample_rows, id_col, text_col)
-    rows = map_columns(sample, ["id", "text", "lang"], chunk, "id long, chunk binary, lang string").collect()
+    rows = map_columns(sample, ["id", "text", "lang"], chunk, "id long, chunk binary, lang string").orderBy("id").limit(sample_rows).collect()
     if not rows:
         return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0)), np.zeros(0), 1.0, 0.0)
     rows.sort(key=lambda r: (r.id, r.lang))

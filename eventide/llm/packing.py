@@ -38,8 +38,10 @@ def word_encoder(tokenizer_json: str) -> Callable[[str | None], bytes]:
     It takes the file of a lower-casing byte-level BPE tokenizer whose last piece of a word has its own
     entries (``</w>``), and gives the ids that the tokenizers library gives, several times faster: the
     words are merged by rank with a line feed, which no word holds, as the mark of their end. Texts
-    that spell out a special token go through the library itself.
+    that spell out a special token go through the library itself, and so do those with characters that Python's
+    Unicode tables don't know, since the tokenizer may treat them otherwise.
     """
+    unassigned = lambda c: unicodedata.category(c) == "Cn"
     spec = json.loads(tokenizer_json)
     special = [t["content"] for t in spec["added_tokens"]]
     byte_of = _byte_of_symbol()
@@ -53,7 +55,7 @@ def word_encoder(tokenizer_json: str) -> Callable[[str | None], bytes]:
 
     def encode(text: str | None) -> bytes:
         text = text or ""
-        if any(s in text for s in special):
+        if any(s in text for s in special) or not text.isascii() and any(map(unassigned, set(text))):
             ids = Tokenizer.from_str(tokenizer_json).encode(text, add_special_tokens=False).ids
         else:
             # A capital sigma's lower case depends on its place in Python, but not in the tokenizer.

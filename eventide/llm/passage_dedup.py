@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.common import map_columns, saved, with_carried
+from eventide.llm.common import map_columns, saved, shared_id_key, with_carried
 
 _PUNCTUATION = string.punctuation.encode()
 #: Characters of scripts without blanks between words. One of Chinese and Japanese counts as half a word, and
@@ -137,22 +137,24 @@ def dedup_passages(
 
     Returns ``(id_col, kept_text, removed)`` for every input row; ``removed`` lists the offsets
     ``(start, end)`` of the cut passages in the original text, in code points. A null text stays null,
-    rows with a null id are returned as they are, and rows that share an id are one document for the rule. Columns
-    named in ``carry`` are returned in a struct ``carried``.
+    and rows with a null id are returned as they are. Texts that share an id are documents of their own, in the
+    order of their hashes; of rows that repeat id and text, all keep the same. Columns named in ``carry`` are
+    returned in a struct ``carried``.
     """
+    docs = shared_id_key(docs, id_col, text_col)
 
-    def digests(ids, texts):
+    def digests(ids, keys, texts):
         out = {"id": [], "unit": [], "digest": []}
-        for i, t in zip(ids.to_pylist(), texts):
+        for i, key, t in zip(ids.to_pylist(), keys.to_pylist(), texts):
             if i is None or not t.is_valid:
                 continue
             words, ranges = units(t.as_py(), min_unit_words)
             out["id"] += [i] * len(ranges)
-            out["unit"] += range(len(ranges))
+            out["unit"] += range(key << 32, (key << 32) + len(ranges))
             out["digest"] += [unit_digest(words[a:b]) for a, b, _ in ranges]
         return out
 
-    found = saved(map_columns(docs, [id_col, text_col], digests, "id long, unit int, digest binary"), "units")
+    found = saved(map_columns(docs, [id_col, "_key", text_col], digests, "id long, unit long, digest binary"), "units")
     first = (
         found.groupBy("digest")
         .agg(F.min(F.struct("id", "unit")).alias("first"), F.count("*").alias("n"))
@@ -162,8 +164,8 @@ def dedup_passages(
     later = (
         found.join(first, "digest")
         .where("id <> first_id or unit <> first_unit")
-        .groupBy("id")
-        .agg(F.collect_list("unit").alias("repeated"))
+        .groupBy("id", F.shiftright("unit", 32).alias("_key"))
+        .agg(F.collect_set(F.col("unit").bitwiseAND(F.lit((1 << 32) - 1))).alias("repeated"))
     )
 
     def cut(ids, texts, repeated):
@@ -177,6 +179,6 @@ def dedup_passages(
             kept.append(text)
         return {id_col: ids, "kept_text": kept, "removed": removed}
 
-    joined = with_carried(docs, id_col, text_col, carry).join(later, "id", "left")
+    joined = with_carried(docs, id_col, text_col, carry, ("_key",)).join(later, ["id", "_key"], "left")
     schema = f"`{id_col}` long, kept_text string, removed array<struct<start:int,end:int>>"
     return map_columns(joined, ["id", "text", "repeated"], cut, schema, keep=("carried",) if carry else ())

@@ -80,11 +80,12 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
 
 
 def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 2
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 2,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Fingerprint and near-duplicate group of every document.
 
-    Returns ``(id_col, fp long, component_id long)``, one row per input row. ``component_id`` is the
+    Returns ``(id_col, fp long, component_id long)`` and the small columns in ``keep``, one row per input row. ``component_id`` is the
     smallest id reachable over links of at most ``max_bits`` differing bits, the document's own
     included. Null and empty texts have fingerprint 0 and are linked like any other; rows with a null
     id get a fingerprint and the group's smallest id, if it has one.
@@ -97,6 +98,7 @@ def near_duplicates(
             "fp": np.array([fingerprint(t.as_py(), shingle_words) for t in texts], dtype=np.uint64).view(np.int64),
         },
         "id long, fp long",
+        keep=keep,
     )
     prints = saved(prints, "fingerprints")
     distinct = prints.groupBy("fp").agg(F.min("id").alias("node"))
@@ -104,4 +106,4 @@ def near_duplicates(
     labels = distinct.join(groups, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
     # A saved table is shuffled for the join like the documents, so Spark can split a very common fingerprint.
     labels = saved(labels, "labels")
-    return prints.join(labels, "fp").select(F.col("id").alias(id_col), "fp", "component_id")
+    return prints.join(labels, "fp").select(F.col("id").alias(id_col), "fp", "component_id", *keep)

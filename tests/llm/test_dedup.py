@@ -13,7 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from eventide.llm import components, embedding_dedup, line_dedup, passage_dedup, simhash
+from eventide.llm import common, components, embedding_dedup, line_dedup, passage_dedup, simhash
 
 DOCS = "doc_id long, text string, lang string, id long, fp long"
 
@@ -215,3 +215,23 @@ def test_passes_keep_the_recall_at_every_size(rows):
     meet = (1 - np.arccos(0.9) / np.pi) ** bits
     assert 1 - (1 - meet) ** passes >= 0.99
     assert embedding_dedup.plan_passes(rows, 512, -1.0, 0.99) == (1, 0)
+
+
+def test_texts_under_one_id_lose_only_what_is_repeated(spark):
+    r = random.Random(12)
+    words = lambda n: " ".join("".join(r.choice("abcdefgh") for _ in range(6)) for _ in range(n))
+    shared, own, other = words(80), words(90), words(70)
+    rows = [(1, shared), (2, shared), (2, own), (2, own), (3, f"{other}. {shared}"), (None, shared)]
+    found = passage_dedup.dedup_passages(spark.createDataFrame(rows, "doc_id long, text string"), carry=[]).collect()
+    kept = sorted((x.doc_id or 0, x.kept_text) for x in found)
+    assert kept[0] == (0, shared) and kept[1] == (1, shared)
+    assert sorted(len(t.split()) for i, t in kept if i == 2)[1:] == [90, 90]
+    assert min(len(t.split()) for i, t in kept if i == 2) < 10
+    assert other.split()[:60] == kept[-1][1].split()[:60] and len(kept[-1][1]) < len(other) + 60
+
+
+def test_sample_of_repeated_ids_stays_bounded(spark):
+    docs = spark.createDataFrame([(i % 3, f"text {i}") for i in range(30)] + [(9, "x")], "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 1), (9, 0), (1, 0), (1, 1)], "id long, good int")
+    found = common.hashed_sample(docs, labels, 5, "doc_id", "text").collect()
+    assert {(x.id, x.good) for x in found} == {(0, 1), (9, 0)}
