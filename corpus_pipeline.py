@@ -40,10 +40,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs)
-    copies = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each near-duplicate group. Texts that share an id are judged
+    one by one."""
+    marked = docs.withColumn("_text_hash", F.xxhash64("text"))
+    groups = simhash.near_duplicates(marked, keep=("_text_hash",))
+    copies = groups.where("component_id <> doc_id").select("doc_id", "_text_hash").distinct()
+    return marked.join(copies, ["doc_id", "_text_hash"], "left_anti").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
