@@ -8,6 +8,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -20,8 +21,11 @@ from eventide.llm.common import map_columns, saved
 BLANK = "▁"
 _UNIT = re.compile(r" +[^ ]*|[^ ]+")
 _REMEMBERED = 200_000
-#: Scores are whole numbers of this fraction, so that sums do not depend on their order.
-_UNITS_PER_NAT = 1 << 20
+_TEXTS_AT_ONCE = 100
+#: Scores are whole numbers of this fraction, so that sums do not depend on their order. The library adds them
+#: in single precision, which is exact for words of up to ``_EXACT`` characters.
+_UNITS_PER_NAT = 1 << 10
+_EXACT = 500
 _IMPOSSIBLE = -(1 << 62)
 
 
@@ -37,6 +41,8 @@ class PieceVocabulary:
     byte_ids: list[int]
     longest: int
     unknown: int
+    search: sentencepiece.SentencePieceProcessor
+    id_scores: dict[int, int]
     _known: dict[str, tuple[int, list[int]]] = field(default_factory=dict)
 
     @classmethod
@@ -45,6 +51,9 @@ class PieceVocabulary:
 
         A merge-based model has ranks for scores; they become log-probabilities by Zipf's law.
         """
+        # Message classes can't travel to the tasks with this one, so they are imported where they are used.
+        from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
+
         sp = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = sp.get_piece_size()
         normal = [i for i in range(size) if not (sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i) or sp.is_unused(i))]
@@ -58,7 +67,15 @@ class PieceVocabulary:
         unknown = min(scores.values()) - 10 * _UNITS_PER_NAT
         # The beginnings of pieces are listed too, so that a search stops where no piece can follow.
         starts = {p[:k]: _IMPOSSIBLE for p in ids for k in range(1, len(p))}
-        return cls(ids, starts | scores, byte_ids, max(map(len, ids)), unknown)
+        scored = ModelProto.FromString(model)
+        scored.trainer_spec.model_type = TrainerSpec.UNIGRAM
+        scored.normalizer_spec.add_dummy_prefix = scored.normalizer_spec.remove_extra_whitespaces = False
+        for piece, i in ids.items():
+            scored.pieces[i].score = scores[piece] / _UNITS_PER_NAT
+        search = sentencepiece.SentencePieceProcessor(model_proto=scored.SerializeToString())
+        # A character's first byte carries the cost of the character.
+        by_id = {i: 0 if 0x80 <= b < 0xC0 else unknown for b, i in enumerate(byte_ids)} | {i: scores[p] for p, i in ids.items()}
+        return cls(ids, starts | scores, byte_ids, max(map(len, ids)), unknown, search, by_id)
 
     def _best(self, unit: str) -> tuple[int, list[int]]:
         """The best score and ids of one blank-led word."""
@@ -83,19 +100,26 @@ class PieceVocabulary:
             end = start
         return best[-1], ids[::-1]
 
+    def encode_all(self, texts: list[str]) -> list[tuple[int, list[int]]]:
+        """The best score and ids of each text.
+
+        No piece has a blank after other characters, so each word is encoded on its own. The library searches
+        all new words at once; they are remembered until there are too many. Very long words and those with
+        the character that the library writes for a blank are searched here."""
+        split = [_UNIT.findall(text) for text in texts]
+        if len(self._known) > _REMEMBERED:
+            self._known.clear()
+        new = {unit for units in split for unit in units if unit not in self._known}
+        own = [unit for unit in new if len(unit) > _EXACT or BLANK in unit]
+        others = list(new.difference(own))
+        known = self._known
+        known.update((unit, self._best(unit)) for unit in own)
+        score = self.id_scores.__getitem__
+        known.update((unit, (sum(map(score, ids)), ids)) for unit, ids in zip(others, self.search.encode(others, num_threads=1)))
+        return [(sum(known[u][0] for u in units), [i for u in units for i in known[u][1]]) for units in split]
+
     def encode(self, text: str) -> tuple[int, list[int]]:
-        """The best score and ids of a text. No piece has a blank after other characters, so each word is
-        encoded on its own, and frequent words are remembered."""
-        total, ids = 0, []
-        for unit in _UNIT.findall(text):
-            found = self._known.get(unit)
-            if found is None:
-                found = self._best(unit)
-                if len(self._known) < _REMEMBERED and len(unit) <= 40:
-                    self._known[unit] = found
-            total += found[0]
-            ids += found[1]
-        return total, ids
+        return self.encode_all([text])[0]
 
     def decoder(self) -> list[bytes]:
         """The bytes behind each id."""
@@ -117,25 +141,38 @@ class PieceVocabulary:
         return sorted({0} | ends)
 
 
-def _best_path(chunks: pd.DataFrame) -> pd.DataFrame:
-    """Combine the chunks' transfer matrices of one text and pick where its best path crosses each cut.
+def _join(left: dict, right: dict) -> dict:
+    """The best score from each crossing at the start of ``left`` to each at the end of ``right``, and where
+    that path crosses between them. This product of transfer matrices is associative."""
+    from_middle, out = defaultdict(list), {}
+    for (middle, end), (score, _) in right.items():
+        from_middle[middle].append((end, score))
+    for (start, middle), (score, _) in left.items():
+        for end, more in from_middle[middle]:
+            if (start, end) not in out or score + more > out[start, end][0]:
+                out[start, end] = score + more, middle
+    return out
+
 
-    A matrix holds the best score from each crossing at the chunk's start to each at its end. Sums and
-    maxima combine them in order; the best way back gives every chunk its own start and end."""
+def _best_path(chunks: pd.DataFrame) -> pd.DataFrame:
+    """Combine the chunks' transfer matrices of one text in a tree, and find where its best path crosses each
+    cut on the way back down."""
     chunks = chunks.sort_values("chunk")
-    best, back = {0: 0}, []
-    for froms, tos, scores in zip(chunks["froms"], chunks["tos"], chunks["scores"]):
-        step: dict[int, tuple[int, int]] = {}
-        for a, b, s in zip(froms, tos, scores):
-            if a in best and (b not in step or best[a] + s > step[b][0]):
-                step[b] = (best[a] + s, a)
-        best = {b: s for b, (s, _) in step.items()}
-        back.append({b: a for b, (_, a) in step.items()})
-    spans, end = [], 0
-    for came in reversed(back):
-        spans.append((came[end], end))
-        end = came[end]
-    starts, ends = zip(*reversed(spans))
+    levels = [[{(a, b): (s, None) for a, b, s in zip(*m)} for m in zip(chunks["froms"], chunks["tos"], chunks["scores"])]]
+    while len(last := levels[-1]) > 1:
+        pairs = [_join(a, b) for a, b in zip(last[::2], last[1::2])]
+        levels.append(pairs + last[len(pairs) * 2 :])
+    spans = [(0, 0)]
+    for level, below in zip(levels[:0:-1], levels[-2::-1]):
+        down = []
+        for k, (start, end) in enumerate(spans):
+            if 2 * k + 1 < len(below):
+                middle = level[k][start, end][1]
+                down += [(start, middle), (middle, end)]
+            else:
+                down.append((start, end))
+        spans = down
+    starts, ends = zip(*spans)
     return pd.DataFrame({"row": chunks["row"], "chunk": chunks["chunk"], "start": starts, "end": ends})
 
 
@@ -169,12 +206,13 @@ def encode_pieces(
     def encode_all(keys, texts):
         words, pieces = vocabulary()
         ids, same = [], []
-        for t in texts:
-            text = t.as_py() or ""
+        # A few texts at a time, so that their words don't fill the memory.
+        for start in range(0, len(texts), _TEXTS_AT_ONCE):
+            part = [t or "" for t in texts.slice(start, _TEXTS_AT_ONCE).to_pylist()]
             # As in SentencePiece, a blank is put before the text, and decoding takes it away.
-            own = words.encode(" " + text)[1] if text else []
-            ids.append(own)
-            same.append(b"".join([pieces[i] for i in own])[1:] == text.encode())
+            for text, (_, own) in zip(part, words.encode_all([" " + t if t else "" for t in part])):
+                ids.append(np.array(own, dtype=np.int32))
+                same.append(b"".join([pieces[i] for i in own])[1:] == text.encode())
         return {"id": keys, "ids": ids, "round_trip": same}
 
     named = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))

@@ -35,3 +35,10 @@ def test_empty_corpus(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, base)
         assert docs.count() == 0
+
+
+def test_near_copies_leave_other_texts_of_their_id(spark):
+    same, own = "one text that stands twice in the corpus", "another text under the second id"
+    docs = spark.createDataFrame([(1, same, "a"), (2, same, "b"), (2, own, "c")], "doc_id long, text string, _text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted(tuple(x) for x in kept) == [(1, same, "a"), (2, own, "c")]
