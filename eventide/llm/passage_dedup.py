@@ -9,7 +9,6 @@ from bisect import bisect_left
 from collections.abc import Sequence
 from itertools import accumulate
 
-import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -5,7 +5,6 @@ All texts are made up for the tests.
 
 from __future__ import annotations
 
-import hashlib
 import random
 
 import numpy as np
