@@ -1,4 +1,4 @@
-"""What accounts do over days: takeovers, ad-click floods, popular items, purchase credit and retention.
+"""What accounts do over days: takeovers, ad-click floods, popular and related items, purchase credit and retention.
 
 Rows are counted per account and instant (or item and five minutes) before anything is ordered or joined,
 so a crawler account or a hot item is small by then. The ``*_SQL`` constants state each result for DuckDB.
@@ -224,3 +224,71 @@ s AS (SELECT cohort_day, COUNT(*) AS cohort_size FROM f GROUP BY 1)
 SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS day_number, cohort_size, COUNT(*) AS active,
        COUNT(*) / cohort_size AS retention
 FROM d JOIN f USING (user_id) JOIN s USING (cohort_day) GROUP BY cohort_day, day, cohort_size"""
+
+
+#: Wanted items that one task pairs with each other at a time, on average.
+BASKET_PART = 256
+
+
+def shared_wants(wants: DataFrame) -> DataFrame:
+    """Pairs of items that two or more users want: ``(x, y, shared)``, each pair once.
+
+    ``wants`` holds distinct rows ``(user_id, item_id)``. ``x`` and ``y`` are structs of ``item_id``, ``users``
+    (how many want the item) and ``top``. Items that only one user wants are in no such pair and go first.
+    A large basket is cut into parts, and every two parts are paired in a task of their own. The user with
+    the largest basket, who may be a script that wants everything, forms no pairs: one that nobody else has
+    does not count, and for the others ``top`` tells whether that user wants the item too.
+    """
+    baskets = wants.groupBy("user_id").agg(F.count(F.lit(1)).alias("size"))
+    largest = baskets.agg(F.max_by("user_id", F.struct("size", "user_id")).alias("largest"))
+    marked = wants.join(F.broadcast(largest)).withColumn("own", F.col("user_id") == F.col("largest"))
+    items = marked.groupBy("item_id").agg(F.count(F.lit(1)).alias("users"), F.max("own").alias("top")).where("users > 1")
+    parts = F.ceil(F.col("size") / BASKET_PART)
+    placed = (
+        marked.where("not own")
+        .join(items, "item_id")
+        .join(baskets, "user_id")
+        .select(
+            "user_id",
+            F.struct("item_id", "users", "top").alias("item"),
+            F.pmod(F.xxhash64("item_id"), parts).alias("part"),
+            F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other"),
+        )
+    )
+    cells = placed.groupBy("user_id", F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right")).agg(
+        F.collect_list(F.struct("item", "part")).alias("wanted")
+    )
+    ones = cells.select((F.col("left") == F.col("right")).alias("alone"), "wanted", F.explode("wanted").alias("one"))
+    later = lambda w: (w["item"]["item_id"] > F.col("one.item.item_id")) & (F.col("alone") | (w["part"] != F.col("one.part")))
+    pairs = ones.select(F.col("one.item").alias("x"), F.explode(F.filter("wanted", later)).alias("w"))
+    counted = pairs.groupBy("x", F.col("w.item").alias("y")).agg(F.count(F.lit(1)).alias("n"))
+    shared = F.col("n") + (F.col("x.top") & F.col("y.top")).cast("long")
+    return counted.select("x", "y", shared.alias("shared")).where("shared > 1")
+
+
+def related_items(spark: SparkSession, base: str, best: int = 3) -> DataFrame:
+    """For each item, the ``best`` items that most of the users who want it want too.
+
+    A user wants what they put into the cart, marked or bought. The score is the share of users who want
+    both items among those who want either."""
+    actions = _table(spark, base, "user_behavior").where(F.col("behavior").isin("cart", "fav", "buy"))
+    pairs = shared_wants(actions.select("user_id", "item_id").dropna().distinct())
+    score = F.col("shared") / (F.col("x.users") + F.col("y.users") - F.col("shared"))
+    sides = F.array(F.struct(F.col("x.item_id"), F.col("y.item_id").alias("related_id")), F.struct(F.col("y.item_id"), F.col("x.item_id").alias("related_id")))
+    both = pairs.select(F.inline(sides), F.col("shared").alias("shared_users"), score.alias("score"))
+    order = Window.partitionBy("item_id").orderBy(F.desc("score"), F.desc("shared_users"), "related_id")
+    ranked = both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
+    return ranked.select("item_id", "rank", "related_id", "shared_users", "score")
+
+
+RELATED_ITEMS_SQL = """
+WITH w AS (SELECT DISTINCT user_id, item_id FROM user_behavior
+           WHERE behavior IN ('cart', 'fav', 'buy') AND user_id IS NOT NULL AND item_id IS NOT NULL),
+c AS (SELECT item_id, COUNT(*) AS users FROM w GROUP BY 1),
+p AS (SELECT a.item_id, b.item_id AS related_id, COUNT(*) AS shared_users
+      FROM w a JOIN w b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY 1, 2 HAVING COUNT(*) > 1),
+s AS (SELECT p.*, shared_users / (c.users + d.users - shared_users) AS score
+      FROM p JOIN c USING (item_id) JOIN c d ON d.item_id = related_id)
+SELECT item_id, CAST(ROW_NUMBER() OVER (PARTITION BY item_id ORDER BY score DESC, shared_users DESC, related_id) AS INTEGER) AS rank,
+       related_id, shared_users, score
+FROM s QUALIFY rank <= 3"""

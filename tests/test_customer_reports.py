@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import random
 import tempfile
 
 import pytest
@@ -25,6 +26,7 @@ JOBS = {
     "hot_items_ranking": CR,
     "purchase_attribution": CR,
     "retention_cohorts": CR,
+    "related_items": CR,
     "feed_daily_load": feed_jobs,
     "high_water_episodes": sensor_jobs,
     "rising_level_alarm": sensor_jobs,
@@ -107,3 +109,16 @@ def test_last_firing_holds_the_final_count(spark):
     fired = lateness_jobs.window_firings(spark, base).groupBy("id", "window_start").agg(F.max("readings").alias("n"))
     final = LT.watermarked_counts(read_table(spark, base, "sensor_readings"), 5_000, 2_000, 2_000)
     assert spark_rows(fired) == spark_rows(final.select("id", "window_start", F.col("readings").alias("n")))
+
+
+def test_items_pair_across_the_parts_of_large_baskets(spark, monkeypatch):
+    monkeypatch.setattr(CR, "BASKET_PART", 4)
+    r = random.Random(5)
+    baskets = {u: set(r.sample(range(40), size)) for u, size in enumerate([40, 30, 12, 9, 3, 1, 40])}
+    rows = [(u, i) for u, items in baskets.items() for i in items]
+    found = CR.shared_wants(spark.createDataFrame(rows, "user_id long, item_id long")).collect()
+    users = lambda *items: sum(own.issuperset(items) for own in baskets.values())
+    want = {(a, b): users(a, b) for a in range(40) for b in range(a + 1, 40)}
+    assert {(f.x.item_id, f.y.item_id): f.shared for f in found} == want and len(found) == len(want)
+    assert all(f.x.users == users(f.x.item_id) for f in found)
+    assert CR.shared_wants(spark.createDataFrame([], "user_id long, item_id long")).count() == 0
