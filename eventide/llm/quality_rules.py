@@ -11,8 +11,15 @@ SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 
-#: The measured ratios, and how far from the median each may always lie.
-RATIOS = {"word_length": 2.0, "symbols": 0.01, "capitals": 0.15, "dup_lines": 0.05, "repeats": 0.2}
+#: The measured ratios: a count, what it is counted in, and how much a single case adds to it where most texts
+#: have none. A run of words that stands twice in a text covers two windows.
+RATIOS = {
+    "word_length": ("word_chars", "n_words", 0),
+    "symbols": ("n_symbols", "word_chars", 1),
+    "capitals": ("n_upper", "word_chars", 1),
+    "dup_lines": ("n_dup_lines", "n_words", 1),
+    "repeats": ("n_repeat_words", "n_words", 2 * WINDOW),
+}
 
 
 def _covered(starts: Column) -> Column:
@@ -69,37 +76,50 @@ def text_measures(docs: DataFrame, text_col: str = "text", keep: tuple[str, ...]
     )
 
 
-def _ratios() -> dict[str, Column]:
-    return {
-        "word_length": F.try_divide("word_chars", "n_words"),
-        "symbols": F.try_divide("n_symbols", "word_chars"),
-        "capitals": F.try_divide("n_upper", "word_chars"),
-        "dup_lines": F.try_divide("n_dup_lines", "n_words"),
-        "repeats": F.try_divide("n_repeat_words", "n_words"),
-    }
+def _ratio(name: str, cases: int = 0) -> Column:
+    """The logarithm of a ratio, with so many cases added; null for a ratio of zero or a text without words."""
+    part, whole, case = RATIOS[name]
+    more = cases * case
+    return F.log(F.try_divide(F.col(part) + more, F.col(whole) + more))
 
 
-def adaptive_limits(measures: DataFrame, keys: tuple[str, str], spreads: float = 8.0, min_rows: int = 200) -> DataFrame:
-    """The highest and lowest accepted value of each ratio per group: ``(*keys, low_*, high_*)``.
+def adaptive_limits(measures: DataFrame, keys: tuple[str, str], spreads: float = 6.0, own_rows: int = 20) -> DataFrame:
+    """The highest accepted logarithm of each ratio per group, and the lowest word length:
+    ``(*keys, low_word_length, high_*)``.
 
-    Each group's ratios are summed up in quantile sketches, which merge, so a very large group is
-    pre-aggregated in every task. A limit lies ``spreads`` times the distance from the median to the
-    upper or lower quartile away from the median, and never nearer than ``RATIOS`` says. Groups under
-    ``min_rows`` rows use the merged sketches of all groups with their first key, such as the language.
+    Most texts have no symbols or repeats at all. Their ratios count as one such case in a text of their length,
+    which is as much as they can tell, so that these ratios have a spread too. Each group's ratios are summed up
+    in quantile sketches, which merge, so a very large group is pre-aggregated in every task. Rows with equal
+    measures count once, so that many copies of one text do not set the limits for all others. A limit lies
+    ``spreads`` times the distance from the median to the quartile on its side away from the median.
+
+    Small groups lean on larger ones: a group's quartiles are mixed with those of all groups with its first key,
+    such as the language, and these with the whole table's. ``own_rows`` rows count half, and the weight grows
+    smoothly with the rows.
     """
     first, second = keys
-    rows = measures.where("n_words > 0")
-    sketches = [F.kll_sketch_agg_double(x.cast("double")).alias(name) for name, x in _ratios().items()]
+    counts = dict.fromkeys(c for part, whole, _ in RATIOS.values() for c in (part, whole))
+    rows = measures.where("n_words > 0").select(first, second, *counts).distinct()
+    sketches = [F.kll_sketch_agg_double(_ratio(name, 1)).alias(name) for name in RATIOS]
     own = rows.groupBy(first, second).agg(F.count("*").alias("n"), *sketches)
-    wide = own.groupBy(F.col(first).alias("_first")).agg(*[F.kll_merge_agg_double(r).alias(f"wide_{r}") for r in RATIOS])
-    both = own.join(wide, F.col(first).eqNullSafe(F.col("_first")))
+    merged = lambda level: [F.sum("n").alias(f"{level}n"), *(F.kll_merge_agg_double(r).alias(level + r) for r in RATIOS)]
+    wide = own.groupBy(F.col(first).alias("_first")).agg(*merged("wide_"))
+    every = own.join(wide, F.col(first).eqNullSafe(F.col("_first"))).join(F.broadcast(own.agg(*merged("all_"))))
+
+    def quartile(name: str, share: float) -> Column:
+        mixed = F.kll_sketch_get_quantile_double(f"all_{name}", F.lit(share))
+        for level in ("wide_", ""):
+            weight = F.col(f"{level}n") / (F.col(f"{level}n") + own_rows)
+            mixed += weight * (F.kll_sketch_get_quantile_double(level + name, F.lit(share)) - mixed)
+        return mixed
+
     limits = []
-    for name, least in RATIOS.items():
-        sketch = F.when(F.col("n") >= min_rows, F.col(name)).otherwise(F.col(f"wide_{name}"))
-        lower, middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
-        limits.append((middle - F.greatest(F.lit(least), spreads * (middle - lower))).alias(f"low_{name}"))
-        limits.append((middle + F.greatest(F.lit(least), spreads * (upper - middle))).alias(f"high_{name}"))
-    return both.select(first, second, *limits)
+    for name in RATIOS:
+        lower, middle, upper = (quartile(name, q) for q in (0.25, 0.5, 0.75))
+        if name == "word_length":
+            limits.append((middle - spreads * (middle - lower)).alias(f"low_{name}"))
+        limits.append((middle + spreads * (upper - middle)).alias(f"high_{name}"))
+    return every.select(first, second, *limits)
 
 
 def apply_quality_rules(
@@ -109,7 +129,7 @@ def apply_quality_rules(
 
     ``base_failed``: fewer than 10 words, or over a fifth of the words in repeated five-word runs.
     ``kept``: not so, and every ratio lies within the limits of the row's language and source. Null keys
-    form groups of their own.
+    form groups of their own. Null and repeated ids are like any others, and repeated rows each count.
     """
     named = docs.select(
         F.col(f"`{id_col}`").alias("_id"), F.col(f"`{text_col}`").alias("_text"), *[F.col(f"`{k}`").alias(f"_{n}") for n, k in enumerate(keys)]
@@ -117,9 +137,9 @@ def apply_quality_rules(
     measures = saved(text_measures(named, "_text", ("_id", "_0", "_1")), "measures")
     limits = adaptive_limits(measures, ("_0", "_1")).withColumnsRenamed({"_0": "_k0", "_1": "_k1"})
     joined = measures.join(limits, F.col("_0").eqNullSafe(F.col("_k0")) & F.col("_1").eqNullSafe(F.col("_k1")), "left")
-    within = F.lit(True)
-    for name, ratio in _ratios().items():
-        within = within & ratio.between(F.col(f"low_{name}"), F.col(f"high_{name}"))
+    within = _ratio("word_length") >= F.col("low_word_length")
+    for name in RATIOS:
+        within = within & (F.coalesce(_ratio(name), F.lit(float("-inf"))) <= F.col(f"high_{name}"))
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return joined.select(
         F.col("_id").alias(id_col),
