@@ -49,16 +49,17 @@ def plan_passes(rows: int, block_rows: int, threshold: float, recall: float) ->
 
     Two vectors at an angle get equal signs from a random projection with probability 1 - angle / pi, whatever
     the other rows are. There are enough passes for a pair at ``threshold`` to meet in one of them with
-    probability ``recall`` or more. Where that takes as many passes as there are blocks, one pass compares
-    every block with every other instead.
+    probability ``recall`` or more. Vectors at a right angle or more are no near-duplicates, and no number of
+    passes finds them all, so the threshold must lie above 0.
     """
+    if threshold <= 0:
+        raise ValueError(f"the threshold must lie above 0, not at {threshold}")
     blocks = max(1, rows / block_rows)
     bits = min(KEY_BITS - 1, 2 + math.ceil(math.log2(blocks)))
-    meet = (1 - math.acos(min(1.0, max(-1.0, threshold))) / math.pi) ** bits
+    meet = (1 - math.acos(min(1.0, threshold)) / math.pi) ** bits
     if meet >= recall:
         return 1, bits
-    passes = math.log(1 - recall) / math.log1p(-meet) if meet else math.inf
-    return (1, 0) if passes >= blocks else (math.ceil(passes), bits)
+    return math.ceil(math.log(1 - recall) / math.log1p(-meet)), bits
 
 
 def _compare(cell: pd.DataFrame, threshold: float) -> pd.DataFrame:
