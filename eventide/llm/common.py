@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
@@ -65,15 +65,23 @@ def with_carried(docs: DataFrame, id_col: str, text_col: str, carry: list[str] |
     return docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"), *also, *extra)
 
 
-def hashed_sample(docs: DataFrame, picked: DataFrame, rows: int, id_col: str, text_col: str) -> DataFrame:
+def hashed_sample(
+    docs: DataFrame, picked: DataFrame, rows: int, id_col: str, text_col: str, by: str | None = None
+) -> DataFrame:
     """The documents of at most ``rows`` ids of ``picked``, taken by a hash of ``id``, as ``(id, text)``
-    next to the other columns of ``picked``. Ids that ``picked`` holds more than once are left out, since it is
+    next to the other columns of ``picked``. With ``by``, the values of that column take turns, so that the sample
+    holds rare ones too. Ids that ``picked`` holds more than once are left out, since it is
     open which document their columns belong to; if ``docs`` holds an id more than once, all its texts come.
     The chosen ids are few enough to broadcast, so the documents are scanned once and not shuffled; null texts
     are left out."""
     others = [F.first(c).alias(c) for c in picked.columns if c != "id"]
     single = picked.where("id is not null").groupBy("id").agg(*others, F.count("*").alias("_n")).where("_n = 1").drop("_n")
-    chosen = single.orderBy(F.xxhash64("id"), "id").limit(rows)
+    order = [F.xxhash64("id"), F.col("id")]
+    if by:
+        turn = F.row_number().over(Window.partitionBy(by).orderBy(*order))
+        single = single.withColumn("_turn", turn).where(F.col("_turn") <= rows)
+        order = [F.col("_turn"), *order]
+    chosen = single.orderBy(*order).limit(rows).drop("_turn")
     return with_carried(docs, id_col, text_col, None).join(F.broadcast(chosen), "id").where("text is not null")
 
 

@@ -117,8 +117,8 @@ def train(texts: list[bytes], labels: list[str], dims: int = 16, epochs: int = 1
 def fit_languages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample_rows: int = 6000
 ) -> LanguageModel:
-    """Train on at most ``sample_rows`` rows with a language, taken by a hash of the id; each sends one
-    random chunk of ``CHUNK_BYTES`` bytes to the driver. Without any such row, the model knows no
+    """Train on at most ``sample_rows`` rows with a language, taken from every language in turn by a hash of the
+    id, so that rare languages are learned too; each sends one random chunk of ``CHUNK_BYTES`` bytes to the driver. Without any such row, the model knows no
     language and predicts ``und``."""
 
     def chunk(ids, texts, langs):
@@ -130,7 +130,7 @@ def fit_languages(
         return {"id": ids, "chunk": out, "lang": langs}
 
     known = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang")).where("lang is not null")
-    sample = hashed_sample(docs, known, sample_rows, id_col, text_col)
+    sample = hashed_sample(docs, known, sample_rows, id_col, text_col, by="lang")
     rows = map_columns(sample, ["id", "text", "lang"], chunk, "id long, chunk binary, lang string").orderBy("id").limit(sample_rows).collect()
     if not rows:
         return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0)), np.zeros(0), 1.0, 0.0)

@@ -204,8 +204,13 @@ def test_pairs_at_the_threshold_are_found_among_many_blocks(spark, threshold):
     x = np.concatenate([a, cosine * a + np.sqrt(1 - cosine**2) * b])
     frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
     found = embedding_dedup.near_duplicate_vectors(frame, threshold=threshold, block_rows=16)
-    got = {r.vec_id: r.component_id for r in found.collect()}
-    assert sum(got[k + pairs] == k for k in range(pairs)) >= 0.985 * pairs
+    got = {r.vec_id: r for r in found.collect()}
+    assert sum(got[k + pairs].component_id == k for k in range(pairs)) >= 0.985 * pairs
+    # However many passes bring two vectors together, they are one link.
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    links = (unit @ unit.T >= threshold).sum(axis=1) - 1
+    assert all(got[k].n_links <= links[k] for k in range(2 * pairs))
+    assert sum(got[k].n_links for k in range(2 * pairs)) >= 0.985 * links.sum()
 
 
 @pytest.mark.parametrize("rows", [10**3, 10**5, 10**7, 10**9])
@@ -213,7 +218,8 @@ def test_passes_keep_the_recall_at_every_size(rows):
     passes, bits = embedding_dedup.plan_passes(rows, 512, 0.9, 0.99)
     meet = (1 - np.arccos(0.9) / np.pi) ** bits
     assert 1 - (1 - meet) ** passes >= 0.99
-    assert embedding_dedup.plan_passes(rows, 512, -1.0, 0.99) == (1, 0)
+    with pytest.raises(ValueError):
+        embedding_dedup.plan_passes(rows, 512, 0.0, 0.99)
 
 
 def test_texts_under_one_id_lose_only_what_is_repeated(spark):
@@ -234,3 +240,10 @@ def test_sample_of_repeated_ids_stays_bounded(spark):
     labels = spark.createDataFrame([(0, 1), (9, 0), (1, 0), (1, 1)], "id long, good int")
     found = common.hashed_sample(docs, labels, 5, "doc_id", "text").collect()
     assert {(x.id, x.good) for x in found} == {(0, 1), (9, 0)}
+
+
+def test_sample_takes_every_kind_in_turn(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(1000)], "doc_id long, text string")
+    kinds = spark.createDataFrame([(i, "rare" if i % 250 == 3 else "usual") for i in range(1000)], "id long, kind string")
+    found = common.hashed_sample(docs, kinds, 20, "doc_id", "text", by="kind").collect()
+    assert len(found) == 20 and sum(x.kind == "rare" for x in found) == 4
