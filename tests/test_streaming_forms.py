@@ -3,13 +3,15 @@ with saved progress, and a clear error for scans that need bounded input."""
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
 import pytest
 
 from eventide.operators import running as R
-from eventide.plans import io_jobs, sensor_jobs, shop_reports
+from eventide.plans import io_jobs, sensor_jobs, shop_reports, stream_jobs
+from eventide.session import ensure_checkpoint_dir
 from eventide.sinks import files
 from eventide.sources.tables import SCHEMAS, read_stream_table, read_table
 
@@ -83,3 +85,13 @@ def test_streamed_sums_end_at_the_batch_sums(spark):
     stream = spark.readStream.schema(SCHEMAS["sensor_readings"]).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*")
     last = {sensor: total for _, sensor, total in _run(R.running_sum(stream), "update")}
     assert last == {r.id: r.vc_sum for r in R.group_agg(rows).collect()}
+
+
+def test_resumable_counts_take_few_batches_over_many_files(spark, tmp_path):
+    lines = spark.range(60).selectExpr("id AS line_id", "'words' AS feed", "concat('a a b', id % 3) AS line", "timestamp_seconds(id) AS arrived_at")
+    lines.repartition(20, "line_id").write.option("maxRecordsPerFile", 2).parquet(f"{tmp_path}/feed_lines.parquet")
+    before = set(glob.glob(f"{ensure_checkpoint_dir(spark).removeprefix('file:')}/word-count-resumable-*"))
+    counts = {r.word: r.n for r in stream_jobs.word_count_resumable(spark, str(tmp_path)).collect()}
+    (run,) = set(glob.glob(f"{ensure_checkpoint_dir(spark).removeprefix('file:')}/word-count-resumable-*")) - before
+    assert counts == {"a": 120, "b0": 20, "b1": 20, "b2": 20}
+    assert 2 <= len(glob.glob(f"{run}/result/batch=*")) <= 8
