@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventide.operators import windows as W
 from eventide.operators.sequence import BLOCK
 from eventide.session import use_utc
-from eventide.sources.tables import read_table
+from eventide.sources.tables import distinct_deliveries, read_table
 
 
 def readings(spark: SparkSession, base: str) -> DataFrame:
@@ -23,7 +23,7 @@ def readings(spark: SparkSession, base: str) -> DataFrame:
 
 def timed_readings(spark: SparkSession, base: str) -> DataFrame:
     """Distinct deliveries with event time ``t`` from the epoch-millisecond field."""
-    return readings(spark, base).distinct().withColumn("t", F.timestamp_millis("ts"))
+    return distinct_deliveries(readings(spark, base)).withColumn("t", F.timestamp_millis("ts"))
 
 
 def feed_lines(spark: SparkSession, base: str) -> DataFrame:
