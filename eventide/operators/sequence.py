@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.session import saved_table
+from eventide.session import clustered, saved_table
 
 BLOCK = "_blk"
 # Block label of a key that is kept whole.
@@ -99,7 +99,7 @@ def keyed_blocks(
         return KeyedBlocks(out, key, cut)
     # A constant block label is folded away by the optimizer; partitioning on the key alone then keeps
     # the later de-duplication and windows on this one shuffle.
-    out = out.repartition(key, BLOCK) if cut else out.repartition(key)
+    out = clustered(out, key, BLOCK) if cut else clustered(out, key)
     if dedup_on:
         # Copies are whole-row duplicates; dropping them is a hash aggregate within this partitioning.
         out = out.distinct()
