@@ -34,6 +34,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventide.operators.automaton import MatchBuffer, compile_pattern
 from eventide.operators.sequence import BLOCK, DEFAULT_HOT_ROWS, WHOLE, keyed_blocks
+from eventide.session import clustered
 
 CONTIGUITIES = ("strict", "relaxed", "any")
 
@@ -331,7 +332,7 @@ def match_pattern(
         rows = rows.withColumn(BLOCK, F.col("_x.b")).withColumn("_home", F.col("_x.h")).drop("_x")
     else:
         rows = rows.withColumn("_home", F.lit(True))
-    rows = rows.repartition(key, BLOCK).distinct().sortWithinPartitions(key, BLOCK, "_ts", "_seq")
+    rows = (clustered(rows, key, BLOCK) if kb.split else clustered(rows, key)).distinct().sortWithinPartitions(key, BLOCK, "_ts", "_seq")
     return _in_units(rows.mapInPandas(_scan(pattern, key, stopped), schema), ts_to_ms)
 
 
