@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.session import clustered
+
 DEFAULT_BUCKET_ROWS = 1 << 18
 
 ON_TIME, LATE_ACCEPTED, DROPPED = "on_time", "late_accepted", "dropped"
@@ -29,7 +31,8 @@ def prior_max(
 
     Redelivered copies (equal ``seq``) are dropped first when ``dedup`` is set.
     """
-    rows = df.withColumn("_bk", F.floor(F.col(seq) / F.lit(bucket_rows))).repartition("_bk")
+    rows = df.withColumn("_bk", F.floor(F.col(seq) / F.lit(bucket_rows)))
+    rows = clustered(rows, "_bk")
     if dedup:
         rows = rows.distinct()
     inside = Window.partitionBy("_bk").orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
