@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from eventide.session import clustered
 
-DEFAULT_BUCKET_ROWS = 1 << 18
+DEFAULT_BUCKET_ROWS = 1 << 16
 
 ON_TIME, LATE_ACCEPTED, DROPPED = "on_time", "late_accepted", "dropped"
 
