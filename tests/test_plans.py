@@ -6,8 +6,14 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from eventide import session
+from eventide.operators.lateness import prior_max
+from eventide.operators.pattern_matcher import begin, match_pattern
+from eventide.operators.sequence import keyed_blocks
 from eventide.plans import monitoring_jobs, pattern_jobs, running_jobs, sensor_jobs, shop_reports, window_jobs
+from eventide.sources.tables import distinct_deliveries
 
 from conftest import sf_dir
 
@@ -57,3 +63,21 @@ def test_heavy_keys_reuse_the_one_shuffle_of_the_rows(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert len(re.findall(r"\+- Exchange hashpartitioning\(id#\d+, _blk#\d+L", plan)) == 1, plan
     assert "ReusedExchange" in plan, plan
+
+
+@pytest.mark.parametrize("scan", ["deliveries", "arrivals", "keys", "patterns"])
+def test_large_tables_get_partitions_of_bounded_size(spark, monkeypatch, scan):
+    monkeypatch.setattr(session, "TASK_ROWS", 500)
+    rows = spark.range(50_000).select(
+        F.col("id").alias("seq"), F.concat(F.lit("s"), F.col("id") % 900).alias("id"), (F.col("id") * 100).alias("ts"), (F.col("id") % 3).cast("int").alias("vc")
+    )
+    if scan == "deliveries":
+        out = distinct_deliveries(rows)
+    elif scan == "arrivals":
+        out = prior_max(rows, bucket_rows=100)
+    elif scan == "keys":
+        out = keyed_blocks(rows, "id", F.col("ts"), dedup_on="seq").df
+    else:
+        out = match_pattern(rows, begin("a", F.col("vc") >= 0).within(1000), "id", "ts", "seq")
+    sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 50_000 and max(sizes) < 2_500
