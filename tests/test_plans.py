@@ -81,3 +81,12 @@ def test_large_tables_get_partitions_of_bounded_size(spark, monkeypatch, scan):
         out = match_pattern(rows, begin("a", F.col("vc") >= 0).within(1000), "id", "ts", "seq")
     sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 50_000 and max(sizes) < 2_500
+
+
+@pytest.mark.parametrize("most_rows, partitions", [(1 << 22, 200), (125, 400)])
+def test_partitions_of_large_tables_stay_few_enough_to_be_written_directly(spark, monkeypatch, most_rows, partitions):
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    monkeypatch.setattr(session, "LARGE_TASK_ROWS", most_rows)
+    placed = session.clustered(spark.range(50_000), "id")
+    assert placed.rdd.getNumPartitions() == partitions
+    assert placed.distinct().count() == 50_000
