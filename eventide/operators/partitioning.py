@@ -8,8 +8,18 @@ to exactly that partition, so no per-row Python is needed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BinaryType, BooleanType, DateType, IntegerType, NumericType, StringType, StructField, StructType, TimestampNTZType,
+    TimestampType,
+)
+
+_PLAIN = (NumericType, StringType, BinaryType, BooleanType, DateType, TimestampType, TimestampNTZType)
 
 
 def by_key(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
@@ -67,7 +77,38 @@ def rescale(df: DataFrame, partitions: int) -> DataFrame:
     return _to_partition(placed, target, partitions).drop("_own", "_at")
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch of rows as one compressed value. Whole numbers and times are stored as differences, since
+    neighbouring rows of a log are mostly close in number and time."""
+    for batch in batches:
+        near = [f.name for f in batch.schema if pa.types.is_integer(f.type) or pa.types.is_temporal(f.type)]
+        packed = pa.BufferOutputStream()
+        pq.write_table(
+            pa.Table.from_batches([batch]), packed, compression="zstd",
+            use_dictionary=[name for name in batch.schema.names if name not in near],
+            column_encoding={name: "DELTA_BINARY_PACKED" for name in near},
+        )
+        yield pa.RecordBatch.from_arrays([pa.array([packed.getvalue().to_pybytes()])], ["_rows"])
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each packed batch, with the number of their copy in front."""
+    for batch in batches:
+        name = batch.schema.names[0]
+        for copy, packed in zip(*batch.columns):
+            for rows in pq.ParquetFile(pa.BufferReader(packed.as_buffer())).iter_batches(use_threads=False):
+                yield pa.RecordBatch.from_arrays([pa.repeat(copy, len(rows)), *rows.columns], [name, *rows.schema.names])
+
+
 def copies(df: DataFrame, partitions: int, copy: str = "copy") -> DataFrame:
-    """Every one of ``partitions`` partitions receives a full copy of the rows, tagged ``copy``."""
-    out = df.select(F.explode(F.sequence(F.lit(0), F.lit(partitions - 1))).alias(copy), *df.columns)
-    return _to_partition(out, F.col(copy), partitions)
+    """Every one of ``partitions`` partitions receives a full copy of the rows, tagged ``copy``.
+
+    Each partition has to read the whole table, so rows are sent in compressed batches. Rows with nested
+    columns, intervals or variants are sent one by one.
+    """
+    numbers = F.explode(F.sequence(F.lit(0), F.lit(partitions - 1))).alias(copy)
+    if not all(isinstance(field.dataType, _PLAIN) for field in df.schema):
+        return _to_partition(df.select(numbers, *df.columns), F.col(copy), partitions)
+    packed = df.mapInArrow(_pack, "_rows binary").select(numbers, "_rows")
+    schema = StructType([StructField(copy, IntegerType(), False), *df.schema])
+    return _to_partition(packed, F.col(copy), partitions).mapInArrow(_unpack, schema)

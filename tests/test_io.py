@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import sys
 import tempfile
 import time
@@ -180,6 +181,33 @@ def test_partition_placement(spark):
     assert a == b
 
 
+def test_copies_are_sent_in_a_fraction_of_their_size(spark, capsys):
+    rows = spark.range(0, 40_000, 1, 2).select(
+        F.col("id").alias("seq"), F.format_string("ws_%07d", F.hash("id") % 50 + 50).alias("id"),
+        F.when(F.col("id") % 7 > 0, 1_700_000_000_000 + F.col("id") * 900 + F.hash("id") % 5000).alias("ts"),
+        (F.hash("id") % 100).alias("vc"),
+    )
+    copies = PT.copies(rows, 3)
+    found = copies.collect()
+    expected = sorted(map(tuple, rows.collect()), key=lambda r: r[0])
+    for n in range(3):
+        assert sorted((tuple(r)[1:] for r in found if r.copy == n), key=lambda r: r[0]) == expected
+    copies.explain("formatted")
+    sizes = re.findall(r"ShuffleQueryStage.*sizeInBytes=([\d.]+) (\w+)", capsys.readouterr().out)
+    unit = {"B": 1, "KiB": 1 << 10, "MiB": 1 << 20}
+    assert sizes and sum(float(size) * unit[u] for size, u in sizes) < 10 * len(found)
+
+
+def test_copies_keep_nested_columns_and_intervals(spark):
+    rows = spark.range(0, 9, 1, 2).selectExpr(
+        "id", "if(id % 3 = 0, null, named_struct('a', id, 'b', array('x', null))) AS nested", "make_dt_interval(id) AS gap"
+    )
+    found = PT.copies(rows, 2)
+    assert found.schema[1:] == rows.schema[:]
+    expected = [(n, *r) for n in range(2) for r in sorted(rows.collect())]
+    assert sorted(map(tuple, found.collect()), key=lambda r: r[:2]) == expected
+
+
 def test_stream_word_count_equals_batch(spark):
     base = sf_dir("sf0.01")
     assert_same_as_sql(stream_jobs.word_count_stream(spark, base), feed_jobs.WORD_COUNT_BATCH_SQL, base)
