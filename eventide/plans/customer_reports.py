hot_items_ranking: drop counts of items that cannot rank

Symptom: The ranking spilled to disk on larger logs: 1,557 MB for 0.23 GB of activity (six copies of a log with different ids, six cores, 2 GB of heap).
Evidence: Each five-minute count became twelve rows, one per window, before anything was left out; these 16.8 million rows (from 1.7 million counts) filled the aggregates and sorts.
Fix: An item is now left out around a five-minute step if all its views in the windows over that step are fewer than the step's own third-highest count, since three others then beat it everywhere. Both uses of the counts share one shuffle.
Effect: at 1 GB of input CPU 941 -> 252 s, shuffle 1.85 -> 0.54 GB, spill 1.14 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 57 -> 6 s, peak JVM execution memory of a task 940 -> 268 MB; at 6 GB of input CPU 4366 -> 845 s, shuffle 10.90 -> 3.28 GB, spill 7.42 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 202 -> 17 s, peak JVM execution memory of a task 3355 -> 1107 MB; with hot keys, at 1 GB of input CPU 634 -> 226 s, shuffle 1.61 -> 0.47 GB, spill 0.98 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 32 -> 5 s, peak JVM execution memory of a task 906 -> 201 MB.

@@ -111,17 +111,35 @@ SELECT province, day, COUNT(*) AS clicks, COUNT(*) FILTER (WHERE f.clicks IS NUL
 FROM c LEFT JOIN f USING (user_id, ad_id, day) GROUP BY province, day"""
 
 
+def _contenders(counts: DataFrame, n: int, reach_s: int) -> DataFrame:
+    """``counts`` without items that are not among the ``n`` most viewed in any window over the step.
+
+    The step's own ``n``-th count is a bar that ``n`` items reach in each of these windows. An item with fewer views
+    in all of them together, which begin or end at most ``reach_s`` from the step, ranks in none.
+    """
+    place = F.row_number().over(Window.partitionBy("step").orderBy(F.col("views").desc()))
+    bars = counts.withColumn("place", place).where(F.col("place") == n).select(
+        F.col("step").alias("bar_step"), F.col("views").alias("bar")
+    )
+    around = Window.partitionBy("item_id").orderBy("step").rangeBetween(-reach_s, reach_s)
+    # Null-safe, so that no inferred filter keeps Spark from using the shuffled counts for both sides.
+    same_step = F.col("step").eqNullSafe(F.col("bar_step"))
+    near = counts.withColumn("near", F.sum("views").over(around)).join(bars, same_step, "left")
+    return near.where(F.col("bar").isNull() | (F.col("near") >= F.col("bar"))).select("item_id", "step", "views")
+
+
 def hot_items_ranking(spark: SparkSession, base: str, n: int = 3, size_s: int = 3600, step_s: int = 300) -> DataFrame:
     """The ``n`` most viewed items of the past hour, every five minutes (ties by item id).
 
     Views are counted per item and step first, and these counts are summed into the windows that cover
-    the step. The ranking keeps ``n`` rows per window in every task before it shuffles.
+    the step. Counts of items that cannot rank in any of these windows are dropped before that. The ranking
+    keeps ``n`` rows per window in every task before it shuffles.
     """
     views = _table(spark, base, "user_behavior").where(F.col("behavior") == "pv")
     step = (F.floor(F.col("ts") / step_s) * step_s).alias("step")
     counts = views.groupBy("item_id", step).agg(F.count(F.lit(1)).alias("views"))
     starts = F.sequence(F.col("step") - size_s + step_s, F.col("step"), F.lit(step_s).cast("long"))
-    totals = counts.select("item_id", "views", F.explode(starts).alias("start")).groupBy("start", "item_id").agg(
+    totals = _contenders(counts, n, size_s - step_s).select("item_id", "views", F.explode(starts).alias("start")).groupBy("start", "item_id").agg(
         F.sum("views").alias("views")
     )
     best = Window.partitionBy("start").orderBy(F.col("views").desc(), "item_id")

@@ -47,6 +47,35 @@ def test_rising_level_rules_in_spark_sql(spark, scale):
     assert_same_as_sql(sensor_jobs.rising_level_alarm_sql(spark, base), sensor_jobs.RISING_LEVEL_ALARM_SQL, base)
 
 
+def test_items_that_cannot_rank_are_dropped_before_windows(spark):
+    counts = [
+        (1, 0, 10), (2, 0, 11), (None, 0, 12),
+        (4, 0, 1), (4, 300, 8),  # At most 9 in any window, where three items have 10 or more.
+        (5, 0, 1), (5, 3_300, 9),  # 10 in the window from 0: a tie, which the item id decides.
+        (6, 0, 1), (6, 3_600, 50),  # No window holds both.
+        (7, None, 1),
+    ]
+    rows = spark.createDataFrame(counts, "item_id long, step long, views long")
+    left = [(x.item_id, x.step, x.views) for x in CR._contenders(rows, 3, 3_300).collect()]
+    dropped = {(4, 0, 1), (6, 0, 1)}
+    assert sorted(left, key=str) == sorted(set(counts) - dropped, key=str)
+
+
+@pytest.mark.parametrize("skew", [0, 3])
+def test_hot_items_with_even_and_uneven_popularity(spark, tmp_path, skew):
+    draw = random.Random(skew)
+    views = [
+        (1, int(40 * draw.random() ** (skew + 1)), 1, draw.choice(["pv", "pv", "pv", "buy"]), int(draw.choice([2_000, 90_000]) * draw.random()) - 600)
+        for _ in range(3_000)
+    ]
+    # Some rows come twice, and the last window holds one item.
+    views += [*views[:200], (1, 5, 1, "pv", 200_000)]
+    spark.createDataFrame(views, SCHEMAS["user_behavior"]).coalesce(1).write.parquet(f"{tmp_path}/rows")
+    (part,) = tmp_path.glob("rows/*.parquet")
+    part.rename(tmp_path / "user_behavior.parquet")
+    assert_same_as_sql(CR.hot_items_ranking(spark, str(tmp_path)), CR.HOT_ITEMS_RANKING_SQL, str(tmp_path))
+
+
 def test_flood_list(spark):
     base = sf_dir("odd")
     assert_same_as_sql(CR.ad_click_floods(read_table(spark, base, "ad_click_log")), CR.AD_CLICK_FLOODS_SQL, base)
